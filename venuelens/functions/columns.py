@@ -60,8 +60,11 @@ def weekday_number(date_col) -> Column:
 
 def weekday_name(date_col) -> Column:
     """English weekday name of a date, independent of locale and time zone."""
+    d = _col(date_col)
     names = F.array(*[F.lit(n) for n in WEEKDAY_NAMES])
-    return F.element_at(names, weekday_number(date_col))
+    # The explicit NULL guard matters: without it a NULL date can come back
+    # as the last name of the array.
+    return F.when(d.isNotNull(), F.element_at(names, weekday_number(d)))
 
 
 def hour_start(ts_col) -> Column:
