@@ -33,13 +33,12 @@ def write_text(df: DataFrame, path: str, column: str = "value", mode: str = "err
     df.select(column).write.mode(mode).text(path)
 
 
-def work_dir(spark: SparkSession, label: str) -> str:
-    """Return a fresh folder under the cluster's shared checkpoint folder.
+def checkpoint_dir(spark: SparkSession) -> str:
+    """The session's shared checkpoint folder (``spark.checkpoint.dir``).
 
-    The folder comes from ``spark.checkpoint.dir`` as set on the session, so
-    every executor can reach it.  Only a local-mode session without that
-    setting gets a private temporary folder, which is then registered as the
-    checkpoint folder too.
+    Only a local-mode session without that setting gets a private temporary
+    folder, which is then registered as its checkpoint folder; on a cluster
+    the setting is required, since every executor must reach the folder.
     """
     sc = spark.sparkContext
     base = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
@@ -47,9 +46,15 @@ def work_dir(spark: SparkSession, label: str) -> str:
         if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
         base = tempfile.mkdtemp(prefix="venuelens-")
+    if not sc.getCheckpointDir():
         sc.setCheckpointDir(base)
-    elif not sc.getCheckpointDir():
-        sc.setCheckpointDir(base)
+    return base
+
+
+def work_dir(spark: SparkSession, label: str) -> str:
+    """A fresh, not yet existing folder under the shared checkpoint folder,
+    for outputs and streaming checkpoints of one run."""
+    base = checkpoint_dir(spark)
     return f"{base.rstrip('/')}/venuelens/{label}-{uuid.uuid4().hex[:12]}"
 
 
@@ -58,4 +63,4 @@ def local_path(path: str) -> str:
     return path[5:] if path.startswith("file:") else path
 
 
-__all__ = ["MODES", "local_path", "work_dir", "write_table", "write_text"]
+__all__ = ["MODES", "checkpoint_dir", "local_path", "work_dir", "write_table", "write_text"]
