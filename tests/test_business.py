@@ -64,3 +64,21 @@ def test_split_rank_equals_plain_rank(spark):
     want = {r.id: r.r for r in rank_within(df, "g", "x", "r").collect()}
     got = {r.id: r.r for r in rank_within_split(df, "g", "x", "r", buckets=5).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_popularity_quantiles_brute_force(spark, data_root, folder):
+    import math
+    root = f"{data_root}/{folder}"
+    scores = {}
+    for r in b.business_clean(spark, root).collect():
+        if r.popularity_score is not None:
+            scores.setdefault(r.city, []).append(r.popularity_score)
+    got = {r.city: (r.median_popularity, r.p90_popularity) for r in b.approx_popularity_quantiles(spark, root).collect()}
+    assert set(got) == set(scores)
+    for city, xs in scores.items():
+        xs.sort()
+        n = len(xs)
+        for p, v in zip((0.5, 0.9), got[city]):
+            ranks = [i + 1 for i, x in enumerate(xs) if x == v]
+            assert ranks and min(abs(r - math.ceil(p * n)) for r in ranks) <= 0.01 * n

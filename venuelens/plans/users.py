@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from venuelens.functions import split_list
 from venuelens.operators.frame import band, require_columns
+from venuelens.plans.tips import TIP_ENRICH_SQL, clean_tips, enrich_tips
 from venuelens.sources import load
 
 # Activity tiers: (score strictly above, label), checked in order.
@@ -103,8 +104,6 @@ def user_tier_all_users(spark: SparkSession, root: str) -> DataFrame:
 
 def user_tier_tip_activity(spark: SparkSession, root: str) -> DataFrame:
     """Tip activity and sentiment per activity tier of all users."""
-    from venuelens.plans.tips import clean_tips, enrich_tips
-
     tips = enrich_tips(clean_tips(load(spark, root, "tips")), load(spark, root, "polarity_words"))
     return tier_tip_activity(tier_users(with_counts(load(spark, root, "users"))), tips)
 
@@ -140,3 +139,13 @@ FROM ({src}) GROUP BY user_tier
 USER_BY_TIER_SQL = _BY_TIER_SQL.format(src=USER_ENRICH_SQL)
 
 USER_TIER_ALL_USERS_SQL = _BY_TIER_SQL.format(src=_TIER_SQL.format(src=_COUNTED_SQL))
+
+
+USER_TIER_TIP_ACTIVITY_SQL = f"""
+WITH u AS ({_TIER_SQL.format(src=_COUNTED_SQL)}),
+t AS (SELECT user_id, count(*) AS n, sum(sentiment_score) AS s FROM ({TIP_ENRICH_SQL}) GROUP BY 1)
+SELECT u.user_tier, CAST(count(*) AS BIGINT) AS users, CAST(coalesce(sum(t.n), 0) AS BIGINT) AS tips,
+       CAST(count(t.n) AS BIGINT) AS tipping_users, sum(t.s) / sum(t.n) AS avg_sentiment
+FROM u LEFT JOIN t ON t.user_id = u.user_id
+GROUP BY u.user_tier
+"""
