@@ -24,6 +24,8 @@ def duck(root: str):
 def _norm(v, digits):
     if v is None:
         return (0,)
+    if hasattr(v, "asDict"):
+        v = v.asDict(recursive=False)
     if isinstance(v, bool):
         return (1, int(v))
     if isinstance(v, decimal.Decimal):

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from venuelens.plans.business import clean_businesses, summarize_by_city
+from venuelens.plans.business import BUSINESS_BY_CITY_SQL, clean_businesses, summarize_by_city
 from venuelens.sources import load, parse_json_lines, read_json_inferred, read_text, write_table, write_text
 from venuelens.sources.sinks import work_dir
 
@@ -91,3 +91,12 @@ def json_write_modes(spark: SparkSession, root: str) -> DataFrame:
     """Per-city summary written under each save mode and read back."""
     by_city = summarize_by_city(clean_businesses(load(spark, root, "businesses")))
     return save_modes_round_trip(by_city, work_dir(spark, "json-write-modes"))
+
+
+# Reference SQL (DuckDB) -----------------------------------------------------
+
+TEXT_LINES_ROUNDTRIP_SQL = "SELECT date AS value FROM checkins WHERE date IS NOT NULL"
+
+JSON_WRITE_MODES_SQL = f"""
+SELECT * FROM ({BUSINESS_BY_CITY_SQL}) UNION ALL SELECT * FROM ({BUSINESS_BY_CITY_SQL})
+"""

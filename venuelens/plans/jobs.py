@@ -23,6 +23,9 @@ from venuelens.functions import weekday_name
 from venuelens.functions.columns import WEEKDAY_NAMES
 from venuelens.operators.frame import mark_first, share_within, top_with_ties
 from venuelens.plans.business import (
+    BUSINESS_BY_CATEGORY_SQL,
+    BUSINESS_BY_CITY_SQL,
+    BUSINESS_CLEAN_SQL,
     CLEAN_COLUMNS,
     clean_businesses,
     enrich_businesses,
@@ -30,10 +33,32 @@ from venuelens.plans.business import (
     summarize_by_city,
     summarize_by_main_category,
 )
-from venuelens.plans.checkins import VISIT_COLUMNS, unpack_visits
-from venuelens.plans.reviews import enrich_reviews, summarize_per_business
-from venuelens.plans.tips import TIP_COLUMNS, clean_tips, count_per_business, enrich_tips
-from venuelens.plans.users import clean_users, summarize_tiers, tier_users
+from venuelens.plans.checkins import (
+    CHECKIN_MONTHLY_SQL,
+    CHECKIN_PEAK_HOURS_SQL,
+    CHECKIN_TOTALS_SQL,
+    CHECKIN_VISITS_SQL,
+    CHECKIN_WEEKDAY_SQL,
+    VISIT_COLUMNS,
+    unpack_visits,
+)
+from venuelens.plans.reviews import REVIEW_ENRICH_SQL, enrich_reviews, summarize_per_business
+from venuelens.plans.tips import (
+    TIP_COLUMNS,
+    TIP_ENRICH_SQL,
+    TIPS_PER_BUSINESS_SQL,
+    clean_tips,
+    count_per_business,
+    enrich_tips,
+)
+from venuelens.plans.users import (
+    USER_BY_TIER_SQL,
+    USER_CLEAN_SQL,
+    USER_ENRICH_SQL,
+    clean_users,
+    summarize_tiers,
+    tier_users,
+)
 from venuelens.sources import read_table, write_table
 from venuelens.sources.schemas import BUSINESSES, CHECKINS, POLARITY_WORDS, REVIEWS, TIPS, USERS
 from venuelens.sources.sinks import work_dir
@@ -271,3 +296,51 @@ def run_review_job(spark: SparkSession, root: str) -> DataFrame:
 def run_batch(spark: SparkSession, root: str) -> DataFrame:
     """All four jobs in one session; returns rows written per output."""
     return batch_run(spark, root, work_dir(spark, "batch-run"))
+
+
+# Reference SQL (DuckDB): what each job returns -----------------------------
+
+BUSINESS_JOB_SQL = f"""
+WITH c AS (
+  SELECT b.name, b.city, b.state, b.postal_code, b.latitude, b.longitude, b.stars,
+         string_split(b.categories, ', ') AS categories,
+         string_split(b.categories, ', ')[1] AS main_category,
+         b.review_count * b.stars AS popularity_score,
+         b.stars + b.review_count + len(string_split(b.categories, ', ')) AS suggestion_probability
+  FROM businesses b
+  WHERE b.business_id IN (SELECT business_id FROM ({BUSINESS_CLEAN_SQL}))),
+m AS (SELECT min(popularity_score) AS lo, max(popularity_score) AS hi FROM c)
+SELECT c.*,
+       CAST(rank() OVER (PARTITION BY city ORDER BY popularity_score DESC NULLS LAST) AS INTEGER)
+           AS popularity_rank_city,
+       CAST((popularity_score - lo) / NULLIF(hi - lo, 0) AS FLOAT) AS normalized_popularity
+FROM c, m
+"""
+
+BUSINESS_FILTER_JOB_SQL = BUSINESS_CLEAN_SQL
+CHECKIN_JOB_SQL = CHECKIN_VISITS_SQL
+USER_JOB_SQL = USER_ENRICH_SQL
+TIP_JOB_SQL = TIP_ENRICH_SQL
+REVIEW_JOB_SQL = REVIEW_ENRICH_SQL
+
+_OUTPUT_SQL = {
+    "businesses_cleaned": BUSINESS_CLEAN_SQL,
+    "businesses_published": BUSINESS_JOB_SQL,
+    "business_by_city": BUSINESS_BY_CITY_SQL,
+    "business_by_category": BUSINESS_BY_CATEGORY_SQL,
+    "checkin_visits": CHECKIN_VISITS_SQL,
+    "checkin_totals": CHECKIN_TOTALS_SQL,
+    "checkin_monthly": CHECKIN_MONTHLY_SQL,
+    "checkin_peak_hours": CHECKIN_PEAK_HOURS_SQL,
+    "checkin_weekday": CHECKIN_WEEKDAY_SQL,
+    "users_cleaned": USER_CLEAN_SQL,
+    "users_enriched": USER_ENRICH_SQL,
+    "user_by_tier": USER_BY_TIER_SQL,
+    "tips_enriched": TIP_ENRICH_SQL,
+    "tips_per_business": TIPS_PER_BUSINESS_SQL,
+}
+
+BATCH_RUN_MANIFEST_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS output_name, CAST(count(*) AS BIGINT) AS row_count FROM ({sql})"
+    for name, sql in _OUTPUT_SQL.items()
+)

@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from venuelens.functions import date_prefix, hour_start, strict_timestamp
-from venuelens.plans.checkins import unpack_visits
-from venuelens.plans.tips import TIP_COLUMNS, clean_tips, enrich_tips
+from venuelens.plans.checkins import CHECKIN_TOTALS_SQL, CHECKIN_VISITS_SQL, unpack_visits
+from venuelens.plans.tips import TIP_COLUMNS, TIP_ENRICH_SQL, clean_tips, enrich_tips
 from venuelens.sources.schemas import CHECKINS, POLARITY_WORDS, REVIEWS, TIPS
 from venuelens.sources.sinks import work_dir
 from venuelens.streaming.keyed_table import KeyedTable
@@ -259,3 +259,37 @@ def review_stream_watermarked_counts(spark: SparkSession, root: str) -> DataFram
     """Hourly review counts per business with a 30-day lateness bound."""
     sink, ckpt = _paths(spark, "review-stream-watermarked")
     return review_hourly_watermarked_stream(spark, root, sink, ckpt, glob="reviews.parquet")
+
+
+# Reference SQL (DuckDB): the final result of each stream once the whole
+# table has arrived.
+
+TIP_STREAM_ENRICH_SQL = TIP_ENRICH_SQL
+CHECKIN_STREAM_TOTALS_SQL = CHECKIN_TOTALS_SQL
+
+TIP_STREAM_DEDUPE_SQL = """
+SELECT DISTINCT user_id, business_id, text, date, compliment_count FROM tips
+"""
+
+CHECKIN_SURGE_ALERTS_SQL = f"""
+SELECT business_id, date_trunc('hour', timestamp) AS window_start, CAST(count(*) AS BIGINT) AS visits
+FROM ({CHECKIN_VISITS_SQL})
+WHERE business_id IS NOT NULL AND timestamp IS NOT NULL
+GROUP BY 1, 2 HAVING count(*) >= 3
+"""
+
+REVIEW_STREAM_BUSINESS_UPSERT_SQL = """
+SELECT business_id, CAST(count(*) AS BIGINT) AS reviews, avg(stars) AS avg_stars,
+       max(date) AS last_review
+FROM (SELECT DISTINCT review_id, business_id, stars, date FROM reviews)
+GROUP BY business_id
+"""
+
+REVIEW_STREAM_DAILY_SQL = """
+WITH r AS (SELECT DISTINCT review_id, business_id, stars,
+                  CAST(CASE WHEN regexp_full_match(substr(date, 1, 10), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                            THEN try_strptime(substr(date, 1, 10), '%Y-%m-%d') END AS DATE) AS day
+           FROM reviews)
+SELECT business_id, day, CAST(count(*) AS BIGINT) AS reviews, avg(stars) AS avg_stars
+FROM r WHERE day IS NOT NULL GROUP BY 1, 2
+"""
