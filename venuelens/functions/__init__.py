@@ -9,7 +9,7 @@ from venuelens.functions.columns import (
     weekday_name,
     weekday_number,
 )
-from venuelens.functions.text import VIBES, lower_words, vibe_labels
+from venuelens.functions.text import VIBES, lower_words, tag_vibes, vibe_labels
 
 __all__ = [
     "VIBES",
@@ -19,6 +19,7 @@ __all__ = [
     "lower_words",
     "split_list",
     "strict_timestamp",
+    "tag_vibes",
     "vibe_labels",
     "weekday_name",
     "weekday_number",

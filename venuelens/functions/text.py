@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Mood labels and the keywords that trigger each, in output order.  A keyword
@@ -32,21 +32,42 @@ def lower_words(c) -> Column:
     return F.regexp_extract_all(F.lower(_col(c)), F.lit(WORD_PATTERN), F.lit(0))
 
 
-def vibe_labels(c, vibes=VIBES, fallback: str = NO_VIBE) -> Column:
+def vibe_labels(c, vibes=VIBES, fallback: str = NO_VIBE, lowered: bool = False) -> Column:
     """Mood labels whose keywords occur in the text, in label order.
 
     Each label appears at most once; ``[fallback]`` when none matches and NULL
-    for NULL text.  Matching is by substring of the lower-cased text.
+    for NULL text.  Matching is by substring of the lower-cased text.  Give an
+    already lower-cased column with ``lowered=True`` where one exists (see
+    :func:`tag_vibes`), so the text is lower-cased once rather than per
+    keyword.
     """
-    text = F.lower(_col(c))
+    text = _col(c) if lowered else F.lower(_col(c))
     tags = []
     for label, words in vibes:
         hit = None
         for w in words:
-            cond = F.instr(text, w) > 0
+            cond = text.contains(w)
             hit = cond if hit is None else (hit | cond)
         tags.append(F.when(hit, F.lit(label)))
-    found = F.array_compact(F.array(*tags))
+    # Removing the NULL slots with array_except (labels are distinct, so the
+    # set semantics change nothing) keeps the expression in generated code.
+    found = F.array_except(F.array(*tags), F.array(F.lit(None).cast("string")))
     return F.when(text.isNull(), F.lit(None)).when(
         F.size(found) == 0, F.array(F.lit(fallback))
     ).otherwise(found)
+
+
+def tag_vibes(
+    df: DataFrame, text: str, out: str = "vibe_keywords", vibes=VIBES, lowered: str | None = None
+) -> DataFrame:
+    """Add ``out``: the mood labels of column ``text``.
+
+    The lower-cased text is its own column (or the given ``lowered`` one),
+    which the optimizer keeps as one value shared by all keyword tests
+    instead of inlining it into each."""
+    if lowered:
+        return df.withColumn(out, vibe_labels(lowered, vibes, lowered=True))
+    with_lower = df.withColumn("_lower_text", F.lower(F.col(text)))
+    return with_lower.withColumn(out, vibe_labels("_lower_text", vibes, lowered=True)).drop(
+        "_lower_text"
+    )

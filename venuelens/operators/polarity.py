@@ -15,22 +15,27 @@ thresholds: a mean of exactly 0.1 is neutral.
 
 Two plans compute the same result:
 
-* ``map`` (word lists up to ``max_map_words`` entries): the list becomes a
-  one-row map, broadcast to every task, and each text is scored in place by
-  array expressions.  No shuffle, and rows keep their partitioning.
+* ``pattern`` (word lists up to ``max_map_words`` entries): the list is
+  compiled into the plan as one regular expression, which finds each polar
+  word together with a preceding negator and intensifier in a single scan of
+  the text, and a literal map of word values.  Only the matches go through
+  the array expressions, each text is scored in place, nothing is shuffled
+  and rows keep their partitioning.
 * ``join`` (longer lists): the distinct texts are split into words, joined to
   the list, aggregated per text and joined back.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from venuelens.functions.text import lower_words
 
-# Word lists up to this many entries are broadcast as one map.
-MAX_MAP_WORDS = 20_000
+# Word lists up to this many entries are compiled into the plan.
+MAX_MAP_WORDS = 5_000
 
 _VALUE = "decimal(12,6)"
 _SUM = "decimal(38,13)"
@@ -47,14 +52,6 @@ def _lexicon_entries(words: DataFrame) -> DataFrame:
     return words.where(F.col("word").isNotNull()).groupBy("word").agg(F.max(entry).alias("entry"))
 
 
-def lexicon_map(words: DataFrame) -> DataFrame:
-    """One-row table with column ``_lexicon``: word -> (kind, polarity, intensity)."""
-    entries = _lexicon_entries(words)
-    return entries.agg(
-        F.map_from_entries(F.collect_list(F.struct("word", "entry"))).alias("_lexicon")
-    )
-
-
 def _match_value(p: Column, k1: Column, i1: Column, k2: Column) -> Column:
     """Value of a polar word ``p`` given the kinds of the two words before it
     and the intensity of the word just before."""
@@ -75,35 +72,92 @@ def _finish(total: Column, n: Column) -> tuple[Column, Column]:
     return polarity, label.cast("int")
 
 
-def _score_with_map(df: DataFrame, text: str, words: DataFrame, polarity: str, label: str) -> DataFrame:
-    lex = F.col("_lexicon")
-    tokens = lower_words(text)
-
-    def lookup(w: Column) -> Column:
-        return F.when(w.isNotNull(), F.element_at(lex, w))
-
-    def value(w: Column, i: Column) -> Column:
-        here = lookup(w)
-        prev1 = lookup(F.get(F.col("_words"), i - 1))
-        prev2 = lookup(F.get(F.col("_words"), i - 2))
-        v = _match_value(here["polarity"], prev1["kind"], prev1["intensity"], prev2["kind"])
-        return F.when(here["kind"] == F.lit("polar"), v)
-
-    scored = (
-        df.crossJoin(F.broadcast(lexicon_map(words)))
-        .withColumn("_words", tokens)
-        .withColumn("_vals", F.filter(F.transform("_words", value), lambda x: x.isNotNull()))
-    )
-    total = F.aggregate(
-        "_vals", F.lit(0).cast(_SUM), lambda acc, x: (acc + x).cast(_SUM)
-    )
-    n = F.size("_vals")
-    pol, lab = _finish(total, n)
+def _alternation(words: list[str]) -> str:
+    """Regex matching exactly one of ``words``, shaped as a trie so that each
+    position tries only the branches sharing its first letters."""
+    trie: dict = {}
+    for w in words:
+        node = trie
+        for ch in w:
+            node = node.setdefault(ch, {})
+        node[""] = {}
+
+    def emit(node: dict) -> str:
+        branches = [re.escape(ch) + emit(child) for ch, child in sorted(node.items()) if ch]
+        if "" in node:
+            branches.append("")
+        if len(branches) == 1:
+            return branches[0]
+        return "(?:" + "|".join(branches) + ")"
+
+    return emit(trie)
+
+
+def match_pattern(entries: list[tuple[str, str]]) -> str | None:
+    """Regex for a polar word with its optional negator and intensifier
+    context, given ``(word, kind)`` pairs; None when nothing is polar.
+
+    A match is ``[negator SEP] [intensifier SEP] polar``, where every part is
+    a whole word (a maximal run of ``a-z'``) and SEP the non-word characters
+    between two words.  Because a word has a single kind, scanning the text
+    left to right finds every polar word exactly once, each with the two
+    words before it whenever those are a negator and an intensifier."""
+    by_kind: dict[str, list[str]] = {"polar": [], "intensifier": [], "negator": []}
+    for word, kind in entries:
+        if kind in by_kind and word:
+            by_kind[kind].append(word)
+    if not by_kind["polar"]:
+        return None
+    parts = ["(?<![a-z'])"]
+    for kind in ("negator", "intensifier"):
+        if by_kind[kind]:
+            parts.append(f"(?:{_alternation(by_kind[kind])}[^a-z']+)?")
+    parts.append(_alternation(by_kind["polar"]) + "(?![a-z'])")
+    return "".join(parts)
+
+
+def _score_with_pattern(
+    df: DataFrame, text: str, words: DataFrame, polarity: str, label: str, lowered: str | None
+) -> DataFrame:
+    entries = _lexicon_entries(words).select(
+        "word", "entry.kind", "entry.polarity", "entry.intensity"
+    ).collect()
+    pattern = match_pattern([(r.word, r.kind) for r in entries])
     is_text = F.col(text).isNotNull()
+    if pattern is None:
+        return df.withColumn(polarity, F.when(is_text, F.lit(0.0))).withColumn(
+            label, F.when(is_text, F.lit(0))
+        )
+    pairs = []
+    for r in entries:
+        value = F.struct(
+            F.lit(r.kind).alias("kind"),
+            F.lit(r.polarity).cast(_VALUE).alias("polarity"),
+            F.lit(r.intensity).cast(_VALUE).alias("intensity"),
+        )
+        pairs += [F.lit(r.word), value]
+    lexicon = F.create_map(*pairs)
+    low = F.col(lowered) if lowered else F.lower(F.col(text))
+    found = F.regexp_extract_all(low, F.lit(pattern), F.lit(0))
+
+    def value(match: Column) -> Column:
+        parts = F.split(match, "[^a-z']+")
+        n = F.size(parts)
+        here = F.element_at(lexicon, F.element_at(parts, -1))
+        prev1 = F.when(n >= 2, F.element_at(lexicon, F.element_at(parts, -2)))
+        prev2 = F.when(n >= 3, F.element_at(lexicon, F.element_at(parts, -3)))
+        return _match_value(here["polarity"], prev1["kind"], prev1["intensity"], prev2["kind"])
+
+    vals = F.filter(F.transform(found, value), lambda x: x.isNotNull())
+    scored = df.withColumn("_vals", vals)
+    pol, lab = _finish(
+        F.aggregate("_vals", F.lit(0).cast(_SUM), lambda acc, x: (acc + x).cast(_SUM)),
+        F.size("_vals"),
+    )
     return (
         scored.withColumn(polarity, F.when(is_text, pol))
         .withColumn(label, F.when(is_text, lab))
-        .drop("_lexicon", "_words", "_vals")
+        .drop("_vals")
     )
 
 
@@ -155,14 +209,16 @@ def score_polarity(
     polarity: str = "polarity",
     label: str = "sentiment_score",
     max_map_words: int = MAX_MAP_WORDS,
+    lowered: str | None = None,
 ) -> DataFrame:
     """Add ``polarity`` (double) and ``label`` (int) for the ``text`` column.
 
     ``words`` has columns ``word``, ``kind`` (``polar``, ``intensifier`` or
     ``negator``), ``polarity`` and ``intensity``.  Its size is checked first:
     lists up to ``max_map_words`` words are broadcast as a map, longer ones
-    are joined.  NULL text gives NULL in both columns.
+    are joined.  NULL text gives NULL in both columns.  ``lowered`` names a
+    column already holding the lower-cased text, if the caller has one.
     """
     if words.count() <= max_map_words:
-        return _score_with_map(df, text, words, polarity, label)
+        return _score_with_pattern(df, text, words, polarity, label, lowered)
     return _score_with_join(df, text, words, polarity, label)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from venuelens.functions import char_length, date_prefix, vibe_labels
+from venuelens.functions import char_length, date_prefix, tag_vibes
 from venuelens.operators.frame import require_columns
 from venuelens.operators.polarity import score_polarity
 from venuelens.sources import load
@@ -35,10 +35,10 @@ def enrich_reviews(reviews: DataFrame, words: DataFrame) -> DataFrame:
     enrichment, on rows without the text."""
     complete = require_columns(reviews, REQUIRED).withColumn("review_date", date_prefix("date"))
     complete = complete.where(F.col("review_date").isNotNull())
-    tagged = complete.withColumn("vibe_keywords", vibe_labels("text")).withColumn(
-        "review_length", char_length("text")
-    )
-    scored = score_polarity(tagged, "text", words)
+    lowered = complete.withColumn("_lower_text", F.lower(F.col("text")))
+    tagged = tag_vibes(lowered, "text", lowered="_lower_text")
+    tagged = tagged.withColumn("review_length", char_length("text"))
+    scored = score_polarity(tagged, "text", words, lowered="_lower_text")
     # Copies are identical, so a distinct over the narrow enriched columns
     # keeps one row per review and plans as a hash aggregate.
     return scored.select(*ENRICHED_COLUMNS).distinct()
@@ -108,7 +108,7 @@ def mentions(tips: DataFrame, reviews: DataFrame, term: str = "patio") -> DataFr
     needle = term.lower()
 
     def hit(c: str):
-        return F.instr(F.lower(F.col(c)), needle) > 0
+        return F.lower(F.col(c)).contains(needle)
 
     tip_hits = (
         tips.where(F.col("business_id").isNotNull() & hit("text"))

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from venuelens.functions import char_length, date_prefix, vibe_labels
+from venuelens.functions import char_length, date_prefix, tag_vibes
 from venuelens.operators.frame import require_columns
 from venuelens.operators.polarity import score_polarity
 from venuelens.sources import load
@@ -34,9 +34,12 @@ def clean_tips(tips: DataFrame, after_year: int = 2016) -> DataFrame:
 
 def enrich_tips(cleaned: DataFrame, words: DataFrame, text: str = "text") -> DataFrame:
     """Add ``vibe_keywords``, ``sentiment_score`` and ``tip_length``."""
-    tagged = cleaned.withColumn("vibe_keywords", vibe_labels(text))
-    scored = score_polarity(tagged, text, words, polarity="_polarity", label="sentiment_score")
-    return scored.drop("_polarity").withColumn("tip_length", char_length(text))
+    lowered = cleaned.withColumn("_lower_text", F.lower(F.col(text)))
+    tagged = tag_vibes(lowered, text, lowered="_lower_text")
+    scored = score_polarity(
+        tagged, text, words, polarity="_polarity", label="sentiment_score", lowered="_lower_text"
+    )
+    return scored.drop("_polarity", "_lower_text").withColumn("tip_length", char_length(text))
 
 
 def count_per_business(enriched: DataFrame) -> DataFrame:
@@ -124,7 +127,7 @@ def tip_clean(spark: SparkSession, root: str) -> DataFrame:
 def tip_vibes(spark: SparkSession, root: str) -> DataFrame:
     """Mood labels of every tip with text."""
     tips = load(spark, root, "tips").where(F.col("text").isNotNull())
-    return tips.select("text", vibe_labels("text").alias("vibe_keywords"))
+    return tag_vibes(tips.select("text"), "text")
 
 
 def tip_polarity(spark: SparkSession, root: str) -> DataFrame:
