@@ -1,8 +1,8 @@
 """Graph algorithms over edge tables, written as iterated DataFrame jobs.
 
 Every iteration is a handful of joins and aggregations keyed by vertex, with
-map-side pre-aggregation, and its result is checkpointed to the session's
-shared checkpoint folder.  That cuts the lineage (plans stay small however
+map-side pre-aggregation, and its result is written as a Parquet table under
+the session's shared checkpoint folder and read back.  That cuts the lineage (plans stay small however
 many rounds run) and lets a lost executor be replaced without recomputing
 earlier rounds.  The loop on the driver only reads one aggregate per round.
 """
@@ -12,12 +12,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from venuelens.sources.sinks import checkpoint_dir
+from venuelens.sources.sinks import work_dir
 
 
 def _checkpointed(df: DataFrame) -> DataFrame:
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Write ``df`` as Parquet under the shared checkpoint folder and read it
+    back: one job, and the returned table no longer depends on its lineage."""
+    path = work_dir(df.sparkSession, "graph-round")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -83,7 +86,7 @@ def pagerank(
     vertices: DataFrame,
     edges: DataFrame,
     damping: float = 0.85,
-    tol: float = 1e-6,
+    tol: float = 1e-5,
     max_iter: int = 500,
 ) -> DataFrame:
     """PageRank with uniform teleport; the rank of vertices without out-edges
@@ -104,6 +107,8 @@ def pagerank(
             "id", F.coalesce("_deg", F.lit(0)).alias("_deg"), F.lit(1.0 / n).alias("rank")
         )
     )
+    sink_mass = F.coalesce(F.sum(F.when(F.col("_deg") == 0, F.col("rank"))), F.lit(0.0))
+    dangling = state.agg(sink_mass).first()[0]
     base = (1.0 - damping) / n
     for _ in range(max_iter):
         share = state.where(F.col("_deg") > 0).select(
@@ -112,18 +117,19 @@ def pagerank(
         inflow = links.join(share, "src").groupBy(F.col("dst").alias("id")).agg(
             F.sum("_w").alias("_in")
         )
-        dangling = state.where(F.col("_deg") == 0).agg(
-            F.coalesce(F.sum("rank"), F.lit(0.0)).alias("_dangling")
-        )
         new_rank = F.lit(base) + F.lit(damping) * (
-            F.coalesce(F.col("_in"), F.lit(0.0)) + F.col("_dangling") / F.lit(n)
+            F.coalesce(F.col("_in"), F.lit(0.0)) + F.lit(dangling / n)
         )
         nxt = _checkpointed(
-            state.join(inflow, "id", "left")
-            .crossJoin(F.broadcast(dangling))
-            .select("id", "_deg", new_rank.alias("rank"), F.col("rank").alias("_old"))
+            state.join(inflow, "id", "left").select(
+                "id", "_deg", new_rank.alias("rank"), F.col("rank").alias("_old")
+            )
         )
-        change = nxt.agg(F.max(F.abs(F.col("rank") - F.col("_old")) / F.col("rank"))).first()[0]
+        # One small job per round reads both the convergence measure and the
+        # rank mass of vertices without out-edges for the next round.
+        change, dangling = nxt.agg(
+            F.max(F.abs(F.col("rank") - F.col("_old")) / F.col("rank")), sink_mass
+        ).first()
         state = nxt.drop("_old")
         if change is not None and change < tol:
             break

@@ -76,7 +76,7 @@ def components(users: DataFrame) -> DataFrame:
     )
 
 
-def influence(users: DataFrame, damping: float = 0.85, tol: float = 1e-6) -> DataFrame:
+def influence(users: DataFrame, damping: float = 0.85, tol: float = 1e-5) -> DataFrame:
     """PageRank of each user over listed friendships to existing users."""
     edges = known_friends(users, listed_friends(users)).select(
         F.col("user_id").alias("src"), F.col("friend_id").alias("dst")
