@@ -35,3 +35,9 @@ def test_distinct_reviewers_within_error(spark, data_root, folder):
         assert abs(est - n) <= 0.15 * n + 1e-9
         close += abs(est - n) <= 0.05 * n
     assert close >= 0.95 * len(exact)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_monthly_trend_matches_sql(spark, data_root, folder):
+    root = f"{data_root}/{folder}"
+    assert_same(r.review_monthly_trend(spark, root), duck(root), r.REVIEW_MONTHLY_TREND_SQL)

@@ -80,3 +80,16 @@ def test_components_on_a_chain(spark):
     got = {r.user_id: (r.component_id, r.component_size) for r in fr.components(users).collect()}
     assert got["u0299"] == ("u0000", n)
     assert got["z2"] == ("z1", 2) and got["z3"] == ("z3", 1)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_elite_years_match_sql(spark, data_root, folder):
+    root = f"{data_root}/{folder}"
+    assert_same(u.elite_year_counts(spark, root), duck(root), u.ELITE_YEAR_COUNTS_SQL)
+
+
+def test_elite_years_edge_rows(spark):
+    rows = [("a", "2019,2020,2019", 10, 4.0), ("b", "", 5, 3.0), ("c", None, 1, 1.0), ("d", "2020, 2021", 20, None)]
+    df = spark.createDataFrame(rows, "user_id string, elite string, review_count bigint, average_stars double")
+    got = {r.elite_year: (r.users, r.avg_review_count, r.avg_stars_given) for r in u.elite_years(df).collect()}
+    assert got == {"2019": (1, 10.0, 4.0), "2020": (2, 15.0, 4.0), "2021": (1, 20.0, None)}

@@ -7,7 +7,7 @@ so the long review texts never travel through a shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from venuelens.functions import char_length, date_prefix, tag_vibes
@@ -130,6 +130,22 @@ def mentions(tips: DataFrame, reviews: DataFrame, term: str = "patio") -> DataFr
     )
 
 
+def monthly_trend(reviews: DataFrame) -> DataFrame:
+    """Per business and calendar month of the review date: distinct reviews,
+    their mean stars, and the change in review count from the business's
+    previous month with reviews (NULL for its first month)."""
+    month = F.date_trunc("month", date_prefix("date")).cast("date")
+    distinct = reviews.select("business_id", "review_id", "stars", "date").distinct()
+    per_month = (
+        distinct.withColumn("month", month)
+        .where(F.col("month").isNotNull())
+        .groupBy("business_id", "month")
+        .agg(F.count("*").alias("reviews"), F.avg("stars").alias("avg_stars"))
+    )
+    w = Window.partitionBy("business_id").orderBy("month")
+    return per_month.withColumn("review_change", F.col("reviews") - F.lag("reviews").over(w))
+
+
 # Queries over a folder of input tables ------------------------------------
 
 
@@ -162,6 +178,12 @@ def approx_distinct_reviewers(spark: SparkSession, root: str) -> DataFrame:
     return distinct_reviewers(load(spark, root, "reviews"))
 
 
+def review_monthly_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly distinct reviews and mean stars per business, with the change
+    from the previous reviewed month."""
+    return monthly_trend(load(spark, root, "reviews"))
+
+
 def keyword_mentions_by_business(spark: SparkSession, root: str, term: str = "patio") -> DataFrame:
     """Tips and reviews per business mentioning a term."""
     return mentions(load(spark, root, "tips"), load(spark, root, "reviews"), term)
@@ -218,3 +240,17 @@ SELECT coalesce(t.business_id, r.business_id) AS business_id,
        CAST(coalesce(r.n, 0) AS BIGINT) AS review_mentions
 FROM t FULL JOIN r ON t.business_id = r.business_id
 """
+
+REVIEW_MONTHLY_TREND_SQL = """
+WITH r AS (SELECT DISTINCT business_id, review_id, stars, date FROM reviews),
+m AS (SELECT business_id,
+             CAST(date_trunc('month', CASE WHEN regexp_full_match(substr(date, 1, 10), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                  THEN try_strptime(substr(date, 1, 10), '%Y-%m-%d') END) AS DATE) AS month, stars
+      FROM r),
+g AS (SELECT business_id, month, count(*) AS reviews, avg(stars) AS avg_stars
+      FROM m WHERE month IS NOT NULL GROUP BY 1, 2)
+SELECT business_id, month, CAST(reviews AS BIGINT) AS reviews, avg_stars,
+       CAST(reviews - lag(reviews) OVER (PARTITION BY business_id ORDER BY month) AS BIGINT)
+           AS review_change
+FROM g
+"""

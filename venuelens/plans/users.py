@@ -79,6 +79,21 @@ def tier_tip_activity(tiered: DataFrame, enriched_tips: DataFrame) -> DataFrame:
     )
 
 
+def elite_years(users: DataFrame, sep: str = ",") -> DataFrame:
+    """Per elite year named in the profiles: users holding it and their mean
+    review count and mean rating given.  A profile naming a year twice counts
+    once; blank entries are ignored."""
+    years = F.array_distinct(
+        F.filter(F.transform(split_list("elite", sep), lambda y: F.trim(y)), lambda y: y != "")
+    )
+    exploded = users.select(F.explode(years).alias("elite_year"), "review_count", "average_stars")
+    return exploded.groupBy("elite_year").agg(
+        F.count("*").alias("users"),
+        F.avg("review_count").alias("avg_review_count"),
+        F.avg("average_stars").alias("avg_stars_given"),
+    )
+
+
 # Queries over a folder of input tables ------------------------------------
 
 
@@ -102,6 +117,11 @@ def user_tier_all_users(spark: SparkSession, root: str) -> DataFrame:
     return summarize_tiers(tier_users(with_counts(load(spark, root, "users"))))
 
 
+def elite_year_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Users per elite year with their mean review count and rating given."""
+    return elite_years(load(spark, root, "users"))
+
+
 def user_tier_tip_activity(spark: SparkSession, root: str) -> DataFrame:
     """Tip activity and sentiment per activity tier of all users."""
     tips = enrich_tips(clean_tips(load(spark, root, "tips")), load(spark, root, "polarity_words"))
@@ -149,3 +169,13 @@ SELECT u.user_tier, CAST(count(*) AS BIGINT) AS users, CAST(coalesce(sum(t.n), 0
 FROM u LEFT JOIN t ON t.user_id = u.user_id
 GROUP BY u.user_tier
 """
+
+ELITE_YEAR_COUNTS_SQL = """
+WITH e AS (SELECT DISTINCT user_id, trim(y) AS elite_year, review_count, average_stars
+           FROM (SELECT user_id, unnest(string_split(elite, ',')) AS y, review_count, average_stars
+                 FROM users WHERE elite IS NOT NULL)
+           WHERE trim(y) <> '')
+SELECT elite_year, CAST(count(*) AS BIGINT) AS users, avg(review_count) AS avg_review_count,
+       avg(average_stars) AS avg_stars_given
+FROM e GROUP BY elite_year
+"""
