@@ -76,3 +76,16 @@ def test_merge_logs_matches_plain_sort(spark):
     entries = sorted("2021-01-02 10:00:00, 2020-05-01 00:00:00, , zz".split(", ") + ["2021-01-02 09:00:00", "2021-01-02 10:00:00"])
     assert got["a"] == (", ".join(entries), 6)
     assert got["b"] == ("", 1)
+
+
+@pytest.mark.parametrize("zone", ["UTC", "America/New_York", "Asia/Kolkata"])
+def test_hour_start_is_zone_free(spark, zone):
+    from venuelens.functions import hour_start
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        df = spark.sql("SELECT timestamp_ntz'2021-03-14 02:30:59' AS t, timestamp_ntz'2021-11-07 01:45:00' AS u")
+        row = df.select(hour_start("t").alias("a"), hour_start("u").alias("b")).first()
+        assert row.a == dt.datetime(2021, 3, 14, 2, 0) and row.b == dt.datetime(2021, 11, 7, 1, 0)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)

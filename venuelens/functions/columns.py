@@ -68,8 +68,14 @@ def weekday_name(date_col) -> Column:
 
 
 def hour_start(ts_col) -> Column:
-    """Start of the clock hour holding a zone-free timestamp."""
-    return F.date_trunc("hour", _col(ts_col)).cast("timestamp_ntz")
+    """Start of the clock hour holding a zone-free timestamp.
+
+    Built from the timestamp's own fields, so 02:30 on a daylight-saving day
+    stays in hour 2 whatever the session time zone."""
+    t = _col(ts_col)
+    return F.make_timestamp_ntz(
+        F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.lit(0), F.lit(0)
+    )
 
 
 def char_length(c) -> Column:

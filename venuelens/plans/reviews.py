@@ -134,7 +134,7 @@ def monthly_trend(reviews: DataFrame) -> DataFrame:
     """Per business and calendar month of the review date: distinct reviews,
     their mean stars, and the change in review count from the business's
     previous month with reviews (NULL for its first month)."""
-    month = F.date_trunc("month", date_prefix("date")).cast("date")
+    month = F.trunc(date_prefix("date"), "month")
     distinct = reviews.select("business_id", "review_id", "stars", "date").distinct()
     per_month = (
         distinct.withColumn("month", month)
