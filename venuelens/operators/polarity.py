@@ -56,7 +56,12 @@ def _match_value(p: Column, k1: Column, i1: Column, k2: Column) -> Column:
     """Value of a polar word ``p`` given the kinds of the two words before it
     and the intensity of the word just before."""
     intensified = F.coalesce(k1 == F.lit("intensifier"), F.lit(False))
-    boosted = F.least(F.greatest(p * i1, F.lit(-1)), F.lit(1)).cast(_PART)
+    product = p * i1
+    # greatest and least skip NULLs, so an unknown product must stay NULL
+    # explicitly rather than be clamped to a bound.
+    boosted = F.when(
+        product.isNotNull(), F.least(F.greatest(product, F.lit(-1)), F.lit(1))
+    ).cast(_PART)
     value = F.when(intensified, boosted).otherwise(p.cast(_PART))
     negated = F.coalesce(k1 == F.lit("negator"), F.lit(False)) | (
         intensified & F.coalesce(k2 == F.lit("negator"), F.lit(False))

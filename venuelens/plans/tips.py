@@ -242,7 +242,9 @@ m AS (SELECT tri.text, l0.pol, l1.kind AS k1, l1.inten AS i1, l2.kind AS k2
       LEFT JOIN lex l1 ON l1.word = tri.w1
       LEFT JOIN lex l2 ON l2.word = tri.w2),
 v AS (SELECT text,
-             CASE WHEN k1 = 'intensifier' THEN least(greatest(pol * i1, -1), 1) ELSE pol END AS v0,
+             CASE WHEN k1 = 'intensifier'
+                  THEN CASE WHEN pol * i1 IS NOT NULL THEN least(greatest(pol * i1, -1), 1) END
+                  ELSE pol END AS v0,
              (k1 = 'negator') OR (k1 = 'intensifier' AND k2 IS NOT DISTINCT FROM 'negator') AS neg
       FROM m),
 agg AS (SELECT text, sum(CASE WHEN neg THEN v0 * -0.5 ELSE v0 END) AS s,
