@@ -122,11 +122,8 @@ def match_pattern(entries: list[tuple[str, str]]) -> str | None:
 
 
 def _score_with_pattern(
-    df: DataFrame, text: str, words: DataFrame, polarity: str, label: str, lowered: str | None
+    df: DataFrame, text: str, entries: list, polarity: str, label: str, lowered: str | None
 ) -> DataFrame:
-    entries = _lexicon_entries(words).select(
-        "word", "entry.kind", "entry.polarity", "entry.intensity"
-    ).collect()
     pattern = match_pattern([(r.word, r.kind) for r in entries])
     is_text = F.col(text).isNotNull()
     if pattern is None:
@@ -219,11 +216,18 @@ def score_polarity(
     """Add ``polarity`` (double) and ``label`` (int) for the ``text`` column.
 
     ``words`` has columns ``word``, ``kind`` (``polar``, ``intensifier`` or
-    ``negator``), ``polarity`` and ``intensity``.  Its size is checked first:
-    lists up to ``max_map_words`` words are broadcast as a map, longer ones
-    are joined.  NULL text gives NULL in both columns.  ``lowered`` names a
-    column already holding the lower-cased text, if the caller has one.
+    ``negator``), ``polarity`` and ``intensity``.  At most
+    ``max_map_words + 1`` distinct words are read to the driver: lists up to
+    ``max_map_words`` words are compiled into the plan, longer ones joined.
+    NULL text gives NULL in both columns.  ``lowered`` names a column already
+    holding the lower-cased text, if the caller has one.
     """
-    if words.count() <= max_map_words:
-        return _score_with_pattern(df, text, words, polarity, label, lowered)
+    entries = (
+        _lexicon_entries(words)
+        .select("word", "entry.kind", "entry.polarity", "entry.intensity")
+        .limit(max_map_words + 1)
+        .collect()
+    )
+    if len(entries) <= max_map_words:
+        return _score_with_pattern(df, text, entries, polarity, label, lowered)
     return _score_with_join(df, text, words, polarity, label)
