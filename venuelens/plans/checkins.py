@@ -178,10 +178,10 @@ def dormant_businesses(businesses: DataFrame, visits: DataFrame, idle_days: int
     the latest visit date of the whole log, or that have no parsed visit."""
     parsed = visits.where(F.col("check_in_date").isNotNull())
     last = parsed.groupBy("business_id").agg(F.max("check_in_date").alias("last_visit_date"))
-    reference = parsed.agg(F.max("check_in_date").alias("_ref"))
+    latest = parsed.agg(F.max("check_in_date").alias("_latest"))
     open_ids = businesses.where(F.col("is_open") == 1).select("business_id")
-    joined = open_ids.join(last, "business_id", "left").crossJoin(F.broadcast(reference))
-    idle = F.datediff(F.col("_ref"), F.col("last_visit_date"))
+    joined = open_ids.join(last, "business_id", "left").crossJoin(F.broadcast(latest))
+    idle = F.datediff(F.col("_latest"), F.col("last_visit_date"))
     return joined.where(F.col("last_visit_date").isNull() | (idle > idle_days)).select(
         "business_id", "last_visit_date", idle.alias("days_idle")
     )
@@ -254,7 +254,7 @@ def business_dormancy(spark: SparkSession, root: str) -> DataFrame:
     return dormant_businesses(load(spark, root, "businesses"), _visits(spark, root))
 
 
-# Reference SQL (DuckDB) -----------------------------------------------------
+# Expected-result SQL (DuckDB) -----------------------------------------------
 
 CHECKIN_VISITS_SQL = """
 WITH e AS (SELECT business_id, unnest(string_split(date, ', ')) AS entry

@@ -155,7 +155,7 @@ def category_vibe_mix(spark: SparkSession, root: str) -> DataFrame:
     return vibe_mix(_tips(spark, root), clean_businesses(load(spark, root, "businesses")))
 
 
-# Reference SQL (DuckDB) -----------------------------------------------------
+# Expected-result SQL (DuckDB) -----------------------------------------------
 
 CITY_VISIT_HEATMAP_SQL = f"""
 SELECT b.city, dayname(v.check_in_date) AS day_of_week, v.check_in_hour,

@@ -93,7 +93,7 @@ def json_write_modes(spark: SparkSession, root: str) -> DataFrame:
     return save_modes_round_trip(by_city, work_dir(spark, "json-write-modes"))
 
 
-# Reference SQL (DuckDB) -----------------------------------------------------
+# Expected-result SQL (DuckDB) -----------------------------------------------
 
 TEXT_LINES_ROUNDTRIP_SQL = "SELECT date AS value FROM checkins WHERE date IS NOT NULL"
 

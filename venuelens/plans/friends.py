@@ -108,7 +108,7 @@ def user_influence_rank(spark: SparkSession, root: str) -> DataFrame:
     return influence(load(spark, root, "users"))
 
 
-# Reference SQL (DuckDB) -----------------------------------------------------
+# Expected-result SQL (DuckDB) -----------------------------------------------
 
 _PAIRS_SQL = """
 SELECT DISTINCT user_id, f AS friend_id

@@ -298,7 +298,7 @@ def run_batch(spark: SparkSession, root: str) -> DataFrame:
     return batch_run(spark, root, work_dir(spark, "batch-run"))
 
 
-# Reference SQL (DuckDB): what each job returns -----------------------------
+# Expected-result SQL (DuckDB): what each job returns -----------------------
 
 BUSINESS_JOB_SQL = f"""
 WITH c AS (

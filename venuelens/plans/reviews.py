@@ -189,7 +189,7 @@ def keyword_mentions_by_business(spark: SparkSession, root: str, term: str = "pa
     return mentions(load(spark, root, "tips"), load(spark, root, "reviews"), term)
 
 
-# Reference SQL (DuckDB) -----------------------------------------------------
+# Expected-result SQL (DuckDB) -----------------------------------------------
 
 REVIEW_DEDUPE_SQL = """
 SELECT review_id, user_id, business_id, stars, useful, funny, cool, text, date,

@@ -173,7 +173,7 @@ def approx_tip_length_percentiles(spark: SparkSession, root: str) -> DataFrame:
     return length_percentiles(_enriched(spark, root))
 
 
-# Reference SQL (DuckDB) -----------------------------------------------------
+# Expected-result SQL (DuckDB) -----------------------------------------------
 
 TIP_CLEAN_SQL = """
 WITH t AS (

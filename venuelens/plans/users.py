@@ -128,7 +128,7 @@ def user_tier_tip_activity(spark: SparkSession, root: str) -> DataFrame:
     return tier_tip_activity(tier_users(with_counts(load(spark, root, "users"))), tips)
 
 
-# Reference SQL (DuckDB) -----------------------------------------------------
+# Expected-result SQL (DuckDB) -----------------------------------------------
 
 _COUNTED_SQL = """
 SELECT user_id, name, TRY_CAST(review_count AS INTEGER) AS review_count,

@@ -261,7 +261,7 @@ def review_stream_watermarked_counts(spark: SparkSession, root: str) -> DataFram
     return review_hourly_watermarked_stream(spark, root, sink, ckpt, glob="reviews.parquet")
 
 
-# Reference SQL (DuckDB): the final result of each stream once the whole
+# Expected-result SQL (DuckDB): the final result of each stream once the whole
 # table has arrived.
 
 TIP_STREAM_ENRICH_SQL = TIP_ENRICH_SQL
