@@ -100,3 +100,13 @@ def test_watermarked_counts_are_bounded_by_exact_counts(spark, sf001, scratch):
     joined = got.join(exact, ["business_id", "window_start"], "left")
     assert joined.where("n IS NULL OR reviews > n").count() == 0
     assert got.count() > 0
+
+
+def test_empty_stream_gives_empty_results(spark, sf001, scratch):
+    empty = os.path.join(scratch, "empty")
+    os.makedirs(empty)
+    words = f"{sf001}/polarity_words.parquet"
+    got = sj.enrich_tip_stream(spark, empty, words, f"{scratch}/o1", f"{scratch}/c1")
+    assert got.count() == 0 and "sentiment_score" in got.columns
+    assert sj.checkin_totals_stream(spark, empty, f"{scratch}/t2", f"{scratch}/c2").count() == 0
+    assert sj.review_hourly_watermarked_stream(spark, empty, f"{scratch}/o3", f"{scratch}/c3").count() == 0

@@ -79,6 +79,20 @@ def merge_snapshot(stored: DataFrame, snapshot: DataFrame, keys: Sequence[str])
     return kept.select(*cols, "change").unionByName(merged_new.select(*cols, "change"))
 
 
+def write_merged_snapshot(
+    spark: SparkSession, stored_path: str, snapshot: DataFrame, keys: Sequence[str], out: str,
+    schema: StructType | None = None,
+) -> DataFrame:
+    """Merge ``snapshot`` into the Parquet table at ``stored_path`` and write
+    the result as a new version at ``out`` (which must not exist yet: the
+    stored version stays readable until callers switch to the new one).
+    Returns the written table, ``change`` column included."""
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    merged = merge_snapshot(reader.parquet(stored_path), snapshot, keys)
+    write_table(merged, out, "parquet", "errorifexists")
+    return spark.read.schema(merged.schema).parquet(out)
+
+
 # Queries over a folder of input tables ------------------------------------
 
 

@@ -16,6 +16,7 @@ repeating rows:
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -48,6 +49,14 @@ def _run(writer) -> None:
         raise RuntimeError(str(query.exception()))
 
 
+def _read_sink(spark: SparkSession, sink: str, schema: StructType) -> DataFrame:
+    """The rows written to a sink folder; empty when no batch wrote any."""
+    try:
+        return spark.read.schema(schema).parquet(sink).select(*schema.fieldNames())
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+
+
 def _upsert_into(table: KeyedTable):
     def write(batch: DataFrame, batch_id: int) -> None:
         table.upsert(batch, first=batch_id == 0)
@@ -74,7 +83,10 @@ def enrich_tip_stream(
         out.write.mode("overwrite").parquet(f"{sink.rstrip('/')}/{BATCH}={batch_id}")
 
     _run(stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint))
-    return spark.read.parquet(sink).drop(BATCH)
+    schema = enrich_tips(clean_tips(spark.createDataFrame([], TIPS)), words).select(
+        *TIP_COLUMNS, "vibe_keywords", "sentiment_score", "tip_length"
+    ).schema
+    return _read_sink(spark, sink, schema)
 
 
 def dedupe_tip_stream(
@@ -90,7 +102,7 @@ def dedupe_tip_stream(
         .option("path", sink)
         .option("checkpointLocation", checkpoint)
     )
-    return spark.read.schema(TIPS).parquet(sink)
+    return _read_sink(spark, sink, TIPS)
 
 
 def checkin_totals_stream(
@@ -206,7 +218,7 @@ def review_hourly_watermarked_stream(
         out.writeStream.outputMode("append").format("parquet")
         .option("path", sink).option("checkpointLocation", checkpoint)
     )
-    return spark.read.parquet(sink)
+    return _read_sink(spark, sink, out.schema)
 
 
 # Queries over a folder of input tables: the table file itself is the stream
