@@ -15,24 +15,22 @@ thresholds: a mean of exactly 0.1 is neutral.
 
 Two plans compute the same result:
 
-* ``pattern`` (word lists up to ``max_map_words`` entries): the list is
-  compiled into the plan as one regular expression, which finds each polar
-  word together with a preceding negator and intensifier in a single scan of
-  the text, and a literal map of word values.  Only the matches go through
-  the array expressions, each text is scored in place, nothing is shuffled
-  and rows keep their partitioning.
+* ``lookups`` (word lists up to ``max_map_words`` entries): the list is
+  compiled into the plan as hashed word sets and literal value maps.  Each
+  text is split into words once, the positions of polar words are found by
+  set lookups, and only those positions are valued with the two words before
+  them.  Each text is scored in place, nothing is shuffled and rows keep
+  their partitioning.
 * ``join`` (longer lists): the distinct texts are split into words, joined to
   the list, aggregated per text and joined back.
 """
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from venuelens.functions.text import lower_words
+from venuelens.functions.text import WORD_PATTERN, lower_words
 
 # Word lists up to this many entries are compiled into the plan.
 MAX_MAP_WORDS = 5_000
@@ -52,10 +50,9 @@ def _lexicon_entries(words: DataFrame) -> DataFrame:
     return words.where(F.col("word").isNotNull()).groupBy("word").agg(F.max(entry).alias("entry"))
 
 
-def _match_value(p: Column, k1: Column, i1: Column, k2: Column) -> Column:
-    """Value of a polar word ``p`` given the kinds of the two words before it
-    and the intensity of the word just before."""
-    intensified = F.coalesce(k1 == F.lit("intensifier"), F.lit(False))
+def _combine(p: Column, intensified: Column, i1: Column, negated: Column) -> Column:
+    """Value of a polar word worth ``p``, boosted by intensity ``i1`` when
+    ``intensified`` and halved with flipped sign when ``negated``."""
     product = p * i1
     # greatest and least skip NULLs, so an unknown product must stay NULL
     # explicitly rather than be clamped to a bound.
@@ -63,10 +60,17 @@ def _match_value(p: Column, k1: Column, i1: Column, k2: Column) -> Column:
         product.isNotNull(), F.least(F.greatest(product, F.lit(-1)), F.lit(1))
     ).cast(_PART)
     value = F.when(intensified, boosted).otherwise(p.cast(_PART))
+    return F.when(negated, (value * F.lit(-0.5)).cast(_PART)).otherwise(value)
+
+
+def _match_value(p: Column, k1: Column, i1: Column, k2: Column) -> Column:
+    """Value of a polar word ``p`` given the kinds of the two words before it
+    and the intensity of the word just before."""
+    intensified = F.coalesce(k1 == F.lit("intensifier"), F.lit(False))
     negated = F.coalesce(k1 == F.lit("negator"), F.lit(False)) | (
         intensified & F.coalesce(k2 == F.lit("negator"), F.lit(False))
     )
-    return F.when(negated, (value * F.lit(-0.5)).cast(_PART)).otherwise(value)
+    return _combine(p, intensified, i1, negated)
 
 
 def _finish(total: Column, n: Column) -> tuple[Column, Column]:
@@ -77,81 +81,49 @@ def _finish(total: Column, n: Column) -> tuple[Column, Column]:
     return polarity, label.cast("int")
 
 
-def _alternation(words: list[str]) -> str:
-    """Regex matching exactly one of ``words``, shaped as a trie so that each
-    position tries only the branches sharing its first letters."""
-    trie: dict = {}
-    for w in words:
-        node = trie
-        for ch in w:
-            node = node.setdefault(ch, {})
-        node[""] = {}
-
-    def emit(node: dict) -> str:
-        branches = [re.escape(ch) + emit(child) for ch, child in sorted(node.items()) if ch]
-        if "" in node:
-            branches.append("")
-        if len(branches) == 1:
-            return branches[0]
-        return "(?:" + "|".join(branches) + ")"
-
-    return emit(trie)
-
-
-def match_pattern(entries: list[tuple[str, str]]) -> str | None:
-    """Regex for a polar word with its optional negator and intensifier
-    context, given ``(word, kind)`` pairs; None when nothing is polar.
-
-    A match is ``[negator SEP] [intensifier SEP] polar``, where every part is
-    a whole word (a maximal run of ``a-z'``) and SEP the non-word characters
-    between two words.  Because a word has a single kind, scanning the text
-    left to right finds every polar word exactly once, each with the two
-    words before it whenever those are a negator and an intensifier."""
-    by_kind: dict[str, list[str]] = {"polar": [], "intensifier": [], "negator": []}
-    for word, kind in entries:
-        if kind in by_kind and word:
-            by_kind[kind].append(word)
-    if not by_kind["polar"]:
-        return None
-    parts = ["(?<![a-z'])"]
-    for kind in ("negator", "intensifier"):
-        if by_kind[kind]:
-            parts.append(f"(?:{_alternation(by_kind[kind])}[^a-z']+)?")
-    parts.append(_alternation(by_kind["polar"]) + "(?![a-z'])")
-    return "".join(parts)
-
-
-def _score_with_pattern(
+def _score_with_lookups(
     df: DataFrame, text: str, entries: list, polarity: str, label: str, lowered: str | None
 ) -> DataFrame:
-    pattern = match_pattern([(r.word, r.kind) for r in entries])
+    polar = [r for r in entries if r.kind == "polar"]
+    boosters = [r for r in entries if r.kind == "intensifier"]
+    negators = [r.word for r in entries if r.kind == "negator"]
     is_text = F.col(text).isNotNull()
-    if pattern is None:
+    if not polar:
         return df.withColumn(polarity, F.when(is_text, F.lit(0.0))).withColumn(
             label, F.when(is_text, F.lit(0))
         )
-    pairs = []
-    for r in entries:
-        value = F.struct(
-            F.lit(r.kind).alias("kind"),
-            F.lit(r.polarity).cast(_VALUE).alias("polarity"),
-            F.lit(r.intensity).cast(_VALUE).alias("intensity"),
-        )
-        pairs += [F.lit(r.word), value]
-    lexicon = F.create_map(*pairs)
+
+    def literal_map(rows, field):
+        pairs = []
+        for r in rows:
+            pairs += [F.lit(r.word), F.lit(r[field]).cast(_VALUE)]
+        return F.create_map(*pairs)
+
+    def member(word: Column, words: list[str]) -> Column:
+        return F.coalesce(word.isin(*words), F.lit(False)) if words else F.lit(False)
+
+    polar_values = literal_map(polar, "polarity")
+    intensities = literal_map(boosters, "intensity") if boosters else None
+    polar_words = [r.word for r in polar]
+    booster_words = [r.word for r in boosters]
     low = F.col(lowered) if lowered else F.lower(F.col(text))
-    found = F.regexp_extract_all(low, F.lit(pattern), F.lit(0))
-
-    def value(match: Column) -> Column:
-        parts = F.split(match, "[^a-z']+")
-        n = F.size(parts)
-        here = F.element_at(lexicon, F.element_at(parts, -1))
-        prev1 = F.when(n >= 2, F.element_at(lexicon, F.element_at(parts, -2)))
-        prev2 = F.when(n >= 3, F.element_at(lexicon, F.element_at(parts, -3)))
-        return _match_value(here["polarity"], prev1["kind"], prev1["intensity"], prev2["kind"])
-
-    vals = F.filter(F.transform(found, value), lambda x: x.isNotNull())
-    scored = df.withColumn("_vals", vals)
+    ws = F.col("_words")
+    n = F.size(ws)
+    positions = F.when(n > 0, F.sequence(F.lit(0), n - 1)).otherwise(F.array().cast("array<int>"))
+    # Positions of polar words; the set test is a hash lookup.
+    hits = F.filter(positions, lambda i: member(F.get(ws, i), polar_words))
+
+    def value(i: Column) -> Column:
+        w1, w2 = F.get(ws, i - 1), F.get(ws, i - 2)
+        intensified = member(w1, booster_words)
+        i1 = F.element_at(intensities, w1) if intensities is not None else F.lit(None)
+        negated = member(w1, negators) | (intensified & member(w2, negators))
+        return _combine(F.element_at(polar_values, F.get(ws, i)), intensified, i1, negated)
+
+    scored = df.withColumn("_words", F.regexp_extract_all(low, F.lit(WORD_PATTERN), F.lit(0)))
+    scored = scored.withColumn(
+        "_vals", F.filter(F.transform(hits, value), lambda x: x.isNotNull())
+    )
     pol, lab = _finish(
         F.aggregate("_vals", F.lit(0).cast(_SUM), lambda acc, x: (acc + x).cast(_SUM)),
         F.size("_vals"),
@@ -159,7 +131,7 @@ def _score_with_pattern(
     return (
         scored.withColumn(polarity, F.when(is_text, pol))
         .withColumn(label, F.when(is_text, lab))
-        .drop("_vals")
+        .drop("_words", "_vals")
     )
 
 
@@ -229,5 +201,5 @@ def score_polarity(
         .collect()
     )
     if len(entries) <= max_map_words:
-        return _score_with_pattern(df, text, entries, polarity, label, lowered)
+        return _score_with_lookups(df, text, entries, polarity, label, lowered)
     return _score_with_join(df, text, words, polarity, label)
