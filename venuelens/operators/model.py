@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 
 def text_classifier(
-    text: str = "text", label: str = "label", num_features: int = 1 << 18,
-    reg: float = 0.3, max_iter: int = 40,
+    text: str = "text", label: str = "label", num_features: int = 1 << 16,
+    reg: float = 0.3, max_iter: int = 25,
 ) -> Pipeline:
     """Unfitted pipeline: ``text`` -> probability that ``label`` is 1."""
     tokens = RegexTokenizer(inputCol=text, outputCol="_tokens", pattern="[a-z']+", gaps=False, toLowercase=True)
