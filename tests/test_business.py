@@ -82,3 +82,19 @@ def test_popularity_quantiles_brute_force(spark, data_root, folder):
         for p, v in zip((0.5, 0.9), got[city]):
             ranks = [i + 1 for i, x in enumerate(xs) if x == v]
             assert ranks and min(abs(r - math.ceil(p * n)) for r in ranks) <= 0.01 * n
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_weekly_hours_match_sql(spark, data_root, folder):
+    root = f"{data_root}/{folder}"
+    assert_same(b.business_weekly_hours(spark, root), duck(root), b.BUSINESS_WEEKLY_HOURS_SQL)
+
+
+def test_weekly_hours_rules(spark):
+    hours = [("a", ("9:0-17:30", "0:0-0:0", "18:0-2:0", None, "oops", "25:0-3:0", "8:0-8:30"))]
+    df = spark.createDataFrame(
+        hours, "business_id string, hours struct<Monday:string,Tuesday:string,Wednesday:string,"
+        "Thursday:string,Friday:string,Saturday:string,Sunday:string>")
+    r = b.weekly_hours(df).first()
+    assert r.open_days == 6 and r.late_close_days == 2
+    assert r.weekly_open_hours == pytest.approx(8.5 + 24 + 8 + 0.5)
