@@ -110,3 +110,14 @@ def test_empty_stream_gives_empty_results(spark, sf001, scratch):
     assert got.count() == 0 and "sentiment_score" in got.columns
     assert sj.checkin_totals_stream(spark, empty, f"{scratch}/t2", f"{scratch}/c2").count() == 0
     assert sj.review_hourly_watermarked_stream(spark, empty, f"{scratch}/o3", f"{scratch}/c3").count() == 0
+
+
+def test_keyed_table_upserts(spark, scratch):
+    from venuelens.streaming.keyed_table import KeyedTable
+    table = KeyedTable(f"{scratch}/kt", ["k"], buckets=4)
+    schema = "k string, v bigint"
+    table.upsert(spark.createDataFrame([("a", 1), ("b", 2), (None, 3)], schema))
+    table.upsert(spark.createDataFrame([("b", 20), (None, 30), ("c", 4)], schema))
+    table.upsert(spark.createDataFrame([("b", 20), (None, 30), ("c", 4)], schema))  # replayed
+    got = {r.k: r.v for r in table.read(spark, spark.createDataFrame([], schema).schema).collect()}
+    assert got == {"a": 1, "b": 20, None: 30, "c": 4}

@@ -59,7 +59,7 @@ def _read_sink(spark: SparkSession, sink: str, schema: StructType) -> DataFrame:
 
 def _upsert_into(table: KeyedTable):
     def write(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(batch, first=batch_id == 0)
+        table.upsert(batch)
 
     return write
 

@@ -40,17 +40,19 @@ class KeyedTable:
         except AnalysisException:
             return spark.createDataFrame([], schema)
 
-    def upsert(self, updates: DataFrame, first: bool) -> None:
-        """Merge ``updates`` (one row per key) into the table.  ``first`` marks
-        the batch that creates the table."""
+    def upsert(self, updates: DataFrame) -> None:
+        """Merge ``updates`` (one row per key) into the table, creating it on
+        first use."""
         spark = updates.sparkSession
         checkpoint_dir(spark)
         fresh = updates.withColumn(BUCKET, self._bucket())
-        if not first:
+        try:
+            stored = spark.read.schema(fresh.schema).parquet(self.path)
+        except AnalysisException:
+            stored = None
+        if stored is not None:
             touched = fresh.select(BUCKET).distinct()
-            stored = spark.read.schema(fresh.schema).parquet(self.path).join(
-                touched, BUCKET, "left_semi"
-            )
+            stored = stored.join(touched, BUCKET, "left_semi")
             cond = None
             for k in self.keys:
                 c = stored[k].eqNullSafe(fresh[k])
