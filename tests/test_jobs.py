@@ -3,7 +3,6 @@ import subprocess
 import sys
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.compare import assert_same, duck, spark_rows
 from venuelens.plans import business as b

@@ -1,6 +1,5 @@
 import os
 
-import pytest
 
 from tests.compare import spark_rows
 from venuelens.plans import checkins as c

@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from tests.compare import assert_same, duck, spark_rows
 from venuelens.operators.polarity import score_polarity
