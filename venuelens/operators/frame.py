@@ -117,27 +117,28 @@ def rank_within_split(
     the quantiles only decide how evenly the work is spread.
     """
     x = F.col(order)
+    # A NULL-free key for the group, so every join below is a plain equi-join
+    # and the window and the offset join can share one partitioning.
+    keyed = df.withColumn(
+        "_gk", F.struct(F.col(group).isNull().alias("n"), F.coalesce(F.col(group), F.lit("")).alias("v"))
+    )
     probs = [i / buckets for i in range(1, buckets)]
     cuts = (
-        df.where(x.isNotNull())
-        .groupBy(F.col(group).alias("_g"))
+        keyed.where(x.isNotNull())
+        .groupBy("_gk")
         .agg(F.percentile_approx(x, probs, accuracy).alias("_cuts"))
     )
-    keyed = df.join(cuts, df[group].eqNullSafe(cuts["_g"]), "left").drop("_g")
+    keyed = keyed.join(cuts, "_gk", "left")
     below = F.size(F.filter(F.coalesce(F.col("_cuts"), F.array()), lambda c: c < x))
     # Range number 0 holds the highest values; NULL values get the last range.
     keyed = keyed.withColumn(
         "_range", F.when(x.isNull(), F.lit(buckets)).otherwise(F.lit(buckets - 1) - below)
     ).drop("_cuts")
-    sizes = keyed.groupBy(F.col(group).alias("_g"), F.col("_range").alias("_r")).count()
-    before = Window.partitionBy("_g").orderBy("_r").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.withColumn("_offset", F.coalesce(F.sum("count").over(before), F.lit(0))).drop(
-        "count"
+    sizes = keyed.groupBy("_gk", "_range").agg(F.count("*").alias("_n"))
+    before = Window.partitionBy("_gk").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
+    local = F.rank().over(Window.partitionBy("_gk", "_range").orderBy(x.desc_nulls_last()))
+    ranked = keyed.withColumn("_local", local).join(offsets, ["_gk", "_range"], "left")
+    return ranked.withColumn(out, (F.col("_offset") + F.col("_local")).cast("int")).drop(
+        "_gk", "_range", "_offset", "_local"
     )
-    joined = keyed.join(
-        offsets,
-        keyed[group].eqNullSafe(offsets["_g"]) & (keyed["_range"] == offsets["_r"]),
-        "left",
-    ).drop("_g", "_r")
-    local = F.rank().over(Window.partitionBy(group, "_range").orderBy(x.desc_nulls_last()))
-    return joined.withColumn(out, (F.col("_offset") + local).cast("int")).drop("_range", "_offset")
