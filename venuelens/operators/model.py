@@ -9,6 +9,7 @@ projection.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, IDF, RegexTokenizer
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 def text_classifier(
     text: str = "text", label: str = "label", num_features: int = 1 << 16,
-    reg: float = 0.3, max_iter: int = 25,
+    reg: float = 0.3, max_iter: int = 10,
 ) -> Pipeline:
     """Unfitted pipeline: ``text`` -> probability that ``label`` is 1."""
     tokens = RegexTokenizer(inputCol=text, outputCol="_tokens", pattern="[a-z']+", gaps=False, toLowercase=True)
@@ -32,8 +33,18 @@ def text_classifier(
 
 
 def fit(train: DataFrame, text: str = "text", label: str = "label") -> PipelineModel:
-    """Fit the classifier on rows with a 0/1 ``label``."""
-    return text_classifier(text, label).fit(train.select(text, F.col(label).cast("double").alias(label)))
+    """Fit the classifier on rows with a 0/1 ``label``.
+
+    The training rows are kept (memory, spilling to disk) for the length of
+    the fit, so the IDF pass and the regression read them once from the
+    source, and released afterwards."""
+    rows = train.select(text, F.col(label).cast("double").alias(label)).persist(
+        StorageLevel.MEMORY_AND_DISK
+    )
+    try:
+        return text_classifier(text, label).fit(rows)
+    finally:
+        rows.unpersist()
 
 
 def score(model: PipelineModel, df: DataFrame, out: str = "score") -> DataFrame:
