@@ -77,3 +77,20 @@ def test_cli_filter_job_and_failure(sf001, scratch):
         env=env, capture_output=True, text=True, timeout=600,
     )
     assert bad.returncode != 0
+
+
+def test_cli_run_all_on_json_inputs(spark, sf001, scratch):
+    inputs = os.path.join(scratch, "in")
+    for name in ["businesses", "checkins", "users", "tips"]:
+        spark.read.parquet(f"{sf001}/{name}.parquet").write.json(f"{inputs}/{name}.json")
+    spark.read.parquet(f"{sf001}/polarity_words.parquet").write.parquet(f"{inputs}/polarity_words.parquet")
+    env = dict(os.environ, PYTHONPATH=os.getcwd())
+    run = subprocess.run(
+        [sys.executable, "-m", "venuelens", "--input-format", "json", "run-all", inputs, f"{scratch}/out"],
+        env=env, capture_output=True, text=True, timeout=900,
+    )
+    assert run.returncode == 0, run.stderr[-2000:]
+    counts = dict(line.split("\t") for line in run.stdout.strip().splitlines() if "\t" in line)
+    assert list(counts) == jobs.BATCH_OUTPUTS
+    assert int(counts["tips_enriched"]) == t.tip_enrich(spark, sf001).count()
+    assert int(counts["checkin_visits"]) == c.checkin_visits(spark, sf001).count()
