@@ -189,17 +189,35 @@ def score_polarity(
 
     ``words`` has columns ``word``, ``kind`` (``polar``, ``intensifier`` or
     ``negator``), ``polarity`` and ``intensity``.  At most
-    ``max_map_words + 1`` distinct words are read to the driver: lists up to
-    ``max_map_words`` words are compiled into the plan, longer ones joined.
+    ``max_map_words + 1`` rows of it are read to the driver: lists up to
+    ``max_map_words`` rows are compiled into the plan, longer ones joined.
     NULL text gives NULL in both columns.  ``lowered`` names a column already
     holding the lower-cased text, if the caller has one.
     """
-    entries = (
-        _lexicon_entries(words)
-        .select("word", "entry.kind", "entry.polarity", "entry.intensity")
+    rows = (
+        words.where(F.col("word").isNotNull())
+        .select(
+            "word", "kind",
+            F.col("polarity").cast(_VALUE).alias("polarity"),
+            F.col("intensity").cast(_VALUE).alias("intensity"),
+        )
         .limit(max_map_words + 1)
         .collect()
     )
-    if len(entries) <= max_map_words:
-        return _score_with_lookups(df, text, entries, polarity, label, lowered)
+    if len(rows) <= max_map_words:
+        return _score_with_lookups(df, text, _one_entry_per_word(rows), polarity, label, lowered)
     return _score_with_join(df, text, words, polarity, label)
+
+
+def _one_entry_per_word(rows: list) -> list:
+    """The collected word list with one entry per word, the largest
+    (kind, polarity, intensity) winning, as in the joined plan."""
+
+    def key(r):
+        return tuple((v is not None, v if v is not None else 0) for v in (r.kind, r.polarity, r.intensity))
+
+    best: dict = {}
+    for r in rows:
+        if r.word not in best or key(r) > key(best[r.word]):
+            best[r.word] = r
+    return list(best.values())
