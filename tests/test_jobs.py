@@ -94,3 +94,14 @@ def test_cli_run_all_on_json_inputs(spark, sf001, scratch):
     assert list(counts) == jobs.BATCH_OUTPUTS
     assert int(counts["tips_enriched"]) == t.tip_enrich(spark, sf001).count()
     assert int(counts["checkin_visits"]) == c.checkin_visits(spark, sf001).count()
+
+
+def test_review_job_outputs(spark, sf001, scratch):
+    from venuelens.plans import reviews as r
+    result = jobs.review_job(spark, f"{sf001}/reviews.parquet", f"{sf001}/polarity_words.parquet", scratch)
+    con = duck(sf001)
+    assert_same(result.read(spark, "reviews_enriched"), con, r.REVIEW_ENRICH_SQL)
+    summary_sql = f"""
+        SELECT business_id, CAST(count(*) AS BIGINT) AS review_total, avg(stars) AS avg_stars
+        FROM ({r.REVIEW_ENRICH_SQL}) GROUP BY business_id"""
+    assert_same(result.read(spark, "review_by_business"), con, summary_sql)
