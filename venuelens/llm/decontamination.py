@@ -16,12 +16,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from venuelens.llm.bit_filter import bit_filter
 from venuelens.llm.tables import read, written
 from venuelens.llm.words import ALPHANUMERIC, Words, blocks, gram_hashes
 
 WINDOW = 10
 RUN = 8
-FILTER_BITS = 23
 
 
 def _windows(words: Words, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -54,21 +54,6 @@ def benchmark_windows(benchmark: DataFrame) -> DataFrame:
     return named.mapInArrow(cut, "item_id string, window long, fingerprint long, size int")
 
 
-def _fingerprint_filter(windows: DataFrame) -> tuple[np.ndarray, list[int]]:
-    """A bit for each value that the last bits of fingerprints take, and the window sizes there are.
-
-    Its length is fixed, whatever the number of fingerprints.
-    """
-    place = F.expr(f"fingerprint & {(1 << FILTER_BITS) - 1}")
-    bits = windows.groupBy(F.shiftright(place, 6).alias("word")).agg(
-        F.bit_or(F.expr("shiftleft(1L, cast(fingerprint & 63 as int))")).alias("bits")
-    )
-    found = bits.toPandas()
-    table = np.zeros(1 << (FILTER_BITS - 6), np.int64)
-    table[found["word"].to_numpy(np.int64)] = found["bits"].to_numpy(np.int64)
-    return table.view(np.uint64), sorted(r[0] for r in windows.select("size").distinct().collect())
-
-
 def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Which words of each document lie in a benchmark window, and in which items the windows occur.
 
@@ -80,18 +65,16 @@ def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame) -> DataF
     """
     spark = documents.sparkSession
     windows = written(benchmark_windows(benchmark), "benchmark-windows")
-    table, sizes = _fingerprint_filter(windows)
-    shared = spark.sparkContext.broadcast(table)
+    sizes = sorted(r[0] for r in windows.select("size").distinct().collect())
+    shared = spark.sparkContext.broadcast(bit_filter(windows, "fingerprint"))
 
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = shared.value
         for block in blocks(batches, "text"):
             words = Words(block["text"], ALPHANUMERIC)
             found = []
             for size in sizes:
                 at, whole, least = _windows(words, size)
-                place = least & np.uint64((1 << FILTER_BITS) - 1)
-                maybe = (bits[(place >> np.uint64(6)).astype(np.int64)] >> (place & np.uint64(63))) & np.uint64(1) == 1
+                maybe = shared.value.has(least)
                 found.append((at[maybe], whole[maybe], least[maybe], np.full(maybe.sum(), size, np.int32)))
             at, whole, least, size = map(np.concatenate, zip(*found)) if found else [np.zeros(0, np.int64)] * 4
             order = np.argsort(words.row[at], kind="stable")
