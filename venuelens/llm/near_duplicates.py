@@ -8,8 +8,8 @@ sketches register by register gives that of the union.
 Documents that agree in a band of registers are candidates.  Most of them only
 share a passage: shingles that no other candidate has cannot match, and a
 document with too many of these is out.  Of the others, each is compared with the
-most typical member of its band; what this leaves apart is compared in full.  A
-comparison first estimates the similarity from the registers by likelihood and,
+most typical members of its band; where this leaves a band apart, those that have rare
+shingles in common are compared too.  A comparison first estimates the similarity from the registers by likelihood and,
 unless that rules a link out, then counts the common shingles.
 """
 
@@ -24,13 +24,15 @@ from pyspark.sql import functions as F
 
 from venuelens.llm.bit_filter import bit_filter
 from venuelens.llm.hash_counts import PACKED, CountReader, pack_counts, save_counts, shard_bits
+from venuelens.llm.set_join import (
+    SIMILARITY, as_lists, flat, meeting, prefix_keys, similar, size_class, slices, with_members,
+)
 from venuelens.llm.tables import read, written
-from venuelens.llm.words import NOT_SPACE, Words, blocks, gram_hashes, mix
+from venuelens.llm.words import NOT_SPACE, Words, blocks, mix
 from venuelens.operators.graph import connected_components
 from venuelens.sources.sinks import work_dir
 
 SHINGLE = 5
-SIMILARITY = 75
 REGISTERS = 128
 BAND = 4
 #: Registers hold whole powers of this base, shifted so that they are positive.
@@ -89,20 +91,6 @@ def estimate_similarity(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b
     return j[np.arange(len(j)), likely.argmax(axis=1)]
 
 
-def _lists(values: np.ndarray, cuts: np.ndarray) -> pa.Array:
-    return pa.ListArray.from_arrays(pa.array(cuts.astype(np.int32)), pa.array(values.view(np.int64)))
-
-
-def _flat(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """All values of a column of lists, and where each list begins."""
-    offsets = column.offsets.to_numpy()
-    return column.values.to_numpy()[offsets[0] : offsets[-1]].view(np.uint64), offsets - offsets[0]
-
-
-def _slices(batches: Iterable[pa.RecordBatch], rows: int = 512) -> Iterator[pa.RecordBatch]:
-    return (batch.slice(i, rows) for batch in batches for i in range(0, batch.num_rows, rows))
-
-
 def describe_sets(documents: DataFrame) -> DataFrame:
     """``row_hash``, ``doc_id``, ``set_id`` (null without shingles), ``n_shingles`` and the hash of each ``band``."""
 
@@ -118,7 +106,7 @@ def describe_sets(documents: DataFrame) -> DataFrame:
                 bands = mix(bands * _STEP + registers[:, :, i])
             yield pa.RecordBatch.from_arrays([
                 block["row_hash"], block["doc_id"], pa.array(set_id.view(np.int64), mask=size == 0), pa.array(size.astype(np.int64)),
-                _lists(bands.ravel(), np.arange(len(size) + 1) * bands.shape[1]),
+                as_lists(bands.ravel(), np.arange(len(size) + 1) * bands.shape[1]),
             ], ["row_hash", "doc_id", "set_id", "n_shingles", "bands"])
 
     keyed = documents.select(F.xxhash64("doc_id", "text").alias("row_hash"), F.col("doc_id").cast("long").alias("doc_id"), "text")
@@ -126,7 +114,7 @@ def describe_sets(documents: DataFrame) -> DataFrame:
 
 
 def _candidate_sets(documents: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Shingles of the texts whose ``row_hash`` is in ``wanted``: ``set_id``, ``size``, ``shingles``."""
+    """Shingles of the texts whose ``row_hash`` is in ``wanted``: ``set_id``, ``size``, ``members``."""
     shared = documents.sparkSession.sparkContext.broadcast(bit_filter(wanted, "row_hash"))
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -134,76 +122,79 @@ def _candidate_sets(documents: DataFrame, wanted: DataFrame) -> DataFrame:
             maybe = batch.filter(pa.array(shared.value.has(batch["row_hash"].to_numpy())))
             for block in blocks([maybe], "text"):
                 hashes, cuts = shingles(block["text"])
-                yield pa.RecordBatch.from_arrays([block["row_hash"], _lists(hashes, cuts)], ["row_hash", "shingles"])
+                yield pa.RecordBatch.from_arrays([block["row_hash"], as_lists(hashes, cuts)], ["row_hash", "members"])
 
     keyed = documents.select(F.xxhash64("doc_id", "text").alias("row_hash"), "text")
-    found = keyed.mapInArrow(cut, "row_hash long, shingles array<long>").join(wanted, "row_hash")
-    return found.dropDuplicates(["set_id"]).select("set_id", F.size("shingles").alias("size"), "shingles")
+    found = keyed.mapInArrow(cut, "row_hash long, members array<long>").join(wanted, "row_hash")
+    return found.dropDuplicates(["set_id"]).select("set_id", F.size("members").alias("size"), "members")
 
 
 def _drop_unshared(sets: DataFrame) -> DataFrame:
-    """Keep only shingles that two sets have, and sets that can still reach the similarity with these."""
+    """Keep only shingles that two sets have, rare ones first, and sets that can still reach the similarity with these."""
     spark = sets.sparkSession
-    bits = shard_bits(8 * (sets.agg(F.sum(F.size("shingles"))).first()[0] or 0))
-    only = lambda batches: (_flat(x["shingles"])[0] for x in _slices(batches))
-    packed = sets.select("shingles").mapInArrow(lambda batches: pack_counts(only(batches), bits), PACKED)
+    bits = shard_bits(8 * (sets.agg(F.sum(F.size("members"))).first()[0] or 0))
+    only = lambda batches: (flat(x["members"])[0] for x in slices(batches))
+    packed = sets.select("members").mapInArrow(lambda batches: pack_counts(only(batches), bits), PACKED)
     files = save_counts(packed, bits, work_dir(spark, "shingle-counts"), "shingles")
 
     def drop(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader = CountReader(files)
-        for part in _slices(batches):
-            hashes, cuts = _flat(part["shingles"])
+        for part in slices(batches):
+            hashes, cuts = flat(part["members"])
             distinct, which = np.unique(hashes, return_inverse=True)
-            kept = reader.find(distinct)[1][which] > 1
-            cuts = np.concatenate([[0], np.cumsum(kept)])[cuts]
-            yield pa.RecordBatch.from_arrays([part["set_id"], part["size"], _lists(hashes[kept], cuts), *part.columns[3:]], part.schema.names)
+            times = reader.find(distinct)[1][which]
+            row = np.repeat(np.arange(part.num_rows), np.diff(cuts))
+            order = np.lexsort((hashes, times, row))
+            order = order[times[order] > 1]
+            cuts = np.searchsorted(row[order], np.arange(part.num_rows + 1))
+            yield pa.RecordBatch.from_arrays([part["set_id"], part["size"], as_lists(hashes[order], cuts), *part.columns[3:]], part.schema.names)
 
     kind = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in sets.schema)
-    return sets.mapInArrow(drop, kind).where(100 * F.size("shingles") >= SIMILARITY * F.col("size"))
+    return sets.mapInArrow(drop, kind).where(100 * F.size("members") >= SIMILARITY * F.col("size"))
 
 
 def _with_registers(sets: DataFrame) -> DataFrame:
     def add(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in _slices(batches):
-            registers = sketch(*_flat(part["shingles"]))
+        for part in slices(batches):
+            registers = sketch(*flat(part["members"]))
             yield part.append_column("registers", pa.array([x.tobytes() for x in registers], pa.binary()))
 
-    return sets.mapInArrow(add, "set_id long, size int, shingles array<long>, registers binary")
+    return sets.mapInArrow(add, "set_id long, size int, members array<long>, registers binary")
 
 
 def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Those of the pairs ``src``, ``dst`` whose sets are similar."""
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in _slices(batches):
+        for part in slices(batches):
             sizes = [part[f"{x}_size"].to_numpy().astype(float) for x in "ab"]
             registers = [np.frombuffer(b"".join(part[f"{x}_registers"].to_pylist()), np.uint16).reshape(-1, REGISTERS) for x in "ab"]
             near = estimate_similarity(*registers, *sizes)
             # Seven standard errors below the similarity asked for.
             maybe = np.flatnonzero(near >= SIMILARITY / 100 - 7 * np.sqrt(0.25 / REGISTERS))
             part = part.take(pa.array(maybe))
-            both = []
-            for x in "ab":
-                hashes, cuts = _flat(part[f"{x}_shingles"])
-                both.append((hashes, np.repeat(np.arange(len(maybe)), np.diff(cuts))))
-            rows = np.concatenate([r for _, r in both])
-            keys = np.concatenate([h for h, _ in both]) ^ mix(rows.astype(np.uint64))
-            order = np.argsort(keys)
-            twice = order[1:][keys[order][1:] == keys[order][:-1]]
-            common = np.bincount(rows[twice], minlength=len(maybe))
-            union = sizes[0][maybe] + sizes[1][maybe] - common
-            yield part.select(["src", "dst"]).filter(pa.array(100 * common >= SIMILARITY * union))
-
-    side = lambda x, of: sets.select(F.col("set_id").alias(of), *(F.col(c).alias(f"{x}_{c}") for c in ("size", "shingles", "registers")))
-    both = pairs.join(side("a", "src"), "src").join(side("b", "dst"), "dst")
+            yield part.select(["src", "dst"]).filter(pa.array(similar(part)))
+
+    both = with_members(pairs, sets, "registers")
     return both.mapInArrow(compare, "src long, dst long")
 
 
+def _pairs_apart(sets: DataFrame) -> DataFrame:
+    """Pairs from different components that may be similar, found by their rarest shingles.
+
+    Rare shingles keep these pairs few also in a large group of copies.
+    """
+    keys = written(prefix_keys(sets, "component"), "rare-shingles")
+    apart = (F.col("a.set_id") < F.col("b.set_id")) & (F.col("a.component") != F.col("b.component"))
+    pairs = keys.alias("a").join(keys.alias("b"), meeting("a", "b") & apart)
+    return pairs.select(F.col("a.set_id").alias("src"), F.col("b.set_id").alias("dst")).distinct()
+
+
 def near_duplicates(documents: DataFrame) -> DataFrame:
     """Link documents whose shingle sets have a Jaccard similarity of 0.75 or more.
 
     ``documents`` has ``doc_id`` and ``text``.  Returns one row per input row:
-    ``doc_id``, ``n_shingles``, ``component_id``, the smallest id that links
+    ``doc_id``, ``row_hash`` (of id and text), ``n_shingles``, ``component_id``, the smallest id that links
     reach, and ``kept``, whether that is the document's own.  Texts without words
     are linked with nothing.  Rows without an id link others, but have the id of
     their component only if it has any; rows with the same id stand or fall
@@ -223,24 +214,21 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     likely = written(_drop_unshared(_with_registers(candidates)), "likely-sets")
     likely = written(_drop_unshared(likely), "likelier-sets")
 
-    # The member with the largest part of shared shingles is the most typical one.
-    shared = F.size("shingles")
-    weighed = written(members.join(likely.select("set_id", "size", shared.alias("shared")), "set_id"), "weighed-members")
-    typical = weighed.groupBy("band").agg(
-        F.max(F.struct(F.col("shared") / F.col("size"), "size", "set_id")).alias("_top"), F.count("*").alias("_n")
-    ).where("_n > 1").select("band", F.col("_top.set_id").alias("dst"))
-    pairs = weighed.join(written(typical, "typical-members"), "band").where("set_id <> dst").select(F.col("set_id").alias("src"), "dst").distinct()
+    # Among members of about one size, that with the largest part of shared shingles is the most typical.
+    weighed = likely.select("set_id", "size", F.size("members").alias("shared"), size_class(F.col("size")).alias("class"))
+    weighed = written(members.join(weighed, "set_id"), "weighed-members")
+    typical = weighed.groupBy("band", "class").agg(F.max(F.struct(F.col("shared") / F.col("size"), "size", "set_id")).alias("_top"))
+    near = F.explode(F.sequence(F.col("class") - 1, F.col("class") + 1)).alias("class")
+    typical = written(typical.select("band", F.col("_top.set_id").alias("dst"), near), "typical-members")
+    pairs = weighed.join(typical, ["band", "class"]).where("set_id <> dst").select(F.col("set_id").alias("src"), "dst").distinct()
     links = written(_linked(pairs, likely), "links")
     vertices = likely.select(F.col("set_id").alias("id"))
     groups = written(connected_components(vertices, links), "link-groups")
 
     placed = weighed.join(groups.withColumnRenamed("id", "set_id"), "set_id")
     apart = placed.groupBy("band").agg(F.min("component").alias("_a"), F.max("component").alias("_b")).where("_a <> _b").select("band")
-    placed = written(placed.join(apart, "band"), "members-apart")
-    a, b = placed.alias("a"), placed.alias("b")
-    fits = (100 + SIMILARITY) * F.least("a.shared", "b.shared") >= SIMILARITY * (F.col("a.size") + F.col("b.size"))
-    rest = a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.set_id") < F.col("b.set_id")) & (F.col("a.component") != F.col("b.component")) & fits)
-    more = written(_linked(rest.select(F.col("a.set_id").alias("src"), F.col("b.set_id").alias("dst")).distinct(), likely), "more-links")
+    apart = placed.join(apart, "band").select("set_id", "size", "component").distinct().join(likely.select("set_id", "members"), "set_id")
+    more = written(_linked(_pairs_apart(apart), likely), "more-links")
     if not more.isEmpty():
         groups = written(connected_components(vertices, links.unionByName(more)), "link-groups")
 
@@ -249,11 +237,11 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     lowest = written(lowest, "set-groups")
     first = lowest.groupBy("component").agg(F.min("_first").alias("component_id"))
     of_set = written(lowest.join(first, "component").select("set_id", "component_id"), "set-components")
-    told = described.select("doc_id", "n_shingles", "set_id").join(of_set, "set_id", "left")
+    told = described.select("doc_id", "row_hash", "n_shingles", "set_id").join(of_set, "set_id", "left")
     component = F.when(F.col("set_id").isNull(), F.col("doc_id")).otherwise(F.col("component_id"))
-    return told.select("doc_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept"))
+    return told.select("doc_id", "row_hash", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept"))
 
 
 def document_groups(spark: SparkSession, root: str) -> DataFrame:
     """Groups of near-duplicate documents and which document of each to keep."""
-    return near_duplicates(read(spark, root, "documents"))
+    return near_duplicates(read(spark, root, "documents")).drop("row_hash")
