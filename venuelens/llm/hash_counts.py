@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 PACKED = "shard long, keys binary, counts binary"
-_HELD = 3_000_000
+_HELD = 1_500_000
 
 
 def shard_bits(n_bytes: int, per_shard: int = 8 << 20) -> int:
