@@ -114,7 +114,7 @@ def describe_sets(documents: DataFrame) -> DataFrame:
 
 
 def _candidate_sets(documents: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Shingles of the texts whose ``row_hash`` is in ``wanted``: ``set_id``, ``size``, ``members``."""
+    """Shingles of the texts whose ``row_hash`` is in ``wanted``: ``set_id``, ``size``, ``members``, ``registers``."""
     shared = documents.sparkSession.sparkContext.broadcast(bit_filter(wanted, "row_hash"))
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -122,11 +122,12 @@ def _candidate_sets(documents: DataFrame, wanted: DataFrame) -> DataFrame:
             maybe = batch.filter(pa.array(shared.value.has(batch["row_hash"].to_numpy())))
             for block in blocks([maybe], "text"):
                 hashes, cuts = shingles(block["text"])
-                yield pa.RecordBatch.from_arrays([block["row_hash"], as_lists(hashes, cuts)], ["row_hash", "members"])
+                registers = pa.array([x.tobytes() for x in sketch(hashes, cuts)], pa.binary())
+                yield pa.RecordBatch.from_arrays([block["row_hash"], as_lists(hashes, cuts), registers], ["row_hash", "members", "registers"])
 
     keyed = documents.select(F.xxhash64("doc_id", "text").alias("row_hash"), "text")
-    found = keyed.mapInArrow(cut, "row_hash long, members array<long>").join(wanted, "row_hash")
-    return found.dropDuplicates(["set_id"]).select("set_id", F.size("members").alias("size"), "members")
+    found = keyed.mapInArrow(cut, "row_hash long, members array<long>, registers binary").join(wanted, "row_hash")
+    return found.dropDuplicates(["set_id"]).select("set_id", F.size("members").alias("size"), "members", "registers")
 
 
 def _drop_unshared(sets: DataFrame) -> DataFrame:
@@ -153,15 +154,6 @@ def _drop_unshared(sets: DataFrame) -> DataFrame:
     return sets.mapInArrow(drop, kind).where(100 * F.size("members") >= SIMILARITY * F.col("size"))
 
 
-def _with_registers(sets: DataFrame) -> DataFrame:
-    def add(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches):
-            registers = sketch(*flat(part["members"]))
-            yield part.append_column("registers", pa.array([x.tobytes() for x in registers], pa.binary()))
-
-    return sets.mapInArrow(add, "set_id long, size int, members array<long>, registers binary")
-
-
 def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Those of the pairs ``src``, ``dst`` whose sets are similar."""
 
@@ -211,7 +203,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
 
     wanted = sets.select("set_id", "row_hash").join(members.select("set_id").distinct(), "set_id")
     candidates = written(_candidate_sets(documents, written(wanted, "candidates")), "candidate-sets")
-    likely = written(_drop_unshared(_with_registers(candidates)), "likely-sets")
+    likely = written(_drop_unshared(candidates), "likely-sets")
     likely = written(_drop_unshared(likely), "likelier-sets")
 
     # Among members of about one size, that with the largest part of shared shingles is the most typical.

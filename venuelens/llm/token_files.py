@@ -250,7 +250,7 @@ def read_token_files(files: DataFrame) -> DataFrame:
             ], ["doc_id", "start", "n_tokens", "ids_crc32"])
 
     listed = files.select("part", "file", "start")
-    return listed.repartition(F.col("part")).mapInArrow(rows, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    return listed.repartition(max(1, listed.count()), "part").mapInArrow(rows, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
 def document_tokens(spark: SparkSession, root: str, tokenizer_path: str | None = None) -> DataFrame:
