@@ -12,6 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from venuelens.llm.bit_filter import without
 from venuelens.llm.decontamination import find_benchmark_passages
 from venuelens.llm.mixing import mix_documents
 from venuelens.llm.near_duplicates import near_duplicates
@@ -35,7 +36,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near-duplicates, and one of repeated rows."""
     groups = written(near_duplicates(docs).select("row_hash", "kept"), "near-duplicates")
-    kept = _keyed(docs).join(groups.where("not kept").select("row_hash").distinct(), "row_hash", "left_anti")
+    kept = without(_keyed(docs), groups.where("not kept").select("row_hash").distinct(), "row_hash")
     repeated = written(groups.where("kept").groupBy("row_hash").count().where("count > 1").select("row_hash"), "repeated-rows")
     if not repeated.isEmpty():
         again = kept.join(repeated, "row_hash", "left_semi").dropDuplicates(["row_hash"])
@@ -46,7 +47,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a passage of a ``benchmark`` item."""
     found = find_benchmark_passages(docs, read(spark, sf_dir, "benchmark")).where("contaminated").select("row_hash").distinct()
-    return _keyed(docs).join(written(found, "contaminated"), "row_hash", "left_anti").select("row.*")
+    return without(_keyed(docs), written(found, "contaminated"), "row_hash").select("row.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
