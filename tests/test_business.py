@@ -62,7 +62,7 @@ def test_split_rank_equals_plain_rank(spark):
     rows += [(None, 1.0), (None, None), (None, 1.0)]
     df = spark.createDataFrame(rows, "g string, x double").withColumn("id", F.monotonically_increasing_id())
     want = {r.id: r.r for r in rank_within(df, "g", "x", "r").collect()}
-    got = {r.id: r.r for r in rank_within_split(df, "g", "x", "r", buckets=5).collect()}
+    got = {r.id: r.r for r in rank_within_split(df, "g", "x", "r").collect()}
     assert got == want
 
 

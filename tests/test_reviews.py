@@ -19,7 +19,7 @@ def test_matches_sql(spark, data_root, query, sql, folder):
     assert_same(query(spark, root), duck(root), sql)
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("folder", ["sf0.01", "odd", "sf0.1"])
 def test_distinct_reviewers_within_error(spark, data_root, folder):
     root = f"{data_root}/{folder}"
     exact = dict(duck(root).execute(

@@ -1,5 +1,6 @@
 import os
 
+import pytest
 
 from tests.compare import spark_rows
 from venuelens.plans import checkins as c
@@ -120,3 +121,14 @@ def test_keyed_table_upserts(spark, scratch):
     table.upsert(spark.createDataFrame([("b", 20), (None, 30), ("c", 4)], schema))  # replayed
     got = {r.k: r.v for r in table.read(spark, spark.createDataFrame([], schema).schema).collect()}
     assert got == {"a": 1, "b": 20, None: 30, "c": 4}
+
+
+@pytest.mark.parametrize("query", [
+    sj.tip_stream_enrich, sj.tip_stream_dedupe, sj.checkin_stream_totals, sj.checkin_surge_alerts,
+    sj.review_stream_business_upsert, sj.review_stream_daily, sj.review_stream_watermarked_counts,
+])
+def test_tables_stored_as_folders_give_the_same_rows(spark, data_root, scratch, query):
+    root = os.path.join(data_root, "sf0.001")
+    for name in ("tips", "checkins", "reviews", "polarity_words"):
+        spark.read.parquet(f"{root}/{name}.parquet").repartition(2).write.parquet(f"{scratch}/{name}.parquet")
+    assert spark_rows(query(spark, scratch)) == spark_rows(query(spark, root))

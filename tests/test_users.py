@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from tests.compare import assert_same, duck
+from venuelens.operators.graph import pagerank
 from venuelens.plans import friends as fr
 from venuelens.plans import users as u
 
@@ -93,3 +94,9 @@ def test_elite_years_edge_rows(spark):
     df = spark.createDataFrame(rows, "user_id string, elite string, review_count bigint, average_stars double")
     got = {r.elite_year: (r.users, r.avg_review_count, r.avg_stars_given) for r in u.elite_years(df).collect()}
     assert got == {"2019": (1, 10.0, 4.0), "2020": (2, 15.0, 4.0), "2021": (1, 20.0, None)}
+
+
+def test_pagerank_fails_if_it_has_not_converged(spark):
+    edges = spark.createDataFrame([(1, 2), (2, 3), (3, 1), (3, 2)], "src long, dst long")
+    with pytest.raises(RuntimeError, match="converge"):
+        pagerank(edges.selectExpr("src as id"), edges, max_iter=1)

@@ -104,41 +104,19 @@ def band(score: Column, bands: Sequence[tuple[float, str]], otherwise: str) -> C
     return expr.otherwise(F.lit(otherwise)) if expr is not None else F.lit(otherwise)
 
 
-def rank_within_split(
-    df: DataFrame, group: str, order: str, out: str, buckets: int = 64, accuracy: int = 1000
-) -> DataFrame:
+def rank_within_split(df: DataFrame, group: str, order: str, out: str) -> DataFrame:
     """Exact descending rank of ``order`` within ``group``, split for skew.
 
-    Same result as :func:`rank_within` (ties share a rank, NULLs last), but a
-    group never has to sit in one task.  Each group's values are cut into
-    ``buckets`` ranges at approximate quantiles; the window then runs per
-    (group, range), and every row adds the number of rows of its group that lie
-    in higher ranges.  Equal values always share a range, so ranks stay exact;
-    the quantiles only decide how evenly the work is spread.
+    Same result as :func:`rank_within` (ties share a rank, NULLs last), but only
+    the distinct values of a group are ranked, each by how many rows come before
+    it.  Rows then look their rank up by group and value, so no task needs all rows
+    of a group.
     """
-    x = F.col(order)
-    # A NULL-free key for the group, so every join below is a plain equi-join
-    # and the window and the offset join can share one partitioning.
-    keyed = df.withColumn(
-        "_gk", F.struct(F.col(group).isNull().alias("n"), F.coalesce(F.col(group), F.lit("")).alias("v"))
-    )
-    probs = [i / buckets for i in range(1, buckets)]
-    cuts = (
-        keyed.where(x.isNotNull())
-        .groupBy("_gk")
-        .agg(F.percentile_approx(x, probs, accuracy).alias("_cuts"))
-    )
-    keyed = keyed.join(cuts, "_gk", "left")
-    below = F.size(F.filter(F.coalesce(F.col("_cuts"), F.array()), lambda c: c < x))
-    # Range number 0 holds the highest values; NULL values get the last range.
-    keyed = keyed.withColumn(
-        "_range", F.when(x.isNull(), F.lit(buckets)).otherwise(F.lit(buckets - 1) - below)
-    ).drop("_cuts")
-    sizes = keyed.groupBy("_gk", "_range").agg(F.count("*").alias("_n"))
-    before = Window.partitionBy("_gk").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
-    local = F.rank().over(Window.partitionBy("_gk", "_range").orderBy(x.desc_nulls_last()))
-    ranked = keyed.withColumn("_local", local).join(offsets, ["_gk", "_range"], "left")
-    return ranked.withColumn(out, (F.col("_offset") + F.col("_local")).cast("int")).drop(
-        "_gk", "_range", "_offset", "_local"
+    counts = df.groupBy(F.col(group).alias("_group"), F.col(order).alias("_value")).agg(F.count("*").alias("_n"))
+    before = (
+        Window.partitionBy("_group").orderBy(F.col("_value").desc_nulls_last())
+        .rowsBetween(Window.unboundedPreceding, -1)
     )
+    ranks = counts.select("_group", "_value", (F.coalesce(F.sum("_n").over(before), F.lit(0)) + 1).cast("int").alias(out))
+    same = F.col(group).eqNullSafe(F.col("_group")) & F.col(order).eqNullSafe(F.col("_value"))
+    return df.join(ranks, same, "left").drop("_group", "_value")

@@ -94,7 +94,7 @@ def pagerank(
 
     ``vertices`` has column ``id``, ``edges`` has ``src`` and ``dst`` (directed,
     duplicates ignored).  Iterates until the largest relative change of any
-    rank falls below ``tol``.  Returns ``id``, ``rank``; ranks sum to 1.
+    rank falls below ``tol``, and fails if ``max_iter`` rounds don't suffice.  Returns ``id``, ``rank``; ranks sum to 1.
     """
     ids = vertices.select("id").distinct()
     links = _checkpointed(edges.select("src", "dst").distinct())
@@ -133,4 +133,6 @@ def pagerank(
         state = nxt.drop("_old")
         if change is not None and change < tol:
             break
+    else:
+        raise RuntimeError(f"ranks did not converge in {max_iter} rounds")
     return state.select("id", "rank")

@@ -22,7 +22,7 @@ from venuelens.plans.business import (
 )
 from venuelens.plans.checkins import CHECKIN_VISITS_SQL, count_totals, unpack_visits
 from venuelens.plans.reviews import review_figures
-from venuelens.plans.tips import TIP_ENRICH_SQL, clean_tips, enrich_tips
+from venuelens.plans.tips import TIP_ENRICH_SQL, add_vibes, clean_tips, enrich_tips
 from venuelens.sources import load
 
 
@@ -152,7 +152,7 @@ def city_activity_overview(spark: SparkSession, root: str) -> DataFrame:
 
 def category_vibe_mix(spark: SparkSession, root: str) -> DataFrame:
     """Mood labels of tips per main category."""
-    return vibe_mix(_tips(spark, root), clean_businesses(load(spark, root, "businesses")))
+    return vibe_mix(add_vibes(clean_tips(load(spark, root, "tips"))), clean_businesses(load(spark, root, "businesses")))
 
 
 # Expected-result SQL (DuckDB) -----------------------------------------------

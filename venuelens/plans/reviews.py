@@ -93,13 +93,12 @@ def listing_vs_reviews(businesses: DataFrame, reviews: DataFrame) -> DataFrame:
     )
 
 
-def distinct_reviewers(reviews: DataFrame, rsd: float = 0.02) -> DataFrame:
-    """Estimated distinct authors per business (HyperLogLog++, relative
-    standard deviation ``rsd``); sketches merge across tasks, so a business
-    with a large share of reviews costs one small sketch per task."""
-    return reviews.groupBy("business_id").agg(
-        F.approx_count_distinct("user_id", rsd).alias("reviewers")
-    )
+def distinct_reviewers(reviews: DataFrame, precision: int = 14) -> DataFrame:
+    """Estimated distinct authors per business from sketches of at most
+    2**``precision`` registers; sketches merge across tasks, so a business with a
+    large share of reviews costs one small sketch per task."""
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg("user_id", precision))
+    return reviews.groupBy("business_id").agg(F.coalesce(estimate, F.lit(0)).cast("long").alias("reviewers"))
 
 
 def mentions(tips: DataFrame, reviews: DataFrame, term: str = "patio") -> DataFrame:

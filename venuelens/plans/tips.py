@@ -32,6 +32,12 @@ def clean_tips(tips: DataFrame, after_year: int = 2016) -> DataFrame:
     return parsed.where(F.year("date") > after_year)
 
 
+def add_vibes(cleaned: DataFrame, text: str = "text") -> DataFrame:
+    """Add ``vibe_keywords`` alone, which needs no word list."""
+    lowered = cleaned.withColumn("_lower_text", F.lower(F.col(text)))
+    return tag_vibes(lowered, text, lowered="_lower_text").drop("_lower_text")
+
+
 def enrich_tips(cleaned: DataFrame, words: DataFrame, text: str = "text") -> DataFrame:
     """Add ``vibe_keywords``, ``sentiment_score`` and ``tip_length``."""
     lowered = cleaned.withColumn("_lower_text", F.lower(F.col(text)))
@@ -170,7 +176,7 @@ def user_tip_profile(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_tip_length_percentiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate percentiles of cleaned tip length."""
-    return length_percentiles(_enriched(spark, root))
+    return length_percentiles(clean_tips(load(spark, root, "tips")).select(char_length("text").alias("tip_length")))
 
 
 # Expected-result SQL (DuckDB) -----------------------------------------------

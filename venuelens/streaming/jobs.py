@@ -231,46 +231,53 @@ def _paths(spark: SparkSession, label: str) -> tuple[str, str]:
     return f"{base}/out", f"{base}/checkpoint"
 
 
+def _table(root: str, name: str) -> str:
+    """Path of a table for a stream, be it one file or a folder of part files.
+
+    The braces make it a pattern, which a stream also takes for a single file."""
+    return f"{root}/{{{name}.parquet}}"
+
+
 def tip_stream_enrich(spark: SparkSession, root: str) -> DataFrame:
     """Stream tips, clean and enrich them, append to a restartable sink."""
     sink, ckpt = _paths(spark, "tip-stream-enrich")
-    return enrich_tip_stream(spark, root, f"{root}/polarity_words.parquet", sink, ckpt, glob="tips.parquet")
+    return enrich_tip_stream(spark, _table(root, "tips"), f"{root}/polarity_words.parquet", sink, ckpt)
 
 
 def tip_stream_dedupe(spark: SparkSession, root: str) -> DataFrame:
     """Stream tips, passing each distinct tip once."""
     sink, ckpt = _paths(spark, "tip-stream-dedupe")
-    return dedupe_tip_stream(spark, root, sink, ckpt, glob="tips.parquet")
+    return dedupe_tip_stream(spark, _table(root, "tips"), sink, ckpt)
 
 
 def checkin_stream_totals(spark: SparkSession, root: str) -> DataFrame:
     """Running visit totals per business from the check-in stream."""
     sink, ckpt = _paths(spark, "checkin-stream-totals")
-    return checkin_totals_stream(spark, root, sink, ckpt, glob="checkins.parquet")
+    return checkin_totals_stream(spark, _table(root, "checkins"), sink, ckpt)
 
 
 def checkin_surge_alerts(spark: SparkSession, root: str) -> DataFrame:
     """Business-hours with at least three check-ins."""
     sink, ckpt = _paths(spark, "checkin-surge-alerts")
-    return surge_alerts_stream(spark, root, sink, ckpt, glob="checkins.parquet")
+    return surge_alerts_stream(spark, _table(root, "checkins"), sink, ckpt)
 
 
 def review_stream_business_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Per-business review figures upserted from the review stream."""
     sink, ckpt = _paths(spark, "review-stream-upsert")
-    return review_business_stream(spark, root, sink, ckpt, glob="reviews.parquet")
+    return review_business_stream(spark, _table(root, "reviews"), sink, ckpt)
 
 
 def review_stream_daily(spark: SparkSession, root: str) -> DataFrame:
     """Daily review figures per business from the review stream."""
     sink, ckpt = _paths(spark, "review-stream-daily")
-    return review_daily_stream(spark, root, sink, ckpt, glob="reviews.parquet")
+    return review_daily_stream(spark, _table(root, "reviews"), sink, ckpt)
 
 
 def review_stream_watermarked_counts(spark: SparkSession, root: str) -> DataFrame:
     """Hourly review counts per business with a 30-day lateness bound."""
     sink, ckpt = _paths(spark, "review-stream-watermarked")
-    return review_hourly_watermarked_stream(spark, root, sink, ckpt, glob="reviews.parquet")
+    return review_hourly_watermarked_stream(spark, _table(root, "reviews"), sink, ckpt)
 
 
 # Expected-result SQL (DuckDB): the final result of each stream once the whole
