@@ -92,7 +92,7 @@ def repeated_lines(documents: DataFrame, least_words: int = LEAST_WORDS) -> Data
         pairs = pairs.select(F.col("a.set_id").alias("src"), F.col("b.set_id").alias("dst")).distinct()
         return with_members(pairs, sets).mapInArrow(compare, "src long").distinct()
 
-    keys = written(prefix_keys(sets, "first"), "line-keys")
+    keys = prefix_keys(sets, "first")
     earliest = keys.groupBy("member", "class", "other").agg(F.min(F.struct("first", "set_id", "size", "rest")).alias("_one"))
     earliest = written(earliest.select("member", "class", "other", "_one.*"), "earliest-lines")
     earlier = F.col("b.first") < F.col("a.first")

@@ -52,10 +52,13 @@ def prefix_keys(sets: DataFrame, *kept: str) -> DataFrame:
     """
     classed = sets.withColumn("class", size_class(F.col("size")))
     other = F.explode(F.sequence(F.col("class") - 4, F.col("class") + 4)).alias("other")
-    smallest = F.ceil(F.pow(F.lit(_CLASS), "other") - 1e-6)
+    # Partners outside these sizes can't be similar, whatever they have in common.
+    low, high = F.ceil(F.col("size") * (SIMILARITY / 100) - 1e-6), F.floor(F.col("size") * (100 / SIMILARITY) + 1e-6)
+    smallest = F.greatest(low, F.ceil(F.pow(F.lit(_CLASS), "other") - 1e-6))
+    fits = (smallest <= high) & (F.pow(F.lit(_CLASS), F.col("other") + 1) + 1e-6 >= low)
     first = F.greatest(F.lit(0), F.size("members") - least_common(F.col("size"), smallest) + 1).cast("int")
     columns = ["set_id", "size", "class", "other", *kept]
-    found = classed.select("*", other).select(*columns, F.size("members").alias("_n"), F.posexplode(F.slice("members", F.lit(1), first)).alias("_at", "member"))
+    found = classed.select("*", other).where(fits).select(*columns, F.size("members").alias("_n"), F.posexplode(F.slice("members", F.lit(1), first)).alias("_at", "member"))
     return found.select(*columns, "member", (F.col("_n") - F.col("_at")).alias("rest"))
 
 
