@@ -68,13 +68,14 @@ def random_texts(n, seed=7):
     return out + ["", None, "not very good", "no super bad", "very not good", "not not good"]
 
 
-@pytest.mark.parametrize("max_map_words", [5000, 0])
-def test_polarity_equals_brute_force(spark, max_map_words):
+@pytest.mark.parametrize("more_words", [0, 20_000])
+def test_polarity_equals_brute_force(spark, more_words):
     texts = random_texts(600)
     words = spark.createDataFrame(WORDS, "word string, kind string, polarity double, intensity double")
+    unused = spark.range(more_words).selectExpr("concat('w', id) AS word", "'polar' AS kind", "1D AS polarity", "CAST(NULL AS DOUBLE) AS intensity")
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "id int, text string")
     got = {r.id: (r.polarity, r.sentiment_score)
-           for r in score_polarity(df, "text", words, max_map_words=max_map_words).collect()}
+           for r in score_polarity(df, "text", words.unionByName(unused)).collect()}
     for i, t in enumerate(texts):
         want = brute_force(t)
         assert got[i][1] == want[1], (t, got[i], want)

@@ -67,13 +67,19 @@ def test_mean_of_point_one_is_neutral(spark):
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_join_plan_equals_map_plan(spark, data_root, folder):
+def test_scores_are_the_same_without_broadcasts(spark, data_root, folder):
     root = f"{data_root}/{folder}"
     tips = spark.read.parquet(f"{root}/tips.parquet").select("text")
     words = spark.read.parquet(f"{root}/polarity_words.parquet")
-    by_map = score_polarity(tips, "text", words)
-    by_join = score_polarity(tips, "text", words, max_map_words=0)
-    assert spark_rows(by_map) == spark_rows(by_join)
+    scored = spark_rows(score_polarity(tips, "text", words))
+    settings = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
+    for name in settings:
+        spark.conf.set(name, "-1")
+    try:
+        assert spark_rows(score_polarity(tips, "text", words)) == scored
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
 
 
 def test_vibes_edge_rows(spark):

@@ -58,15 +58,12 @@ def vibe_labels(c, vibes=VIBES, fallback: str = NO_VIBE, lowered: bool = False)
 
 
 def tag_vibes(
-    df: DataFrame, text: str, out: str = "vibe_keywords", vibes=VIBES, lowered: str | None = None
+    df: DataFrame, text: str, out: str = "vibe_keywords", vibes=VIBES
 ) -> DataFrame:
     """Add ``out``: the mood labels of column ``text``.
 
-    The lower-cased text is its own column (or the given ``lowered`` one),
-    which the optimizer keeps as one value shared by all keyword tests
+    The lower-cased text is its own column, which the optimizer keeps as one value shared by all keyword tests
     instead of inlining it into each."""
-    if lowered:
-        return df.withColumn(out, vibe_labels(lowered, vibes, lowered=True))
     with_lower = df.withColumn("_lower_text", F.lower(F.col(text)))
     return with_lower.withColumn(out, vibe_labels("_lower_text", vibes, lowered=True)).drop(
         "_lower_text"

@@ -13,16 +13,10 @@ left out of the mean.
 Values are summed as decimals, so the label compares the exact mean with the
 thresholds: a mean of exactly 0.1 is neutral.
 
-Two plans compute the same result:
-
-* ``lookups`` (word lists up to ``max_map_words`` entries): the list is
-  compiled into the plan as hashed word sets and literal value maps.  Each
-  text is split into words once, the positions of polar words are found by
-  set lookups, and only those positions are valued with the two words before
-  them.  Each text is scored in place, nothing is shuffled and rows keep
-  their partitioning.
-* ``join`` (longer lists): the distinct texts are split into words, joined to
-  the list, aggregated per text and joined back.
+Texts are split into words, each with the two before it, and joined to the word
+list, which may be of any size.  The values are summed per text, and the sums are
+joined back by a hash of the text, so that texts themselves are only shuffled if
+the caller keeps them.
 """
 
 from __future__ import annotations
@@ -30,10 +24,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from venuelens.functions.text import WORD_PATTERN, lower_words
-
-# Word lists up to this many entries are compiled into the plan.
-MAX_MAP_WORDS = 5_000
+from venuelens.functions.text import lower_words
 
 _VALUE = "decimal(12,6)"
 _SUM = "decimal(38,13)"
@@ -41,13 +32,16 @@ _PART = "decimal(24,13)"
 
 
 def _lexicon_entries(words: DataFrame) -> DataFrame:
-    """Word list with decimals, one row per word."""
+    """Word list with decimals, one row per word.
+
+    Grouping by one more column than joins use makes Spark shuffle the list anew
+    for a join, and only then can it split the rows of a frequent word."""
     entry = F.struct(
         F.col("kind").alias("kind"),
         F.col("polarity").cast(_VALUE).alias("polarity"),
         F.col("intensity").cast(_VALUE).alias("intensity"),
     )
-    return words.where(F.col("word").isNotNull()).groupBy("word").agg(F.max(entry).alias("entry"))
+    return words.where(F.col("word").isNotNull()).groupBy("word", F.length("word")).agg(F.max(entry).alias("entry"))
 
 
 def _combine(p: Column, intensified: Column, i1: Column, negated: Column) -> Column:
@@ -81,143 +75,39 @@ def _finish(total: Column, n: Column) -> tuple[Column, Column]:
     return polarity, label.cast("int")
 
 
-def _score_with_lookups(
-    df: DataFrame, text: str, entries: list, polarity: str, label: str, lowered: str | None
-) -> DataFrame:
-    polar = [r for r in entries if r.kind == "polar"]
-    boosters = [r for r in entries if r.kind == "intensifier"]
-    negators = [r.word for r in entries if r.kind == "negator"]
-    is_text = F.col(text).isNotNull()
-    if not polar:
-        return df.withColumn(polarity, F.when(is_text, F.lit(0.0))).withColumn(
-            label, F.when(is_text, F.lit(0))
-        )
-
-    def literal_map(rows, field):
-        pairs = []
-        for r in rows:
-            pairs += [F.lit(r.word), F.lit(r[field]).cast(_VALUE)]
-        return F.create_map(*pairs)
-
-    def member(word: Column, words: list[str]) -> Column:
-        return F.coalesce(word.isin(*words), F.lit(False)) if words else F.lit(False)
-
-    polar_values = literal_map(polar, "polarity")
-    intensities = literal_map(boosters, "intensity") if boosters else None
-    polar_words = [r.word for r in polar]
-    booster_words = [r.word for r in boosters]
-    low = F.col(lowered) if lowered else F.lower(F.col(text))
-    ws = F.col("_words")
-    n = F.size(ws)
-    positions = F.when(n > 0, F.sequence(F.lit(0), n - 1)).otherwise(F.array().cast("array<int>"))
-    # Positions of polar words; the set test is a hash lookup.
-    hits = F.filter(positions, lambda i: member(F.get(ws, i), polar_words))
-
-    def value(i: Column) -> Column:
-        w1, w2 = F.get(ws, i - 1), F.get(ws, i - 2)
-        intensified = member(w1, booster_words)
-        i1 = F.element_at(intensities, w1) if intensities is not None else F.lit(None)
-        negated = member(w1, negators) | (intensified & member(w2, negators))
-        return _combine(F.element_at(polar_values, F.get(ws, i)), intensified, i1, negated)
-
-    scored = df.withColumn("_words", F.regexp_extract_all(low, F.lit(WORD_PATTERN), F.lit(0)))
-    scored = scored.withColumn(
-        "_vals", F.filter(F.transform(hits, value), lambda x: x.isNotNull())
-    )
-    pol, lab = _finish(
-        F.aggregate("_vals", F.lit(0).cast(_SUM), lambda acc, x: (acc + x).cast(_SUM)),
-        F.size("_vals"),
-    )
-    return (
-        scored.withColumn(polarity, F.when(is_text, pol))
-        .withColumn(label, F.when(is_text, lab))
-        .drop("_words", "_vals")
-    )
-
+def _sums(texts: DataFrame, words: DataFrame) -> DataFrame:
+    """Sum and number of match values of each text in ``texts`` (``_a``, ``_b``, ``_words``).
 
-def _score_with_join(df: DataFrame, text: str, words: DataFrame, polarity: str, label: str) -> DataFrame:
+    A text that occurs many times has both multiplied, which leaves its mean as it is."""
     entries = _lexicon_entries(words)
-    texts = df.select(F.col(text).alias("_text")).where(F.col("_text").isNotNull()).distinct()
-    w = lower_words("_text")
-    tokens = texts.select(
-        "_text",
-        F.explode(
-            F.transform(
-                w,
-                lambda x, i: F.struct(
-                    x.alias("w"), F.get(w, i - 1).alias("p1"), F.get(w, i - 2).alias("p2")
-                ),
-            )
-        ).alias("_t"),
-    ).select("_text", "_t.w", "_t.p1", "_t.p2")
-    polar = entries.where(F.col("entry.kind") == "polar").select(
-        F.col("word").alias("w"), F.col("entry.polarity").alias("_p")
-    )
-    mods = entries.where(F.col("entry.kind").isin("intensifier", "negator")).select(
-        "word", F.col("entry.kind").alias("kind"), F.col("entry.intensity").alias("intensity")
-    )
-    m1 = mods.select(F.col("word").alias("p1"), F.col("kind").alias("_k1"), F.col("intensity").alias("_i1"))
-    m2 = mods.select(F.col("word").alias("p2"), F.col("kind").alias("_k2"))
-    matched = tokens.join(polar, "w").join(m1, "p1", "left").join(m2, "p2", "left")
-    value = _match_value(F.col("_p"), F.col("_k1"), F.col("_i1"), F.col("_k2"))
-    per_text = matched.withColumn("_v", value).groupBy("_text").agg(
-        F.sum("_v").cast(_SUM).alias("_sum"),
-        F.count("_v").alias("_n"),
-    )
-    joined = df.join(per_text, df[text] == per_text["_text"], "left")
-    total = F.coalesce(F.col("_sum"), F.lit(0).cast(_SUM))
-    n = F.coalesce(F.col("_n"), F.lit(0))
-    pol, lab = _finish(total, n)
-    is_text = F.col(text).isNotNull()
-    return (
-        joined.withColumn(polarity, F.when(is_text, pol))
-        .withColumn(label, F.when(is_text, lab))
-        .drop("_text", "_sum", "_n")
-    )
+    before = [F.concat(F.array_repeat(F.lit(None).cast("string"), i), "_words").alias(f"w{i}") for i in (1, 2)]
+    spread = texts.select("_a", "_b", F.explode(F.arrays_zip(F.col("_words").alias("w0"), *before)).alias("_t"))
+    tokens = spread.select("_a", "_b", F.col("_t.w0"), F.col("_t.w1"), F.col("_t.w2"))
+    polar = entries.where("entry.kind = 'polar'").select(F.col("word").alias("w0"), F.col("entry.polarity").alias("_p"))
+    mods = entries.where("entry.kind IN ('intensifier', 'negator')")
+    m1 = mods.select(F.col("word").alias("w1"), F.col("entry.kind").alias("_k1"), F.col("entry.intensity").alias("_i1"))
+    m2 = mods.select(F.col("word").alias("w2"), F.col("entry.kind").alias("_k2"))
+    matched = tokens.join(polar, "w0").join(m1, "w1", "left").join(m2, "w2", "left")
+    valued = matched.withColumn("_v", _match_value(F.col("_p"), F.col("_k1"), F.col("_i1"), F.col("_k2")))
+    # One column more than the join uses, as for the word list: a frequent text can be split.
+    summed = valued.groupBy("_a", "_b", F.col("_a").bitwiseXOR(F.col("_b")))
+    return summed.agg(F.sum("_v").cast(_SUM).alias("_sum"), F.count("_v").alias("_n")).select("_a", "_b", "_sum", "_n")
 
 
 def score_polarity(
-    df: DataFrame,
-    text: str,
-    words: DataFrame,
-    polarity: str = "polarity",
-    label: str = "sentiment_score",
-    max_map_words: int = MAX_MAP_WORDS,
-    lowered: str | None = None,
+    df: DataFrame, text: str, words: DataFrame, polarity: str = "polarity", label: str = "sentiment_score"
 ) -> DataFrame:
     """Add ``polarity`` (double) and ``label`` (int) for the ``text`` column.
 
     ``words`` has columns ``word``, ``kind`` (``polar``, ``intensifier`` or
-    ``negator``), ``polarity`` and ``intensity``.  At most
-    ``max_map_words + 1`` rows of it are read to the driver: lists up to
-    ``max_map_words`` rows are compiled into the plan, longer ones joined.
-    NULL text gives NULL in both columns.  ``lowered`` names a column already
-    holding the lower-cased text, if the caller has one.
+    ``negator``), ``polarity`` and ``intensity``.  NULL text gives NULL in both
+    columns.
     """
-    rows = (
-        words.where(F.col("word").isNotNull())
-        .select(
-            "word", "kind",
-            F.col("polarity").cast(_VALUE).alias("polarity"),
-            F.col("intensity").cast(_VALUE).alias("intensity"),
-        )
-        .limit(max_map_words + 1)
-        .collect()
-    )
-    if len(rows) <= max_map_words:
-        return _score_with_lookups(df, text, _one_entry_per_word(rows), polarity, label, lowered)
-    return _score_with_join(df, text, words, polarity, label)
-
-
-def _one_entry_per_word(rows: list) -> list:
-    """The collected word list with one entry per word, the largest
-    (kind, polarity, intensity) winning, as in the joined plan."""
-
-    def key(r):
-        return tuple((v is not None, v if v is not None else 0) for v in (r.kind, r.polarity, r.intensity))
-
-    best: dict = {}
-    for r in rows:
-        if r.word not in best or key(r) > key(best[r.word]):
-            best[r.word] = r
-    return list(best.values())
+    is_text = F.col(text).isNotNull()
+    # Two hashes with different seeds tell texts apart.
+    keyed = df.withColumn("_a", F.when(is_text, F.xxhash64(text))).withColumn("_b", F.when(is_text, F.xxhash64(F.lit(1), text)))
+    sums = _sums(keyed.where(is_text).select("_a", "_b", lower_words(text).alias("_words")), words)
+    joined = keyed.join(sums, ["_a", "_b"], "left")
+    pol, lab = _finish(F.coalesce("_sum", F.lit(0).cast(_SUM)), F.coalesce("_n", F.lit(0)))
+    scored = joined.withColumn(polarity, F.when(is_text, pol)).withColumn(label, F.when(is_text, lab))
+    return scored.drop("_a", "_b", "_sum", "_n")

@@ -35,10 +35,8 @@ def enrich_reviews(reviews: DataFrame, words: DataFrame) -> DataFrame:
     enrichment, on rows without the text."""
     complete = require_columns(reviews, REQUIRED).withColumn("review_date", date_prefix("date"))
     complete = complete.where(F.col("review_date").isNotNull())
-    lowered = complete.withColumn("_lower_text", F.lower(F.col("text")))
-    tagged = tag_vibes(lowered, "text", lowered="_lower_text")
-    tagged = tagged.withColumn("review_length", char_length("text"))
-    scored = score_polarity(tagged, "text", words, lowered="_lower_text")
+    tagged = tag_vibes(complete, "text").withColumn("review_length", char_length("text"))
+    scored = score_polarity(tagged, "text", words)
     # Copies are identical, so a distinct over the narrow enriched columns
     # keeps one row per review and plans as a hash aggregate.
     return scored.select(*ENRICHED_COLUMNS).distinct()

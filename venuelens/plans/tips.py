@@ -34,18 +34,13 @@ def clean_tips(tips: DataFrame, after_year: int = 2016) -> DataFrame:
 
 def add_vibes(cleaned: DataFrame, text: str = "text") -> DataFrame:
     """Add ``vibe_keywords`` alone, which needs no word list."""
-    lowered = cleaned.withColumn("_lower_text", F.lower(F.col(text)))
-    return tag_vibes(lowered, text, lowered="_lower_text").drop("_lower_text")
+    return tag_vibes(cleaned, text)
 
 
 def enrich_tips(cleaned: DataFrame, words: DataFrame, text: str = "text") -> DataFrame:
     """Add ``vibe_keywords``, ``sentiment_score`` and ``tip_length``."""
-    lowered = cleaned.withColumn("_lower_text", F.lower(F.col(text)))
-    tagged = tag_vibes(lowered, text, lowered="_lower_text")
-    scored = score_polarity(
-        tagged, text, words, polarity="_polarity", label="sentiment_score", lowered="_lower_text"
-    )
-    return scored.drop("_polarity", "_lower_text").withColumn("tip_length", char_length(text))
+    scored = score_polarity(tag_vibes(cleaned, text), text, words, polarity="_polarity")
+    return scored.drop("_polarity").withColumn("tip_length", char_length(text))
 
 
 def count_per_business(enriched: DataFrame) -> DataFrame:
