@@ -7,7 +7,7 @@ from tests.compare import spark_rows
 from venuelens.plans import files as fl
 from venuelens.plans.business import business_by_city
 from venuelens.sources import read_json, read_table
-from venuelens.sources.schemas import BUSINESSES, TIPS
+from venuelens.sources.schemas import BUSINESSES, TIPS, USERS
 
 
 def test_declared_json_read_round_trip(spark, sf001, odd, scratch):
@@ -64,3 +64,11 @@ def test_merge_snapshot(spark):
     snap = spark.createDataFrame([("b", 2, None), ("c", 4, ("y",)), ("d", 5, ("z",))], schema)
     got = {r.id: (r.v, r.change) for r in fl.merge_snapshot(stored, snap, ["id"]).collect()}
     assert got == {"a": (1, "kept"), "b": (2, "unchanged"), "c": (4, "updated"), "d": (5, "inserted")}
+
+
+def test_a_malformed_json_line_fails(spark, scratch):
+    # A made-up broken line between two good ones.
+    lines = [('{"user_id": "a"}',), ('{"user_id": ',), ('{"user_id": "b"}',)]
+    spark.createDataFrame(lines, "value string").write.text(f"{scratch}/users.json")
+    with pytest.raises(Exception, match="MALFORMED_RECORD"):
+        read_json(spark, f"{scratch}/users.json", USERS).select("user_id").collect()

@@ -7,6 +7,7 @@ from venuelens.plans import checkins as c
 from venuelens.plans import reviews as r
 from venuelens.plans import tips as t
 from venuelens.streaming import jobs as sj
+from venuelens.streaming.keyed_table import KeyedTable
 
 
 def _land(spark, src, folder, parts):
@@ -99,7 +100,7 @@ def test_watermarked_counts_are_bounded_by_exact_counts(spark, sf001, scratch):
              .agg(F.count("*").alias("n")))
     joined = got.join(exact, ["business_id", "window_start"], "left")
     assert joined.where("n IS NULL OR reviews > n").count() == 0
-    assert got.count() > 0
+    assert got.count() == exact.count()
 
 
 def test_empty_stream_gives_empty_results(spark, sf001, scratch):
@@ -112,15 +113,46 @@ def test_empty_stream_gives_empty_results(spark, sf001, scratch):
     assert sj.review_hourly_watermarked_stream(spark, empty, f"{scratch}/o3", f"{scratch}/c3").count() == 0
 
 
+def test_watermark_drops_late_reviews_and_keeps_open_hours(spark, scratch):
+    landing = os.path.join(scratch, "landing")
+    table, ckpt = f"{scratch}/table", f"{scratch}/ckpt"
+    # Made-up reviews: the last but one comes more than 30 days late.
+    for i, date in enumerate(["2020-03-01 10:05:00", "2020-03-02 11:00:00", "2020-01-01 09:00:00", "2020-03-02 11:59:59"]):
+        row = spark.createDataFrame([(f"r{i}", "b", date)], "review_id string, business_id string, date string")
+        row.write.mode("append").parquet(landing)
+        got = sj.review_hourly_watermarked_stream(spark, landing, table, ckpt)
+    assert {str(r.window_start): r.reviews for r in got.collect()} == {"2020-03-01 10:00:00": 1, "2020-03-02 11:00:00": 2}
+
+
+def _stored(table, spark):
+    schema = spark.createDataFrame([], "k string, v bigint").schema
+    return {r.k: r.v for r in table.read(spark, schema).collect()}
+
+
 def test_keyed_table_upserts(spark, scratch):
-    from venuelens.streaming.keyed_table import KeyedTable
-    table = KeyedTable(f"{scratch}/kt", ["k"], buckets=4)
-    schema = "k string, v bigint"
-    table.upsert(spark.createDataFrame([("a", 1), ("b", 2), (None, 3)], schema))
-    table.upsert(spark.createDataFrame([("b", 20), (None, 30), ("c", 4)], schema))
-    table.upsert(spark.createDataFrame([("b", 20), (None, 30), ("c", 4)], schema))  # replayed
-    got = {r.k: r.v for r in table.read(spark, spark.createDataFrame([], schema).schema).collect()}
-    assert got == {"a": 1, "b": 20, None: 30, "c": 4}
+    table = KeyedTable(f"{scratch}/kt", ["k"], merge_every=2)
+    batch = lambda *rows: spark.createDataFrame(rows, "k string, v bigint")
+    assert _stored(table, spark) == {}
+    table.upsert(batch(("a", 1), ("b", 2), (None, 3)), 0)
+    table.upsert(batch(("b", 20), (None, 30), ("c", 4)), 1)
+    table.upsert(batch(("b", 20), (None, 30), ("c", 4)), 1)  # replayed
+    assert _stored(table, spark) == {"a": 1, "b": 20, None: 30, "c": 4}
+    for _ in range(2):
+        table.upsert(batch((None, 31), ("d", 5)), 2)  # begins a new version
+        assert _stored(table, spark) == {"a": 1, "b": 20, None: 31, "c": 4, "d": 5}
+
+
+def test_a_write_cut_short_loses_nothing(spark, scratch):
+    table = KeyedTable(f"{scratch}/kt", ["k"], merge_every=2)
+    batch = lambda *rows: spark.createDataFrame(rows, "k string, v bigint")
+    table.upsert(batch(("a", 1), ("b", 2)), 0)
+    table.upsert(batch(("a", 3)), 1)
+    broken = batch(("b", 4), ("c", 5)).selectExpr("k", "if(k = 'c', CAST(raise_error('stopped') AS BIGINT), v) AS v")
+    with pytest.raises(Exception, match="stopped"):
+        table.upsert(broken, 2)
+    assert _stored(table, spark) == {"a": 3, "b": 2}
+    table.upsert(batch(("b", 4), ("c", 5)), 2)
+    assert _stored(table, spark) == {"a": 3, "b": 4, "c": 5}
 
 
 @pytest.mark.parametrize("query", [

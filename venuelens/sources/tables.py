@@ -8,6 +8,7 @@ text are read the same way.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -33,8 +34,8 @@ def read_table(
     fmt = fmt or _format_of(path)
     reader = spark.read.schema(schema)
     if fmt == "json":
-        # Keep malformed lines as all-NULL rows rather than failing the job.
-        return reader.option("mode", "PERMISSIVE").json(path)
+        # A malformed line fails the job: as a row of NULLs it would vanish in cleaning.
+        return reader.option("mode", "FAILFAST").json(path)
     return reader.format(fmt).load(path)
 
 
@@ -43,6 +44,16 @@ def load(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_table(spark, f"{root.rstrip('/')}/{name}.parquet", TABLES[name], "parquet")
 
 
+def read_if_exists(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The Parquet rows under ``path``, or none if there is no such path."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def read_json(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read JSON lines with a declared schema (no inference pass)."""
     return read_table(spark, path, schema, "json")

@@ -11,12 +11,11 @@ repeating rows:
   batch appear exactly once, or through per-batch folders that a replayed
   batch overwrites with the same rows;
 * keyed jobs emit updated rows only (``update`` mode) and upsert them into a
-  :class:`KeyedTable`, which is idempotent for a replayed batch.
+  :class:`KeyedTable`, where a replayed batch replaces only its own rows.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -26,9 +25,8 @@ from venuelens.plans.checkins import CHECKIN_TOTALS_SQL, CHECKIN_VISITS_SQL, unp
 from venuelens.plans.tips import TIP_COLUMNS, TIP_ENRICH_SQL, clean_tips, enrich_tips
 from venuelens.sources.schemas import CHECKINS, POLARITY_WORDS, REVIEWS, TIPS
 from venuelens.sources.sinks import work_dir
-from venuelens.streaming.keyed_table import KeyedTable
-
-BATCH = "batch_id"
+from venuelens.sources.tables import read_if_exists
+from venuelens.streaming.keyed_table import BATCH, KeyedTable
 
 
 def read_stream(
@@ -51,17 +49,13 @@ def _run(writer) -> None:
 
 def _read_sink(spark: SparkSession, sink: str, schema: StructType) -> DataFrame:
     """The rows written to a sink folder; empty when no batch wrote any."""
-    try:
-        return spark.read.schema(schema).parquet(sink).select(*schema.fieldNames())
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
-
+    return read_if_exists(spark, sink, schema).select(*schema.fieldNames())
 
-def _upsert_into(table: KeyedTable):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(batch)
 
-    return write
+def _keep_newest(spark: SparkSession, rows: DataFrame, table: KeyedTable, checkpoint: str) -> DataFrame:
+    """Run a stream of updated rows into ``table`` and return the table's rows."""
+    _run(rows.writeStream.outputMode("update").foreachBatch(table.upsert).option("checkpointLocation", checkpoint))
+    return table.read(spark, rows.schema)
 
 
 def enrich_tip_stream(
@@ -112,13 +106,7 @@ def checkin_totals_stream(
     """Running visit totals per business, upserted into a keyed table."""
     visits = unpack_visits(read_stream(spark, folder, CHECKINS, glob, files_per_batch))
     totals = visits.groupBy("business_id").agg(F.count("*").alias("total_check_ins"))
-    table = KeyedTable(table_path, ["business_id"])
-    _run(
-        totals.writeStream.outputMode("update")
-        .foreachBatch(_upsert_into(table))
-        .option("checkpointLocation", checkpoint)
-    )
-    return table.read(spark, totals.schema)
+    return _keep_newest(spark, totals, KeyedTable(table_path, ["business_id"]), checkpoint)
 
 
 def surge_alerts_stream(
@@ -134,13 +122,7 @@ def surge_alerts_stream(
         .agg(F.count("*").alias("visits"))
         .where(F.col("visits") >= threshold)
     )
-    table = KeyedTable(table_path, ["business_id", "window_start"])
-    _run(
-        hourly.writeStream.outputMode("update")
-        .foreachBatch(_upsert_into(table))
-        .option("checkpointLocation", checkpoint)
-    )
-    return table.read(spark, hourly.schema)
+    return _keep_newest(spark, hourly, KeyedTable(table_path, ["business_id", "window_start"]), checkpoint)
 
 
 def review_business_stream(
@@ -154,13 +136,7 @@ def review_business_stream(
         F.count("*").alias("reviews"), F.avg("stars").alias("avg_stars"),
         F.max("date").alias("last_review"),
     )
-    table = KeyedTable(table_path, ["business_id"])
-    _run(
-        per_business.writeStream.outputMode("update")
-        .foreachBatch(_upsert_into(table))
-        .option("checkpointLocation", checkpoint)
-    )
-    return table.read(spark, per_business.schema)
+    return _keep_newest(spark, per_business, KeyedTable(table_path, ["business_id"]), checkpoint)
 
 
 def review_daily_stream(
@@ -177,26 +153,20 @@ def review_daily_stream(
         .groupBy("business_id", "day")
         .agg(F.count("*").alias("reviews"), F.avg("stars").alias("avg_stars"))
     )
-    table = KeyedTable(table_path, ["business_id", "day"])
-    _run(
-        daily.writeStream.outputMode("update")
-        .foreachBatch(_upsert_into(table))
-        .option("checkpointLocation", checkpoint)
-    )
-    return table.read(spark, daily.schema)
+    return _keep_newest(spark, daily, KeyedTable(table_path, ["business_id", "day"]), checkpoint)
 
 
 _EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
 
 def review_hourly_watermarked_stream(
-    spark: SparkSession, folder: str, sink: str, checkpoint: str, lateness: str = "30 days",
+    spark: SparkSession, folder: str, table_path: str, checkpoint: str, lateness: str = "30 days",
     glob: str = "*.parquet", files_per_batch: int | None = None,
 ) -> DataFrame:
     """Hourly review counts per business by review time, with a lateness
     bound: reviews more than ``lateness`` older than the latest review time
-    seen are dropped, copies of a review id within the bound are counted once,
-    and each hour is appended once its window has closed.
+    seen are dropped, and copies of a review id within the bound are counted once.
+    Hours that may still change are included.
 
     The zone-free review time is mapped to the instant with the same UTC wall
     clock, so hour windows follow the written time in every session zone."""
@@ -214,11 +184,7 @@ def review_hourly_watermarked_stream(
     )
     start_ntz = F.expr(f"timestampadd(MICROSECOND, unix_micros(w.start), {_EPOCH_NTZ})")
     out = hourly.select("business_id", start_ntz.alias("window_start"), "reviews")
-    _run(
-        out.writeStream.outputMode("append").format("parquet")
-        .option("path", sink).option("checkpointLocation", checkpoint)
-    )
-    return _read_sink(spark, sink, out.schema)
+    return _keep_newest(spark, out, KeyedTable(table_path, ["business_id", "window_start"]), checkpoint)
 
 
 # Queries over a folder of input tables: the table file itself is the stream
