@@ -53,6 +53,13 @@ def test_tip_job_refuses_existing_folder(spark, sf001, scratch):
         jobs.tip_job(spark, f"{sf001}/tips.parquet", f"{sf001}/polarity_words.parquet", scratch)
 
 
+def test_tip_job_writes_nothing_if_a_later_folder_exists(spark, sf001, scratch):
+    spark.range(1).write.parquet(f"{scratch}/tips_per_business")
+    with pytest.raises(FileExistsError):
+        jobs.tip_job(spark, f"{sf001}/tips.parquet", f"{sf001}/polarity_words.parquet", scratch)
+    assert not os.path.exists(f"{scratch}/tips_enriched")
+
+
 def test_batch_manifest_counts(spark, sf001, scratch):
     manifest = {r.output_name: r.row_count for r in jobs.batch_run(spark, sf001, scratch).collect()}
     assert list(manifest) == jobs.BATCH_OUTPUTS or set(manifest) == set(jobs.BATCH_OUTPUTS)

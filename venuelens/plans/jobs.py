@@ -60,6 +60,7 @@ from venuelens.plans.users import (
     tier_users,
 )
 from venuelens.sources import read_table, write_table
+from venuelens.sources.tables import path_exists
 from venuelens.sources.schemas import BUSINESSES, CHECKINS, POLARITY_WORDS, REVIEWS, TIPS, USERS
 from venuelens.sources.sinks import work_dir
 
@@ -180,8 +181,11 @@ def tip_job(
 ) -> JobResult:
     """Keep complete recent tips, tag mood, label sentiment and measure length;
     write the enriched tips and tips per business.  By default refuses to
-    write into folders that already exist."""
+    write anything if one of its folders already exists."""
     result = JobResult(fmt=fmt)
+    for name in ("tips_enriched", "tips_per_business"):
+        if mode == "errorifexists" and path_exists(spark, f"{output_root.rstrip('/')}/{name}"):
+            raise FileExistsError(f"{output_root.rstrip('/')}/{name} already exists")
     raw = read_table(spark, input_path, TIPS, input_format)
     words = read_table(spark, words_path, POLARITY_WORDS)
     enriched = enrich_tips(clean_tips(raw), words).select(

@@ -44,14 +44,20 @@ def load(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_table(spark, f"{root.rstrip('/')}/{name}.parquet", TABLES[name], "parquet")
 
 
-def read_if_exists(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The Parquet rows under ``path``, or none if there is no such path."""
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder ``path``; other errors are raised."""
     try:
-        return spark.read.schema(schema).parquet(path)
+        spark.read.text(path)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        return spark.createDataFrame([], schema)
+        return False
+    return True
+
+
+def read_if_exists(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The Parquet rows under ``path``, or none if there is no such path."""
+    return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
 
 
 def read_json(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
