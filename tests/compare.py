@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-TABLES = ["businesses", "checkins", "users", "tips", "reviews", "polarity_words"]
+TABLES = ["businesses", "business_updates", "checkins", "users", "tips", "reviews", "polarity_words"]
 
 
 def duck(root: str):

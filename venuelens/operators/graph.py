@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from venuelens.sources.sinks import work_dir
 
 
-def _checkpointed(df: DataFrame) -> DataFrame:
+def checkpointed(df: DataFrame) -> DataFrame:
     """Write ``df`` as Parquet under the shared checkpoint folder and read it
     back: one job, and the returned table no longer depends on its lineage."""
     path = work_dir(df.sparkSession, "graph-round")
@@ -67,11 +67,11 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
     converge in a logarithmic number of rounds, until every component is a
     star around its smallest vertex.  Returns ``id``, ``component``.
     """
-    current = _checkpointed(
+    current = checkpointed(
         edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct()
     )
     for _ in range(max_rounds):
-        current = _checkpointed(_small_star(_large_star(current)))
+        current = checkpointed(_small_star(_large_star(current)))
         if _is_star_forest(current):
             break
     else:
@@ -97,12 +97,12 @@ def pagerank(
     rank falls below ``tol``, and fails if ``max_iter`` rounds don't suffice.  Returns ``id``, ``rank``; ranks sum to 1.
     """
     ids = vertices.select("id").distinct()
-    links = _checkpointed(edges.select("src", "dst").distinct())
+    links = checkpointed(edges.select("src", "dst").distinct())
     n = ids.count()
     if n == 0:
         return ids.withColumn("rank", F.lit(None).cast("double"))
     degree = links.groupBy(F.col("src").alias("id")).agg(F.count("*").alias("_deg"))
-    state = _checkpointed(
+    state = checkpointed(
         ids.join(degree, "id", "left").select(
             "id", F.coalesce("_deg", F.lit(0)).alias("_deg"), F.lit(1.0 / n).alias("rank")
         )
@@ -120,7 +120,7 @@ def pagerank(
         new_rank = F.lit(base) + F.lit(damping) * (
             F.coalesce(F.col("_in"), F.lit(0.0)) + F.lit(dangling / n)
         )
-        nxt = _checkpointed(
+        nxt = checkpointed(
             state.join(inflow, "id", "left").select(
                 "id", "_deg", new_rank.alias("rank"), F.col("rank").alias("_old")
             )

@@ -24,6 +24,7 @@ from venuelens.plans.checkins import CHECKIN_VISITS_SQL, count_totals, unpack_vi
 from venuelens.plans.reviews import review_figures
 from venuelens.plans.tips import TIP_ENRICH_SQL, add_vibes, clean_tips, enrich_tips
 from venuelens.sources import load
+from venuelens.sources.schemas import WEEKDAYS
 
 
 def visit_heatmap(visits: DataFrame, businesses: DataFrame) -> DataFrame:
@@ -37,6 +38,36 @@ def visit_heatmap(visits: DataFrame, businesses: DataFrame) -> DataFrame:
     return joined.groupBy("city", "day_of_week", "check_in_hour").agg(F.sum("_n").alias("visits"))
 
 
+def visits_while_closed(visits: DataFrame, businesses: DataFrame) -> DataFrame:
+    """Per listing with opening hours and parsed visits: the visits outside its hours, and their share.
+
+    A closing time not after the opening time falls on the next day.  Days
+    without two valid times are closed.
+    """
+    clock = "([01]?[0-9]|2[0-3]):([0-5]?[0-9])"
+    shape = f"^{clock}-{clock}$"
+    hours = []
+    for day in WEEKDAYS:
+        text = F.col("hours")[day]
+        part = [F.regexp_extract(text, shape, i).try_cast("int") for i in range(1, 5)]
+        opens, closes = part[0] * 60 + part[1], part[2] * 60 + part[3]
+        hours.append(F.struct(opens.alias("opens"), F.when(closes > opens, closes).otherwise(closes + 1440).alias("closes")))
+    listed = businesses.where("hours is not null").select("business_id", F.array(*hours).alias("_hours"))
+    time = F.col("timestamp")
+    # At most one row per minute of the week and business.
+    minutes = visits.where(time.isNotNull()).groupBy(
+        "business_id", F.weekday("check_in_date").alias("_day"), (F.hour(time) * 60 + F.minute(time)).alias("_minute")
+    ).agg(F.count("*").alias("_n"))
+    today, before = F.col("_hours")[F.col("_day")], F.col("_hours")[(F.col("_day") + 6) % 7]
+    since_today = (today["opens"] <= F.col("_minute")) & (F.col("_minute") < today["closes"])
+    since_before = F.col("_minute") + 1440 < before["closes"]
+    closed = F.when(since_today | since_before, 0).otherwise(F.col("_n"))
+    counted = minutes.join(listed, "business_id").groupBy("business_id").agg(
+        F.sum("_n").alias("visits"), F.sum(closed).alias("closed_visits")
+    )
+    return counted.withColumn("closed_share", F.col("closed_visits") / F.col("visits"))
+
+
 def category_seasonality(visits: DataFrame, cleaned: DataFrame) -> DataFrame:
     """Share of each main category's parsed visits per month of year."""
     per_business = (
@@ -127,6 +158,11 @@ def city_visit_heatmap(spark: SparkSession, root: str) -> DataFrame:
     return visit_heatmap(unpack_visits(load(spark, root, "checkins")), load(spark, root, "businesses"))
 
 
+def closed_hour_visits(spark: SparkSession, root: str) -> DataFrame:
+    """Visits outside opening hours per listing, which point to wrong hours."""
+    return visits_while_closed(unpack_visits(load(spark, root, "checkins")), load(spark, root, "businesses"))
+
+
 def category_monthly_seasonality(spark: SparkSession, root: str) -> DataFrame:
     """Monthly share of each main category's visits."""
     cleaned = clean_businesses(load(spark, root, "businesses"))
@@ -165,6 +201,25 @@ WHERE v.timestamp IS NOT NULL
 GROUP BY 1, 2, 3
 """
 
+CLOSED_HOUR_VISITS_SQL = f"""
+WITH h AS (SELECT business_id, unnest(map_entries(MAP {{
+               'Monday': hours.Monday, 'Tuesday': hours.Tuesday, 'Wednesday': hours.Wednesday, 'Thursday': hours.Thursday,
+               'Friday': hours.Friday, 'Saturday': hours.Saturday, 'Sunday': hours.Sunday}}), recursive := true)
+           FROM businesses WHERE hours IS NOT NULL),
+p AS (SELECT business_id, key, [CAST(x AS INTEGER) FOR x IN regexp_extract_all(value, '[0-9]+')] AS p
+      FROM h WHERE regexp_full_match(value, '[0-9]{{1,2}}:[0-9]{{1,2}}-[0-9]{{1,2}}:[0-9]{{1,2}}')),
+t AS (SELECT business_id, key, to_minutes(p[1] * 60 + p[2]) AS o,
+             to_minutes(p[3] * 60 + p[4] + CASE WHEN (p[3], p[4]) > (p[1], p[2]) THEN 0 ELSE 1440 END) AS c
+      FROM p WHERE p[1] < 24 AND p[3] < 24 AND p[2] < 60 AND p[4] < 60),
+v AS (SELECT business_id, timestamp AS ts, row_number() OVER () AS id FROM ({CHECKIN_VISITS_SQL}) WHERE timestamp IS NOT NULL),
+d AS (SELECT v.*, CAST(v.ts AS DATE) - back.x AS day FROM v, (VALUES (0), (1)) AS back(x)),
+i AS (SELECT DISTINCT d.id FROM d JOIN t ON t.business_id = d.business_id AND t.key = dayname(d.day)
+      WHERE d.ts >= d.day + t.o AND d.ts < d.day + t.c)
+SELECT v.business_id, count(*) AS visits, count(*) - count(i.id) AS closed_visits, (count(*) - count(i.id)) / count(*) AS closed_share
+FROM v JOIN businesses b ON b.business_id = v.business_id AND b.hours IS NOT NULL LEFT JOIN i ON i.id = v.id
+GROUP BY 1
+"""
+
 CATEGORY_MONTHLY_SEASONALITY_SQL = f"""
 WITH j AS (SELECT c.main_category, CAST(month(v.check_in_date) AS INTEGER) AS m
            FROM ({CHECKIN_VISITS_SQL}) v JOIN ({BUSINESS_CLEAN_SQL}) c ON c.business_id = v.business_id

@@ -8,6 +8,7 @@ and merge a newer snapshot of a keyed table into the stored one.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -18,6 +19,7 @@ from pyspark.sql.types import StructType
 from venuelens.plans.business import BUSINESS_BY_CITY_SQL, clean_businesses, summarize_by_city
 from venuelens.sources import load, parse_json_lines, read_json_inferred, read_text, write_table, write_text
 from venuelens.sources.sinks import work_dir
+from venuelens.sources.tables import read_if_exists
 
 
 def inferred_columns(spark: SparkSession, path: str) -> DataFrame:
@@ -65,37 +67,55 @@ def merge_snapshot(stored: DataFrame, snapshot: DataFrame, keys: Sequence[str])
     row: changed listings are replaced and new ones added.  Adds ``change``:
     ``inserted``, ``updated``, ``unchanged`` or ``kept`` (not in the snapshot).
     """
-    keys = list(keys)
     cols = list(stored.columns)
-    old = stored.select(*keys, F.struct(*cols).alias("_old"))
-    new = snapshot.select(*cols).withColumn("_new", F.struct(*cols))
-    merged_new = new.join(old, keys, "left").withColumn(
-        "change",
-        F.when(F.col("_old").isNull(), "inserted")
-        .when(F.col("_old").eqNullSafe(F.col("_new")), "unchanged")
-        .otherwise("updated"),
-    )
-    kept = stored.join(snapshot.select(*keys), keys, "left_anti").withColumn("change", F.lit("kept"))
-    return kept.select(*cols, "change").unionByName(merged_new.select(*cols, "change"))
-
-
-def write_merged_snapshot(
-    spark: SparkSession, stored_path: str, snapshot: DataFrame, keys: Sequence[str], out: str,
-    schema: StructType | None = None,
-) -> DataFrame:
-    """Merge ``snapshot`` into the Parquet table at ``stored_path`` and write
-    the result as a new version at ``out`` (which must not exist yet: the
-    stored version stays readable until callers switch to the new one).
-    Returns the written table, ``change`` column included."""
-    reader = spark.read.schema(schema) if schema is not None else spark.read
-    merged = merge_snapshot(reader.parquet(stored_path), snapshot, keys)
-    write_table(merged, out, "parquet", "errorifexists")
-    return spark.read.schema(merged.schema).parquet(out)
+    side = lambda df, name: df.select(*keys, F.struct(*cols).alias(name))
+    old, new = F.col("_old"), F.col("_new")
+    change = F.when(new.isNull(), "kept").when(old.isNull(), "inserted").when(old.eqNullSafe(new), "unchanged").otherwise("updated")
+    both = side(stored, "_old").join(side(snapshot, "_new"), list(keys), "full")
+    return both.select(F.coalesce(new, old).alias("_row"), change.alias("change")).select("_row.*", "change")
+
+
+_VERSIONS = "version long, folder string"
+
+
+def read_version(spark: SparkSession, table: str, schema: StructType) -> DataFrame:
+    """The newest complete version of a table that :func:`write_version` keeps."""
+    newest = read_if_exists(spark, f"{table}/versions", StructType.fromDDL(_VERSIONS)).agg(F.max_by("folder", "version")).first()[0]
+    return spark.read.schema(schema).parquet(f"{table}/{newest}") if newest else spark.createDataFrame([], schema)
+
+
+def write_version(df: DataFrame, table: str) -> None:
+    """Store ``df`` as the whole table's next version.
+
+    Readers turn to it only once it is complete, so a stop midway leaves the
+    version before.  Only one job at a time may write a table.
+    """
+    spark = df.sparkSession
+    folder = f"rows-{uuid.uuid4().hex}"
+    write_table(df, f"{table}/{folder}", "parquet", "errorifexists")
+    last = read_if_exists(spark, f"{table}/versions", StructType.fromDDL(_VERSIONS)).agg(F.max("version")).first()[0] or 0
+    spark.createDataFrame([(last + 1, folder)], _VERSIONS).coalesce(1).write.mode("append").parquet(f"{table}/versions")
+
+
+def upsert_snapshot(table: str, snapshot: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Merge ``snapshot`` into a stored table of the same columns and return
+    the stored rows, with what the merge did to each as ``change``."""
+    spark, schema = snapshot.sparkSession, snapshot.schema
+    merged = merge_snapshot(read_version(spark, table, schema), snapshot, keys)
+    write_version(merged, table)
+    return read_version(spark, table, merged.schema)
 
 
 # Queries over a folder of input tables ------------------------------------
 
 
+def business_snapshot_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """Listings stored as a table, with a newer export merged into it."""
+    table = work_dir(spark, "businesses")
+    write_version(load(spark, root, "businesses"), table)
+    return upsert_snapshot(table, load(spark, root, "business_updates"), ["business_id"])
+
+
 def text_lines_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     """Packed visit logs written as text lines and read back."""
     return text_round_trip(load(spark, root, "checkins"), "date", work_dir(spark, "text-lines"))
@@ -114,3 +134,10 @@ TEXT_LINES_ROUNDTRIP_SQL = "SELECT date AS value FROM checkins WHERE date IS NOT
 JSON_WRITE_MODES_SQL = f"""
 SELECT * FROM ({BUSINESS_BY_CITY_SQL}) UNION ALL SELECT * FROM ({BUSINESS_BY_CITY_SQL})
 """
+
+BUSINESS_SNAPSHOT_UPSERT_SQL = """
+SELECT n.*, CASE WHEN o.business_id IS NULL THEN 'inserted' WHEN n IS NOT DISTINCT FROM o THEN 'unchanged' ELSE 'updated' END AS change
+FROM business_updates n LEFT JOIN businesses o ON o.business_id = n.business_id
+UNION ALL
+SELECT *, 'kept' FROM businesses WHERE business_id NOT IN (SELECT business_id FROM business_updates)
+"""

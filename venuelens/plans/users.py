@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from venuelens.functions import split_list
 from venuelens.operators.frame import band, require_columns
+from venuelens.plans.reviews import REVIEW_ENRICH_SQL, review_enrich
 from venuelens.plans.tips import TIP_ENRICH_SQL, clean_tips, enrich_tips
 from venuelens.sources import load
 
@@ -79,6 +80,12 @@ def tier_tip_activity(tiered: DataFrame, enriched_tips: DataFrame) -> DataFrame:
     )
 
 
+def tier_review_sentiment(tiered: DataFrame, enriched_reviews: DataFrame) -> DataFrame:
+    """Per tier: users, their distinct reviews, how many of them reviewed, and
+    the mean sentiment of those reviews."""
+    return tier_tip_activity(tiered, enriched_reviews).withColumnsRenamed({"tips": "reviews", "tipping_users": "reviewing_users"})
+
+
 def elite_years(users: DataFrame, sep: str = ",") -> DataFrame:
     """Per elite year named in the profiles: users holding it and their mean
     review count and mean rating given.  A profile naming a year twice counts
@@ -97,6 +104,11 @@ def elite_years(users: DataFrame, sep: str = ",") -> DataFrame:
 # Queries over a folder of input tables ------------------------------------
 
 
+def user_review_tier_sentiment(spark: SparkSession, root: str) -> DataFrame:
+    """Review activity and sentiment per activity tier of all users."""
+    return tier_review_sentiment(tier_users(with_counts(load(spark, root, "users"))), review_enrich(spark, root))
+
+
 def user_clean(spark: SparkSession, root: str) -> DataFrame:
     """Complete, active user profiles with their friend count."""
     return clean_users(load(spark, root, "users"))
@@ -170,6 +182,15 @@ FROM u LEFT JOIN t ON t.user_id = u.user_id
 GROUP BY u.user_tier
 """
 
+USER_REVIEW_TIER_SENTIMENT_SQL = f"""
+WITH u AS ({_TIER_SQL.format(src=_COUNTED_SQL)}),
+r AS (SELECT user_id, count(*) AS n, sum(sentiment_score) AS s FROM ({REVIEW_ENRICH_SQL}) GROUP BY 1)
+SELECT u.user_tier, count(*) AS users, CAST(coalesce(sum(r.n), 0) AS BIGINT) AS reviews,
+       count(r.n) AS reviewing_users, sum(r.s) / sum(r.n) AS avg_sentiment
+FROM u LEFT JOIN r ON r.user_id = u.user_id
+GROUP BY u.user_tier
+"""
+
 ELITE_YEAR_COUNTS_SQL = """
 WITH e AS (SELECT DISTINCT user_id, trim(y) AS elite_year, review_count, average_stars
            FROM (SELECT user_id, unnest(string_split(elite, ',')) AS y, review_count, average_stars

@@ -105,6 +105,7 @@ POLARITY_WORDS = StructType(
 
 TABLES = {
     "businesses": BUSINESSES,
+    "business_updates": BUSINESSES,
     "checkins": CHECKINS,
     "users": USERS,
     "tips": TIPS,
