@@ -2,8 +2,10 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_same, duck
+from venuelens.operators import graph
 from venuelens.operators.graph import pagerank
 from venuelens.plans import friends as fr
 from venuelens.plans import users as u
@@ -100,3 +102,22 @@ def test_pagerank_fails_if_it_has_not_converged(spark):
     edges = spark.createDataFrame([(1, 2), (2, 3), (3, 1), (3, 2)], "src long, dst long")
     with pytest.raises(RuntimeError, match="converge"):
         pagerank(edges.selectExpr("src as id"), edges, max_iter=1)
+
+
+def test_edges_of_a_hub_are_split_over_tasks(spark):
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
+    }
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        star = spark.range(1, 300_000).select(F.col("id").alias("src"), F.lit(0).cast("long").alias("dst")).repartition(16)
+        linked = graph._large_star(star, graph._Rounds())
+        assert len(linked.collect()) == 299_999
+        assert "skew=true" in linked._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)

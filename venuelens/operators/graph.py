@@ -9,7 +9,8 @@ earlier rounds.  The loop on the driver only reads one aggregate per round.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from venuelens.sources.sinks import work_dir
@@ -23,12 +24,34 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+class _Rounds:
+    """Tables that an iteration writes; those of finished rounds are removed."""
+
+    def __init__(self):
+        self.folders: list[str] = []
+
+    def write(self, df: DataFrame) -> DataFrame:
+        self.folders.append(work_dir(df.sparkSession, "graph-round"))
+        df.write.parquet(self.folders[-1])
+        return df.sparkSession.read.schema(df.schema).parquet(self.folders[-1])
+
+    def finish(self, spark: SparkSession) -> None:
+        """Remove all tables but the last."""
+        for folder in self.folders[:-1]:
+            path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+        del self.folders[:-1]
+
+
+def _large_star(edges: DataFrame, rounds: _Rounds) -> DataFrame:
     """Connect every larger neighbour of a vertex to the vertex's smallest
-    neighbour-or-self."""
+    neighbour-or-self.
+
+    The smallest neighbours are stored before the join: Spark splits a hub's
+    edges over tasks only if neither side of the join is an aggregate."""
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     low = both.groupBy("src").agg(F.min("dst").alias("_m"))
-    low = low.select("src", F.least("src", "_m").alias("_m"))
+    low = rounds.write(low.select("src", F.least("src", "_m").alias("_m")))
     return (
         both.where(F.col("dst") > F.col("src"))
         .join(low, "src")
@@ -37,12 +60,13 @@ def _large_star(edges: DataFrame) -> DataFrame:
     )
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, rounds: _Rounds) -> DataFrame:
     """Connect every vertex and its smaller neighbours to the smallest of them."""
+    edges = rounds.write(edges)
     oriented = edges.select(
         F.greatest("src", "dst").alias("u"), F.least("src", "dst").alias("v")
     ).where(F.col("u") != F.col("v"))
-    low = oriented.groupBy("u").agg(F.min("v").alias("_m"))
+    low = rounds.write(oriented.groupBy("u").agg(F.min("v").alias("_m")))
     leaves = oriented.join(low, "u").select(F.col("v").alias("src"), F.col("_m").alias("dst"))
     centres = low.select(F.col("u").alias("src"), F.col("_m").alias("dst"))
     return leaves.unionByName(centres).where(F.col("src") != F.col("dst")).distinct()
@@ -67,11 +91,11 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
     converge in a logarithmic number of rounds, until every component is a
     star around its smallest vertex.  Returns ``id``, ``component``.
     """
-    current = checkpointed(
-        edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct()
-    )
+    rounds = _Rounds()
+    current = rounds.write(edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct())
     for _ in range(max_rounds):
-        current = checkpointed(_small_star(_large_star(current)))
+        current = rounds.write(_small_star(_large_star(current, rounds), rounds))
+        rounds.finish(edges.sparkSession)
         if _is_star_forest(current):
             break
     else:
@@ -97,12 +121,14 @@ def pagerank(
     rank falls below ``tol``, and fails if ``max_iter`` rounds don't suffice.  Returns ``id``, ``rank``; ranks sum to 1.
     """
     ids = vertices.select("id").distinct()
-    links = checkpointed(edges.select("src", "dst").distinct())
+    # Partitioned by source once: no round shuffles the edges again.
+    links = checkpointed(edges.select("src", "dst").distinct()).repartition("src").persist(StorageLevel.MEMORY_AND_DISK)
     n = ids.count()
     if n == 0:
         return ids.withColumn("rank", F.lit(None).cast("double"))
     degree = links.groupBy(F.col("src").alias("id")).agg(F.count("*").alias("_deg"))
-    state = checkpointed(
+    rounds = _Rounds()
+    state = rounds.write(
         ids.join(degree, "id", "left").select(
             "id", F.coalesce("_deg", F.lit(0)).alias("_deg"), F.lit(1.0 / n).alias("rank")
         )
@@ -120,7 +146,7 @@ def pagerank(
         new_rank = F.lit(base) + F.lit(damping) * (
             F.coalesce(F.col("_in"), F.lit(0.0)) + F.lit(dangling / n)
         )
-        nxt = checkpointed(
+        nxt = rounds.write(
             state.join(inflow, "id", "left").select(
                 "id", "_deg", new_rank.alias("rank"), F.col("rank").alias("_old")
             )
@@ -130,9 +156,12 @@ def pagerank(
         change, dangling = nxt.agg(
             F.max(F.abs(F.col("rank") - F.col("_old")) / F.col("rank")), sink_mass
         ).first()
+        rounds.finish(ids.sparkSession)
         state = nxt.drop("_old")
         if change is not None and change < tol:
             break
     else:
+        links.unpersist()
         raise RuntimeError(f"ranks did not converge in {max_iter} rounds")
+    links.unpersist()
     return state.select("id", "rank")

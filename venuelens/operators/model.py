@@ -21,28 +21,28 @@ from pyspark.sql import functions as F
 def text_classifier(
     text: str = "text", label: str = "label", num_features: int = 1 << 16,
     reg: float = 0.3, max_iter: int = 10,
-) -> Pipeline:
-    """Unfitted pipeline: ``text`` -> probability that ``label`` is 1."""
+) -> tuple[Pipeline, Pipeline]:
+    """Unfitted pipelines: ``text`` -> word counts -> probability that ``label`` is 1."""
     tokens = RegexTokenizer(inputCol=text, outputCol="_tokens", pattern="[a-z']+", gaps=False, toLowercase=True)
     tf = HashingTF(inputCol="_tokens", outputCol="_tf", numFeatures=num_features)
     idf = IDF(inputCol="_tf", outputCol="_features", minDocFreq=2)
     lr = LogisticRegression(
         featuresCol="_features", labelCol=label, regParam=reg, elasticNetParam=0.0, maxIter=max_iter
     )
-    return Pipeline(stages=[tokens, tf, idf, lr])
+    return Pipeline(stages=[tokens, tf]), Pipeline(stages=[idf, lr])
 
 
 def fit(train: DataFrame, text: str = "text", label: str = "label") -> PipelineModel:
     """Fit the classifier on rows with a 0/1 ``label``.
 
-    The training rows are kept (memory, spilling to disk) for the length of
-    the fit, so the IDF pass and the regression read them once from the
-    source, and released afterwards."""
-    rows = train.select(text, F.col(label).cast("double").alias(label)).persist(
-        StorageLevel.MEMORY_AND_DISK
-    )
+    The hashed word counts are kept (memory, spilling to disk) for the length
+    of the fit, so texts are read and cut into words once."""
+    words, classifier = text_classifier(text, label)
+    counter = words.fit(train)
+    rows = counter.transform(train.select(text, F.col(label).cast("double").alias(label))).select("_tf", label)
+    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        return text_classifier(text, label).fit(rows)
+        return PipelineModel([*counter.stages, *classifier.fit(rows).stages])
     finally:
         rows.unpersist()
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from venuelens.functions import split_list
-from venuelens.operators.graph import connected_components, pagerank
+from venuelens.operators.graph import checkpointed, connected_components, pagerank
 from venuelens.sources import load
 
 # Entries of a friends list that name nobody.
@@ -69,8 +69,9 @@ def components(users: DataFrame) -> DataFrame:
     edges = known_friends(users, listed_friends(users)).select(
         F.col("user_id").alias("src"), F.col("friend_id").alias("dst")
     )
-    labels = connected_components(users.select(F.col("user_id").alias("id")), edges)
-    sizes = labels.groupBy("component").agg(F.count("*").alias("component_size"))
+    labels = checkpointed(connected_components(users.select(F.col("user_id").alias("id")), edges))
+    # Stored, so that Spark can split the largest group over tasks in the join.
+    sizes = checkpointed(labels.groupBy("component").agg(F.count("*").alias("component_size")))
     return labels.join(sizes, "component").select(
         F.col("id").alias("user_id"), F.col("component").alias("component_id"), "component_size"
     )
