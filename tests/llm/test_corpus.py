@@ -112,12 +112,16 @@ def test_similarity_estimates():
     assert (both[0] == np.maximum(registers[0], registers[1])).mean() > 0.97
 
 
-def test_repeated_lines_match_brute_force(docs, empty):
+def test_repeated_lines_match_brute_force(spark, docs, empty):
+    r = random.Random(6)
+    short = ["\n".join(" ".join(r.choice("pqrstuvwxyz") for _ in range(r.randint(0, 5))) for _ in range(4)) for _ in range(60)]
+    short = [(1000 + i, t, None, None, None) for i, t in enumerate(short)]
+    docs = docs.union(spark.createDataFrame(short, KIND))
     lines, want = [], set()
-    for doc_id, t, *_ in sorted((r for r in set(rows()) if r[0] is not None), key=lambda r: r[0]):
+    for doc_id, t, *_ in sorted((r for r in {*rows(), *short} if r[0] is not None), key=lambda r: r[0]):
         for i, x in enumerate((t or "").split("\n")):
             w = words(x)
-            if len(w) >= 5:
+            if w:
                 if any(100 * len(set(w) & o) >= 75 * len(set(w) | o) for o in lines):
                     want.add((doc_id, i))
                 lines.append(set(w))

@@ -22,8 +22,6 @@ from venuelens.llm.tables import read, written
 from venuelens.llm.words import NOT_SPACE, Words, blocks, mix
 from venuelens.sources.sinks import work_dir
 
-LEAST_WORDS = 5
-
 
 def _line_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Distinct words of all lines in a row and each one's line; per line its text, number there and words in all."""
@@ -38,14 +36,14 @@ def _line_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np
     return words.hash[one], line[one], words.row[new], number[new], np.bincount(line, minlength=int(new.sum()))
 
 
-def repeated_lines(documents: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
+def repeated_lines(documents: DataFrame, least_words: int = 1) -> DataFrame:
     """Lines whose set of words has a Jaccard similarity of 0.75 or more with an earlier line's.
 
     ``documents`` has ``doc_id`` and ``text``.  Lines end at line feeds, and
     earlier means a smaller ``doc_id`` or the same and a smaller line number.
     Returns ``row_hash`` (of id and text), ``line`` (from 0) and ``words``.  Lines
-    of fewer than ``least_words`` words repeat by chance and are left alone, as
-    are rows without an id; rows with the same id and text have the same result.
+    without words, or with fewer than ``least_words``, are left alone, as are rows
+    without an id; rows with the same id and text have the same result.
     """
     spark = documents.sparkSession
     keyed = documents.where("doc_id is not null").select(F.xxhash64("doc_id", "text").alias("row_hash"), F.col("doc_id").cast("long").alias("doc_id"), "text")
@@ -92,7 +90,8 @@ def repeated_lines(documents: DataFrame, least_words: int = LEAST_WORDS) -> Data
         pairs = pairs.select(F.col("a.set_id").alias("src"), F.col("b.set_id").alias("dst")).distinct()
         return with_members(pairs, sets).mapInArrow(compare, "src long").distinct()
 
-    keys = prefix_keys(sets, "first")
+    # One or two words are similar only to the same words, which are one set already.
+    keys = prefix_keys(sets.where("size > 2"), "first")
     earliest = keys.groupBy("member", "class", "other").agg(F.min(F.struct("first", "set_id", "size", "rest")).alias("_one"))
     earliest = written(earliest.select("member", "class", "other", "_one.*"), "earliest-lines")
     earlier = F.col("b.first") < F.col("a.first")
