@@ -133,7 +133,7 @@ def test_repeated_lines_match_brute_force(spark, docs, empty):
 
 def test_language_model_is_a_distribution(spark, docs, empty):
     model = language_model.train(docs)
-    scorer = language_model.PairScorer(model)
+    scorer = language_model.TripleScorer(model)
     tokens = {w for _, t, *_ in rows() for w in words(t)}
     ending = scorer.score(pa.array([""]))[3][0]
     # One-word texts: P(word | start) summed over all words and one unknown one, and the end, is 1.
@@ -151,6 +151,33 @@ def test_language_model_is_a_distribution(spark, docs, empty):
     assert math.isfinite(language_model.score_texts(docs.select("doc_id", "text"), blank).first().score)
 
 
+def test_language_model_matches_triples_counted_one_by_one(spark):
+    r = random.Random(7)
+    texts = ["", *(" ".join(r.choice("abcdefghijkl"[: r.randint(2, 12)]) for _ in range(r.randint(1, 9))) for _ in range(120))]
+    padded = [["$", "$", *t.split(), "$"] for t in texts]
+    triples = Counter(x for t in padded for x in zip(t, t[1:], t[2:]))
+    pairs = Counter(x[1:] for x in triples)
+    single = Counter(x[1:] for x in pairs)
+    orders = [(x, language_model.discounts([list(x.values()).count(k) for k in (1, 2, 3, 4)])) for x in (single, pairs, triples)]
+
+    def chance(*gram):
+        if not gram:
+            return 1 / (len(single) + 1)
+        counts, off = orders[len(gram) - 1]
+        after = [n for x, n in counts.items() if x[:-1] == gram[:-1]]
+        lower = chance(*gram[1:])
+        if not after:
+            return lower
+        n = counts[gram]
+        return (n - off[min(n, 3)] + sum(off[min(k, 3)] for k in after) * lower) / sum(after)
+
+    assert math.isclose(sum(chance("a", "b", x) for x in [*"abcdefghijkl$", "unseen!"]), 1)
+    scorer = language_model.TripleScorer(language_model.train(spark.createDataFrame([(t,) for t in texts], "text string").repartition(3)))
+    asked = ["a b c", "b b c", "l k unseen! a", "", *texts[:20]]
+    want = [sum(math.log10(chance(*x)) for x in zip(t, t[1:], t[2:])) for t in (["$", "$", *t.split(), "$"] for t in asked)]
+    assert np.allclose(scorer.score(pa.array(asked))[3], want)
+
+
 def test_mix_meets_targets(spark, docs, empty):
     table = spark.createDataFrame([(i, "w " * (i % 50 + 1), "abcd"[min(i % 9, 3)]) for i in range(4000)], "doc_id long, text string, source string")
     found = mixing.mix_documents(table).collect()

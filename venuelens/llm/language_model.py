@@ -1,9 +1,9 @@
-"""Score texts with an interpolated modified Kneser-Ney model of word pairs.
+"""Score texts with an interpolated modified Kneser-Ney model of word triples.
 
-Spark counts the words and then the pairs of neighbouring words of the training
-texts.  The counts lie in sorted arrays in shared files, which the scoring
-workers map into memory.  A text is its words and one end mark; the mark also
-stands before the first word.
+Spark counts the words of the training texts, then the pairs of neighbouring
+words, then the triples, each as two pairs that share a word.  The counts lie in
+sorted arrays in shared files, which the scoring workers map into memory.  A text
+is its words and one end mark; two marks also stand before the first word.
 """
 
 from __future__ import annotations
@@ -26,8 +26,9 @@ from venuelens.sources.sinks import work_dir
 
 END = np.uint64(1)
 _RANGE_BITS = 18
-#: Per word: how often it comes first in a pair, how many distinct words follow it once, twice, more often, and precede it.
-_WORD = np.dtype([("total", "<i8"), ("ones", "<i4"), ("twos", "<i4"), ("more", "<i4"), ("before", "<i4")])
+_LOW = np.uint64(0xFFFFFFFF)
+#: Per word or pair: how often another word follows, how many distinct words follow once, twice, more often, and precede it.
+_FIGURES = np.dtype([("total", "<i8"), ("ones", "<i4"), ("twos", "<i4"), ("more", "<i4"), ("before", "<i4")])
 _INVERSE = [pow(int(x), -1, 1 << 64) for x in (0xBF58476D1CE4E5B9, 0x94D049BB133111EB)]
 
 
@@ -52,13 +53,17 @@ def _look_up(reader: CountReader, keys: np.ndarray) -> tuple[np.ndarray, np.ndar
     return rank[which], count[which]
 
 
-def _pairs(ids: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """The token before each token, an end mark before a text's first one."""
-    before = np.empty_like(ids)
-    before[1:] = ids[:-1]
-    if len(ids):
-        before[0] = ids[ends[0]]
-    return before
+def _link(reader: CountReader, keys: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Ids of words or pairs, the id before each, their counts, and keys that join each id to the one before.
+
+    The last key, before and after, is that of the start of a text.  An id is -1
+    if the key is unknown; no known key is made of that.
+    """
+    ids, counts = _look_up(reader, keys)
+    before = np.roll(ids, 1)
+    before[[*(ends[:-1] + 1), -1]] = ids[-1]
+    joined = mix(before.astype(np.uint64) << np.uint64(32) | ids.astype(np.uint64) & _LOW)
+    return ids[:-1], before[:-1], counts[:-1], joined
 
 
 def discounts(of: np.ndarray) -> np.ndarray:
@@ -72,73 +77,122 @@ def discounts(of: np.ndarray) -> np.ndarray:
 
 
 @dataclass
-class PairModel:
+class Figures:
+    """Files with the figures of all words or pairs by ranges of ids, and how many have 1, 2, 3, 4 and more than 2 before them."""
+
+    ranges: dict[int, str]
+    of: np.ndarray
+    more: int
+
+
+class FigureReader:
+    """Looks ids up in the files of :class:`Figures`."""
+
+    def __init__(self, figures: Figures):
+        self.files, self.open = figures.ranges, {}
+
+    def find(self, ids: np.ndarray) -> np.ndarray:
+        """Figures of each id, zeros for unknown ones."""
+        distinct, which = np.unique(ids, return_inverse=True)
+        out = np.zeros(len(distinct), _FIGURES)
+        number = distinct >> _RANGE_BITS
+        cuts = np.flatnonzero(np.append(True, number[1:] != number[:-1])).tolist() if len(ids) else []
+        for a, b in zip(cuts, [*cuts[1:], len(distinct)]):
+            if (n := int(number[a])) in self.files:
+                if n not in self.open:
+                    self.open[n] = map_file(self.files[n]).view(_FIGURES)
+                out[a:b] = self.open[n][distinct[a:b] & ((1 << _RANGE_BITS) - 1)]
+        return out[which]
+
+
+@dataclass
+class TripleModel:
     """Files and totals of a trained model; small enough to send to all workers."""
 
     words: CountFiles
     pairs: CountFiles
-    ranges: dict[int, str]
+    triples: CountFiles
+    of_words: Figures
+    of_pairs: Figures
     n_tokens: int
+    n_pairs: int
+    triple_discounts: np.ndarray
     pair_discounts: np.ndarray
     word_discounts: np.ndarray
     unseen: float
 
 
-def train(texts: DataFrame) -> PairModel:
+def train(texts: DataFrame) -> TripleModel:
     """Count the ``text`` column of all rows; null counts as empty."""
     spark = texts.sparkSession
     texts = texts.select("text")
-    folder = work_dir(spark, "pair-model")
+    folder = work_dir(spark, "triple-model")
     bits = shard_bits(texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0)
 
-    def count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from pack_counts((_tokens(x["text"])[0] for x in blocks(batches, "text")), bits)
-
-    words = save_counts(texts.mapInArrow(count_words, PACKED), bits, folder, "words")
-    if len(words) >= 1 << 32:
-        raise ValueError("pairs of more than 2**32 distinct words don't fit into 64 bits")
-
-    def count_pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        reader = CountReader(words)
-
-        def keys() -> Iterator[np.ndarray]:
-            for block in blocks(batches, "text"):
-                tokens, ends = _tokens(block["text"])
-                ids = _look_up(reader, tokens)[0].astype(np.uint64)
-                yield mix(_pairs(ids, ends) << np.uint64(32) | ids)
-
-        yield from pack_counts(keys(), bits)
-
-    def save_pairs(rows: pa.Table) -> pa.Table:
-        """Write a shard of pairs; send on what it adds to the figures of the words in each range."""
-        shard = rows["shard"][0].as_py()
-        keys, counts = unpack_counts(rows)
-        file = save_arrays(folder, f"pairs-{shard}", keys, counts.astype(np.uint32))
-        both = _unmix(keys)
-        out = [{"shard": shard, "file": file, "n": len(keys), "of": [int((counts == k).sum()) for k in (1, 2, 3, 4)]}]
-        for second, ids in ((False, both >> np.uint64(32)), (True, both & np.uint64(0xFFFFFFFF))):
-            order = np.argsort(ids)
-            ids, mine = ids[order].astype(np.uint32), counts[order].astype(np.uint32)
-            cut = np.flatnonzero(np.append(True, ids[1:] >> _RANGE_BITS != ids[:-1] >> _RANGE_BITS)).tolist()
-            for a, b in zip(cut, [*cut[1:], len(ids)]):
-                out.append({"range": int(ids[a] >> _RANGE_BITS), "second": second, "ids": ids[a:b].tobytes(), "counts": b"" if second else mine[a:b].tobytes()})
-        return pa.Table.from_pylist(out, schema)
-
-    schema = pa.schema([
-        ("shard", pa.int64()), ("file", pa.string()), ("n", pa.int64()), ("of", pa.list_(pa.int64())),
-        ("range", pa.int64()), ("second", pa.bool_()), ("ids", pa.binary()), ("counts", pa.binary()),
-    ])
-    counted = texts.mapInArrow(count_pairs, PACKED).groupBy("shard").applyInArrow(
-        save_pairs, "shard long, file string, n long, of array<long>, range long, second boolean, ids binary, counts binary"
+    def count(name: str, *known: CountFiles) -> CountFiles:
+        """Count words, or what joins two neighbours among the last of the ``known``."""
+
+        def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            readers = [CountReader(x) for x in known]
+
+            def keys() -> Iterator[np.ndarray]:
+                for block in blocks(batches, "text"):
+                    tokens, ends = _tokens(block["text"])
+                    found = np.append(tokens, END)
+                    for reader in readers:
+                        found = _link(reader, found, ends)[-1]
+                    # Texts start with a pair of marks, which needs an id; the counts of pairs are not used.
+                    yield found if len(known) == 1 else found[:-1]
+
+            yield from pack_counts(keys(), bits)
+
+        files = save_counts(texts.mapInArrow(pack, PACKED), bits, folder, name)
+        if len(known) < 2 and len(files) >= 1 << 32:
+            raise ValueError(f"more than 2**32 distinct {name} can't be joined in 64 bits")
+        return files
+
+    words = count("words")
+    pairs = count("pairs", words)
+    triples = count("triples", words, pairs)
+    of_pairs = _save_figures(spark, triples, None, folder, "pair-figures")
+    of_words = _save_figures(spark, pairs, of_pairs, folder, "word-figures")
+    off = discounts(of_words.of)
+    held_back = off[1] * of_words.of[0] + off[2] * of_words.of[1] + off[3] * of_words.more
+    n_pairs = int(of_pairs.of[:2].sum()) + of_pairs.more
+    return TripleModel(
+        words, pairs, triples, of_words, of_pairs, int(_totals(spark, words)[0]), n_pairs,
+        discounts(_totals(spark, triples)[1:]), discounts(of_pairs.of), off, held_back / n_pairs / (len(words) + 1) if n_pairs else 1.0,
     )
 
-    def save_range(rows: pa.Table) -> pa.Table:
-        """Figures of a range of words, or the list of pair files, which has no range."""
-        number = rows["range"][0].as_py()
-        if number is None:
-            return rows.select(["shard", "file", "n", "of"]).append_column("range", pa.nulls(len(rows), pa.int64()))
-        size = 1 << _RANGE_BITS
-        figures = np.zeros(size, _WORD)
+
+def _save_figures(spark: SparkSession, joined: CountFiles, times: Figures | None, folder: str, name: str) -> Figures:
+    """Add up, for each id, what follows and precedes it in the keys that join two ids.
+
+    A key counts as often as its file says or, given ``times``, as it has distinct ids before it.
+    """
+
+    def split(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        reader = FigureReader(times) if times else None
+        for file, n, first in (x.values() for batch in batches for x in batch.to_pylist()):
+            data = map_file(file)
+            counts = reader.find(np.arange(first, first + n))["before"] if reader else data[8 * n :].view(np.uint32)
+            both, counts = _unmix(data[: 8 * n].view(np.uint64)[counts > 0]), counts[counts > 0]
+            for second, ids in ((False, both >> np.uint64(32)), (True, both & _LOW)):
+                order = np.argsort(ids)
+                ids, mine = ids[order].astype(np.uint32), counts[order].astype(np.uint32)
+                cuts = np.flatnonzero(np.append(True, ids[1:] >> _RANGE_BITS != ids[:-1] >> _RANGE_BITS)).tolist() if len(ids) else []
+                spans = list(zip(cuts, [*cuts[1:], len(ids)]))
+                for i in range(0, len(spans), 64):
+                    part = spans[i : i + 64]
+                    yield pa.RecordBatch.from_arrays([
+                        pa.array([int(ids[a] >> _RANGE_BITS) for a, _ in part], pa.int64()), pa.array([second] * len(part)),
+                        pa.array([ids[a:b].tobytes() for a, b in part], pa.binary()),
+                        pa.array([b"" if second else mine[a:b].tobytes() for a, b in part], pa.binary()),
+                    ], ["range", "second", "ids", "counts"])
+
+    def save(rows: pa.Table) -> pa.Table:
+        number, size = rows["range"][0].as_py(), 1 << _RANGE_BITS
+        figures = np.zeros(size, _FIGURES)
         for second, ids, counts in zip(rows["second"].to_pylist(), rows["ids"], rows["counts"]):
             at = np.frombuffer(ids.as_buffer(), np.uint32) & np.uint32(size - 1)
             if second:
@@ -146,94 +200,74 @@ def train(texts: DataFrame) -> PairModel:
                 continue
             n = np.frombuffer(counts.as_buffer(), np.uint32)
             figures["total"] += np.bincount(at, n, size).astype(np.int64)
-            for name, part in (("ones", n == 1), ("twos", n == 2), ("more", n > 2)):
-                figures[name] += np.bincount(at[part], minlength=size).astype(np.int32)
-        file = save_arrays(folder, f"range-{number}", figures)
+            for k, part in (("ones", n == 1), ("twos", n == 2), ("more", n > 2)):
+                figures[k] += np.bincount(at[part], minlength=size).astype(np.int32)
         of = np.bincount(np.minimum(figures["before"], 5), minlength=6)
         return pa.table({
-            "shard": pa.nulls(1, pa.int64()), "file": [file], "n": pa.array([(figures["before"] > 2).sum()], pa.int64()),
-            "of": pa.array([of[1:5].tolist()], pa.list_(pa.int64())), "range": pa.array([number], pa.int64()),
+            "range": pa.array([number], pa.int64()), "file": [save_arrays(folder, f"{name}-{number}", figures)],
+            "of": pa.array([of[1:5].tolist()], pa.list_(pa.int64())), "more": pa.array([of[3:].sum()], pa.int64()),
         })
 
-    saved = counted.groupBy("range").applyInArrow(save_range, "shard long, file string, n long, of array<long>, range long").collect()
-    pairs = CountFiles(bits, sorted((r.shard, r.file, r.n) for r in saved if r.range is None))
-    ranges = [r for r in saved if r.range is not None]
-    of_pairs = np.sum([r.of for r in saved if r.range is None] or [[0] * 4], axis=0)
-    of_words = np.sum([r.of for r in ranges] or [[0] * 4], axis=0)
-    off = discounts(of_words)
-    held_back = off[1] * of_words[0] + off[2] * of_words[1] + off[3] * sum(r.n for r in ranges)
-    n_tokens = _total(spark, words)
-    return PairModel(
-        words, pairs, {r.range: r.file for r in ranges}, n_tokens, discounts(of_pairs), off,
-        held_back / len(pairs) / (len(words) + 1) if len(pairs) else 1.0,
-    )
+    first = np.cumsum([0, *(n for _, _, n in joined.shards)]).tolist()
+    files = spark.createDataFrame([(file, n, at) for (_, file, n), at in zip(joined.shards, first)], "file string, n long, first long")
+    ids = files.mapInArrow(split, "range long, second boolean, ids binary, counts binary")
+    saved = ids.groupBy("range").applyInArrow(save, "range long, file string, of array<long>, more long").collect()
+    return Figures({r.range: r.file for r in saved}, np.sum([r.of for r in saved] or [[0] * 4], axis=0), sum(r.more for r in saved))
 
 
-def _total(spark: SparkSession, words: CountFiles) -> int:
-    """All counts of all shards."""
-    if not words.shards:
-        return 0
+def _totals(spark: SparkSession, files: CountFiles) -> np.ndarray:
+    """The sum of all counts, and how many are 1, 2, 3 and 4."""
 
     def add(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sums = [int(map_file(f)[8 * n :].view(np.uint32).sum(dtype=np.int64)) for f, n in zip(batch["file"].to_pylist(), batch["n"].to_pylist())]
-            yield pa.RecordBatch.from_arrays([pa.array(sums, pa.int64())], ["n"])
+        for file, n in (x.values() for batch in batches for x in batch.select(["file", "n"]).to_pylist()):
+            counts = map_file(file)[8 * n :].view(np.uint32)
+            found = [int(counts.sum(dtype=np.int64)), *(int((counts == k).sum()) for k in (1, 2, 3, 4))]
+            yield pa.RecordBatch.from_arrays([pa.array([x], pa.int64()) for x in found], list("abcde"))
 
-    return spark.createDataFrame(words.shards, "shard long, file string, n long").mapInArrow(add, "n long").agg(F.sum("n")).first()[0]
+    shards = spark.createDataFrame(files.shards, "shard long, file string, n long")
+    found = shards.mapInArrow(add, "a long, b long, c long, d long, e long").agg(*map(F.sum, "abcde")).first()
+    return np.array([x or 0 for x in found])
 
 
-class PairScorer:
-    """The model's files as one worker sees them."""
+def _discounted(counts: np.ndarray, context: np.ndarray, off: np.ndarray, lower: np.ndarray) -> np.ndarray:
+    """Chances from counts after a context with these figures; what is taken off the counts goes to the ``lower`` order."""
+    total = np.maximum(context["total"], 1)
+    left = off[1:] @ np.array([context[k] for k in ("ones", "twos", "more")])
+    return (counts - off[np.minimum(counts, 3)]) / total + np.where(context["total"] > 0, left / total, 1.0) * lower
 
-    def __init__(self, model: PairModel):
-        self.model, self.words, self.pairs = model, CountReader(model.words), CountReader(model.pairs)
-        self.ranges: dict[int, np.ndarray] = {}
 
-    def _figures(self, ids: np.ndarray) -> np.ndarray:
-        out = np.zeros(len(ids), _WORD)
-        for number in np.unique(ids[ids >= 0] >> _RANGE_BITS).tolist():
-            if number not in self.ranges:
-                self.ranges[number] = map_file(self.model.ranges[number]).view(_WORD)
-            mine = ids >> _RANGE_BITS == number
-            out[mine] = self.ranges[number][ids[mine] & ((1 << _RANGE_BITS) - 1)]
-        return out
+class TripleScorer:
+    """The model's files as one worker sees them."""
+
+    def __init__(self, model: TripleModel):
+        self.model = model
+        self.words, self.pairs, self.triples = map(CountReader, (model.words, model.pairs, model.triples))
+        self.of_words, self.of_pairs = FigureReader(model.of_words), FigureReader(model.of_pairs)
 
     def score(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Tokens, known tokens, base score and log10 probability of each text."""
         model = self.model
         tokens, ends = _tokens(texts)
-        distinct, which = np.unique(tokens, return_inverse=True)
-        rank, count = self.words.find(distinct)
-        ids, figures = rank[which], self._figures(rank)
-        off = model.word_discounts[np.minimum(figures["before"], 3)]
-        alone = (figures["before"] - off) / max(1, len(model.pairs)) + model.unseen
-        left = model.pair_discounts[1:] @ np.array([figures[k] for k in ("ones", "twos", "more")])
-        weight = np.where(figures["total"] > 0, left / np.maximum(figures["total"], 1), 1.0)
-        end_at = int(np.searchsorted(distinct, END))
-        before = np.empty_like(which)
-        before[1:] = which[:-1]
-        before[:1] = end_at
-        first, second = rank[before], ids
-        both = np.flatnonzero((first >= 0) & (second >= 0))
-        seen = np.zeros(len(ids), np.int64)
-        seen[both] = _look_up(self.pairs, mix(first[both].astype(np.uint64) << np.uint64(32) | second[both].astype(np.uint64)))[1]
-        kept = (seen - model.pair_discounts[np.minimum(seen, 3)]) / np.maximum(figures["total"][before], 1)
-        chance = kept + weight[before] * alone[which]
-        known = count[which]
+        word, word_before, known, keys = _link(self.words, np.append(tokens, END), ends)
+        pair, pair_before, _, keys = _link(self.pairs, keys, ends)
+        before = self.of_words.find(word)["before"]
+        chance = (before - model.word_discounts[np.minimum(before, 3)]) / max(1, model.n_pairs) + model.unseen
+        chance = _discounted(self.of_pairs.find(pair)["before"], self.of_words.find(word_before), model.pair_discounts, chance)
+        chance = _discounted(_look_up(self.triples, keys[:-1])[1], self.of_pairs.find(pair_before), model.triple_discounts, chance)
         base = np.log10((known + 1) / ((model.n_tokens + len(model.words) + 1)))
         starts = np.append(0, ends[:-1] + 1)
         add = lambda x: np.add.reduceat(x, starts) if len(starts) else x
         return ends - starts + 1, add((known > 0).astype(np.int64)), add(base), add(np.log10(chance))
 
 
-def score_texts(documents: DataFrame, model: PairModel) -> DataFrame:
+def score_texts(documents: DataFrame, model: TripleModel) -> DataFrame:
     """Add ``n_tokens``, ``n_known``, ``base_score`` and ``score`` (log10 probability) to rows with ``text``."""
     shared = documents.sparkSession.sparkContext.broadcast(model)
-    held: list[PairScorer] = []
+    held: list[TripleScorer] = []
 
     def score(texts: pa.Array) -> pa.Array:
         if not held:
-            held.append(PairScorer(shared.value))
+            held.append(TripleScorer(shared.value))
         parts = [held[0].score(x["text"]) for x in blocks([pa.RecordBatch.from_arrays([texts], ["text"])], "text")]
         columns = [np.concatenate(x) for x in zip(*parts)] if parts else [np.zeros(0, t) for t in (int, int, float, float)]
         return pa.StructArray.from_arrays(list(map(pa.array, columns)), ["n_tokens", "n_known", "base_score", "score"])
