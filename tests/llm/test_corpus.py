@@ -202,6 +202,8 @@ def test_languages(spark, empty):
     assert all(x.lang_pred == (x.lang if x.text else "und") for x in found if x.lang) and found[-1].lang_pred == "und"
     assert all(0 <= x.score <= 1 for x in found)
     assert language.sample_languages(empty) == ()
+    copies = table.selectExpr("text", "lang", "explode(sequence(1, 70))")
+    assert language.sample_languages(copies) == samples
 
 
 def test_quality_separates_classes(spark, docs):

@@ -134,16 +134,20 @@ def count_phrases(texts: pa.Array, tables: list[PhraseTable]) -> np.ndarray:
 def sample_languages(labelled: DataFrame, pieces: int = SAMPLE_PIECES, chars: int = PIECE_CHARS) -> tuple[tuple[str, bytes], ...]:
     """Sample text of each language from rows with ``text`` and ``lang``.
 
-    At most ``pieces`` passages of at most ``chars`` characters, picked by hash,
-    reach the driver for each language; samples are cut to the same length.
+    At most ``pieces`` passages of at most ``chars`` characters, picked by hash
+    from distinct texts, reach the driver for each language; samples are cut to
+    the same length.
     """
     place = F.pmod(F.xxhash64("text"), F.greatest(F.length("text") - chars, F.lit(1))).cast("int") + 1
     passages = labelled.where("lang is not null and length(text) > 0").select(
         "lang", F.substring(F.col("text"), place, F.lit(chars)).alias("passage"), F.xxhash64("text", F.lit(3)).alias("_by")
     )
-    first = F.row_number().over(Window.partitionBy("lang").orderBy("_by", "passage"))
+    # Only hashes are shuffled to find the distinct texts.
+    first = F.row_number().over(Window.partitionBy("lang").orderBy("_by"))
+    picked = passages.select("lang", "_by").distinct().withColumn("_n", first).where(F.col("_n") <= pieces)
+    taken = passages.join(F.broadcast(picked), ["lang", "_by"]).dropDuplicates(["lang", "_by"])
     found: dict[str, list[str]] = {}
-    for lang, passage in passages.withColumn("_n", first).where(F.col("_n") <= pieces).select("lang", "passage").orderBy("lang", "_n").collect():
+    for lang, passage in taken.orderBy("lang", "_n").select("lang", "passage").collect():
         found.setdefault(lang, []).append(passage)
     texts = {k: normalise(pa.array([" ".join(v)]))[0].tobytes() for k, v in found.items()}
     texts = {k: v for k, v in texts.items() if v.strip()}
