@@ -34,10 +34,10 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates, and one of repeated rows."""
-    groups = written(near_duplicates(docs).select("row_hash", "kept"), "near-duplicates")
-    kept = without(_keyed(docs), groups.where("not kept").select("row_hash").distinct(), "row_hash")
-    repeated = written(groups.where("kept").groupBy("row_hash").count().where("count > 1").select("row_hash"), "repeated-rows")
+    """Keep one document of each group of near-duplicates, that with the smallest id, and one of repeated rows."""
+    groups = written(near_duplicates(docs).select("row_hash", "chosen"), "near-duplicates")
+    kept = without(_keyed(docs), groups.where("not chosen").select("row_hash").distinct(), "row_hash")
+    repeated = written(groups.where("chosen").groupBy("row_hash").count().where("count > 1").select("row_hash"), "repeated-rows")
     if not repeated.isEmpty():
         again = kept.join(repeated, "row_hash", "left_semi").dropDuplicates(["row_hash"])
         kept = kept.join(repeated, "row_hash", "left_anti").unionByName(again)

@@ -65,6 +65,14 @@ def test_each_stage_takes_effect_and_keeps_clean_documents(spark, tables):
     assert pipeline.write_tokens(spark, docs, tables).count() == docs.count()
 
 
+def test_one_near_copy_stays_without_ids_or_with_equal_ids(spark):
+    texts = [prose() for _ in range(3)]
+    ids_of = [(None, None, None), (7, 7, 7), (None, 9, 9)]
+    rows = [(i, text + end, None, None, None, None) for text, own in zip(texts, ids_of) for i, end in zip(own, ("", " end", " stop"))]
+    left = pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, KIND), "").collect()
+    assert sorted((row.doc_id or 0, texts.index(next(t for t in texts if row.text.startswith(t)))) for row in left) == [(0, 0), (7, 1), (9, 2)]
+
+
 def test_empty_documents(spark, tables):
     none = spark.read.parquet(f"{tables}/documents.parquet").limit(0)
     for name, stage in pipeline.STAGES:

@@ -187,10 +187,11 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
 
     ``documents`` has ``doc_id`` and ``text``.  Returns one row per input row:
     ``doc_id``, ``row_hash`` (of id and text), ``n_shingles``, ``component_id``, the smallest id that links
-    reach, and ``kept``, whether that is the document's own.  Texts without words
+    reach, ``kept``, whether that is the document's own, and ``chosen``.  Texts without words
     are linked with nothing.  Rows without an id link others, but have the id of
-    their component only if it has any; rows with the same id stand or fall
-    together.  Two sets at the similarity asked for share no band once in
+    their component only if it has any; rows with the same id are kept or not
+    together.  Of each component only one row and its exact repeats are chosen,
+    by the smallest id and then ``row_hash``; rows without an id come last.  Two sets at the similarity asked for share no band once in
     200,000 times.
     """
     described = written(describe_sets(documents), "shingle-sets")
@@ -224,16 +225,21 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     if not more.isEmpty():
         groups = written(connected_components(vertices, links.unionByName(more)), "link-groups")
 
-    lowest = known.groupBy("set_id").agg(F.min("doc_id").alias("_first"))
+    place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_hash")
+    lowest = known.groupBy("set_id").agg(F.min(place).alias("_first"))
     lowest = lowest.join(groups.withColumnRenamed("id", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     lowest = written(lowest, "set-groups")
-    first = lowest.groupBy("component").agg(F.min("_first").alias("component_id"))
-    of_set = written(lowest.join(first, "component").select("set_id", "component_id"), "set-components")
+    first = lowest.groupBy("component").agg(F.min("_first").alias("_one"))
+    of_set = lowest.join(first, "component").select("set_id", F.col("_one.doc_id").alias("component_id"), F.col("_one.row_hash").alias("_chosen"))
+    of_set = written(of_set, "set-components")
     told = described.select("doc_id", "row_hash", "n_shingles", "set_id").join(of_set, "set_id", "left")
     component = F.when(F.col("set_id").isNull(), F.col("doc_id")).otherwise(F.col("component_id"))
-    return told.select("doc_id", "row_hash", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept"))
+    return told.select(
+        "doc_id", "row_hash", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept"),
+        F.coalesce(F.col("row_hash") == F.col("_chosen"), F.lit(True)).alias("chosen"),
+    )
 
 
 def document_groups(spark: SparkSession, root: str) -> DataFrame:
     """Groups of near-duplicate documents and which document of each to keep."""
-    return near_duplicates(read(spark, root, "documents")).drop("row_hash")
+    return near_duplicates(read(spark, root, "documents")).drop("row_hash", "chosen")
