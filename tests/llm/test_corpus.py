@@ -261,3 +261,10 @@ def test_nearest_vectors_match_brute_force(spark):
         want |= {(q, n, i, -s) for n, (s, i) in enumerate(best, 1)}
     assert set(map(tuple, found)) == want and len(found) == len(want)
     assert vector_search.nearest_vectors(table.limit(0), table.limit(0)).count() == 0
+
+
+def test_vectors_too_large_for_scores_fail(spark):
+    found = lambda x: vector_search.integer_vectors(spark.createDataFrame([(1, [0.5, x])], "vec_id long, embedding array<float>")).collect()
+    assert found(131071.0)[0].vector == [512, 131071 * 1024] and found(math.inf) == found(math.nan) == found(None) == []
+    with pytest.raises(Exception, match="64 bits"):
+        found(-131072.0)

@@ -9,6 +9,7 @@ and scores exactly what remains possible.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -78,11 +79,14 @@ class ImpactIndex:
 def integer_vectors(vectors: DataFrame, scale: int = SCALE) -> DataFrame:
     """``vec_id`` and ``vector``, the floor of ``scale`` times each component of ``embedding``.
 
-    Leaves out rows that are null, hold a null or non-finite component, or one
-    so large (2**27 after scaling) that scores might not fit into 64 bits.
+    Leaves out rows that are null or hold a null or non-finite component.  Fails
+    on a component so large (2**27 after scaling) that scores might not fit into
+    64 bits.
     """
-    scaled = F.transform("embedding", lambda x: F.floor(x.cast("double") * scale))
-    fine = F.forall("embedding", lambda x: F.coalesce(~F.isnan(x) & (F.abs(x.cast("double")) * scale < _LARGEST), F.lit(False)))
+    too_large = F.raise_error(F.lit(f"embedding has a component of {_LARGEST / scale:g} or more in size: scores might not fit into 64 bits"))
+    fits = lambda x: F.abs(x.cast("double")) * scale < _LARGEST
+    scaled = F.transform("embedding", lambda x: F.when(fits(x), F.floor(x.cast("double") * scale)).otherwise(too_large))
+    fine = F.forall("embedding", lambda x: F.coalesce(~F.isnan(x) & (F.abs(x) < math.inf), F.lit(False)))
     return vectors.where(fine).select("vec_id", scaled.alias("vector"))
 
 
