@@ -45,12 +45,13 @@ def test_columns_round_trip(spark, path, public):
     given = [(i, t, "x") for i, t in enumerate([*texts(), None])]
     docs = spark.createDataFrame(given, "doc_id long, text string, ids_text string").repartition(3)
     ids = docs.withColumn("ids", byte_pairs.encode_texts(F.col("text"), path))
-    found = ids.select("doc_id", "ids", byte_pairs.ids_digest(F.col("ids")), byte_pairs.decode_ids(F.col("ids"), path)).collect()
+    found = ids.select("doc_id", "ids", byte_pairs.decode_ids(F.col("ids"), path), byte_pairs.round_trip(F.col("text"), path)).collect()
     assert len(found) == len(given)
-    for doc_id, ids, digest, data in found:
+    for doc_id, ids, data, checked in found:
         text = given[doc_id][1] or ""
         assert ids == public.encode_ordinary(text) and bytes(data) == text.encode()
-        assert digest == hashlib.sha256(b"".join(i.to_bytes(4, "little") for i in ids)).hexdigest()
+        digests = [hashlib.sha256(x).hexdigest() for x in (b"".join(i.to_bytes(4, "little") for i in ids), text.encode())]
+        assert list(checked) == [len(ids), *digests]
     assert docs.limit(0).select(byte_pairs.encode_texts(F.col("text"), path)).count() == 0
 
 

@@ -15,7 +15,7 @@ import heapq
 import os
 import re
 from collections import defaultdict
-from collections.abc import Callable
+from collections.abc import Iterator
 from functools import lru_cache
 from itertools import count
 
@@ -32,7 +32,7 @@ from venuelens.llm.words import blocks, spread
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: A space at which the pattern always begins a new piece.
 _SPACE = re.compile(r" (?=\S)(?<=\S )")
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
 LONG_PIECE = 256
 _CELLS = 1 << 20
 _NONE = np.int32(2**31 - 1)
@@ -227,51 +227,64 @@ def _ends(lengths: np.ndarray) -> pa.Array:
     return pa.array(np.append(0, np.cumsum(lengths)).astype(np.int32))
 
 
+def _encoded(coder: BytePairs, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Ids and numbers of ids, a few megabytes of texts at a time."""
+    yield coder.encode([])
+    for block in blocks([pa.RecordBatch.from_arrays([texts], ["text"])], "text", BLOCK_BYTES):
+        yield coder.encode([x or "" for x in block["text"].to_pylist()])
+
+
 def encode_texts(text: Column, path: str) -> Column:
     """Token ids of each text as an array of int.  Special strings are ordinary text; null and empty texts give no ids."""
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        coder = load_byte_pairs(path)
-        out = [pa.array([], pa.list_(pa.int32()))]
-        for block in blocks([pa.RecordBatch.from_arrays([texts], ["text"])], "text", BLOCK_BYTES):
-            ids, lengths = coder.encode([x or "" for x in block["text"].to_pylist()])
-            out.append(pa.ListArray.from_arrays(_ends(lengths), pa.array(ids)))
-        return pa.concat_arrays(out)
+        found = _encoded(load_byte_pairs(path), texts)
+        return pa.concat_arrays([pa.ListArray.from_arrays(_ends(lengths), pa.array(ids)) for ids, lengths in found])
 
     # As a deterministic function it would run again for each later use of its ids.
     return encode.asNondeterministic()(text)
 
 
-def _over_ids(work: Callable[[np.ndarray, np.ndarray], pa.Array], kind: str) -> Callable[[Column], Column]:
-    """A function of a column of ids: ``work`` gets all ids in a row and the number of each row's."""
+def decode_ids(ids: Column, path: str) -> Column:
+    """The bytes that each array of token ids stands for; null gives no bytes."""
 
-    @F.arrow_udf(kind)
-    def apply(ids: pa.Array) -> pa.Array:
+    @F.arrow_udf("binary")
+    def decode(ids: pa.Array) -> pa.Array:
         lengths = ids.value_lengths().fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)
-        return work(ids.flatten().to_numpy(zero_copy_only=False), lengths)
-
-    return apply
+        data, sizes = load_byte_pairs(path).decode(ids.flatten().to_numpy(zero_copy_only=False), lengths)
+        return pa.BinaryArray.from_buffers(pa.binary(), len(sizes), [None, _ends(sizes).buffers()[1], pa.py_buffer(data)])
 
+    return decode(ids)
 
-def decode_ids(ids: Column, path: str) -> Column:
-    """The bytes that each array of token ids stands for; null gives no bytes."""
 
-    def decode(flat: np.ndarray, lengths: np.ndarray) -> pa.Array:
-        data, sizes = load_byte_pairs(path).decode(flat, lengths)
-        return pa.BinaryArray.from_buffers(pa.binary(), len(sizes), [None, _ends(sizes).buffers()[1], pa.py_buffer(data)])
+def _digests(data: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    """SHA-256, in lower-case hex, of each row's bytes."""
+    data, ends = memoryview(data.tobytes()), np.append(0, np.cumsum(lengths)).tolist()
+    return pa.array([hashlib.sha256(data[a:b]).hexdigest() for a, b in zip(ends, ends[1:])], pa.string())
 
-    return _over_ids(decode, "binary")(ids)
 
+def round_trip(text: Column, path: str) -> Column:
+    """Encode each text, decode its ids and keep only a struct: ``n_tokens`` and digests of both.
 
-def ids_digest(ids: Column) -> Column:
-    """SHA-256, in lower-case hex, of each row's ids as little-endian unsigned 32-bit integers."""
+    ``ids_sha256`` covers the ids as little-endian unsigned 32-bit integers,
+    ``decoded_sha256`` the decoded bytes.  Null counts as empty.  The ids never
+    leave the worker that made them.
+    """
 
-    def digest(flat: np.ndarray, lengths: np.ndarray) -> pa.Array:
-        data, ends = memoryview(flat.astype("<u4").tobytes()), np.append(0, np.cumsum(lengths) * 4).tolist()
-        return pa.array([hashlib.sha256(data[a:b]).hexdigest() for a, b in zip(ends, ends[1:])], pa.string())
+    @F.arrow_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
+    def check(texts: pa.Array) -> pa.Array:
+        coder, out = load_byte_pairs(path), []
+        for ids, lengths in _encoded(coder, texts):
+            data, sizes = coder.decode(ids, lengths)
+            out.append(pa.StructArray.from_arrays(
+                [pa.array(lengths), _digests(ids.astype("<u4").view(np.uint8), 4 * lengths), _digests(data, sizes)],
+                ["n_tokens", "ids_sha256", "decoded_sha256"],
+            ))
+        return pa.concat_arrays(out)
 
-    return _over_ids(digest, "string")(ids)
+    # As a deterministic function it would run once for each field.
+    return check.asNondeterministic()(text)
 
 
 def document_round_trip(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
@@ -280,10 +293,5 @@ def document_round_trip(spark: SparkSession, root: str, path: str | None = None)
     ``path`` defaults to ``byte_bpe_multi_50k.tiktoken`` in ``$TOKENIZER_DIR``.
     """
     path = path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
-    encoded = read(spark, root, "documents").select("doc_id", encode_texts(F.col("text"), path).alias("ids"))
-    return encoded.select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        ids_digest(F.col("ids")).alias("ids_sha256"),
-        F.sha2(decode_ids(F.col("ids"), path), 256).alias("decoded_sha256"),
-    )
+    docs = read(spark, root, "documents")
+    return docs.select("doc_id", round_trip(F.col("text"), path).alias("found")).select("doc_id", "found.*")
