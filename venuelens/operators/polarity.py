@@ -109,5 +109,7 @@ def score_polarity(
     sums = _sums(keyed.where(is_text).select("_a", "_b", lower_words(text).alias("_words")), words)
     joined = keyed.join(sums, ["_a", "_b"], "left")
     pol, lab = _finish(F.coalesce("_sum", F.lit(0).cast(_SUM)), F.coalesce("_n", F.lit(0)))
-    scored = joined.withColumn(polarity, F.when(is_text, pol)).withColumn(label, F.when(is_text, lab))
+    # The hash tells whether there was a text; asking the text itself would carry it through the join.
+    was_text = F.col("_a").isNotNull()
+    scored = joined.withColumn(polarity, F.when(was_text, pol)).withColumn(label, F.when(was_text, lab))
     return scored.drop("_a", "_b", "_sum", "_n")

@@ -39,8 +39,9 @@ def add_vibes(cleaned: DataFrame, text: str = "text") -> DataFrame:
 
 def enrich_tips(cleaned: DataFrame, words: DataFrame, text: str = "text") -> DataFrame:
     """Add ``vibe_keywords``, ``sentiment_score`` and ``tip_length``."""
-    scored = score_polarity(tag_vibes(cleaned, text), text, words, polarity="_polarity")
-    return scored.drop("_polarity").withColumn("tip_length", char_length(text))
+    measured = tag_vibes(cleaned, text).withColumn("tip_length", char_length(text))
+    scored = score_polarity(measured, text, words, polarity="_polarity")
+    return scored.select(*cleaned.columns, "vibe_keywords", "sentiment_score", "tip_length")
 
 
 def count_per_business(enriched: DataFrame) -> DataFrame:
