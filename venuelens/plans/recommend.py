@@ -32,7 +32,7 @@ def recommend(ratings: DataFrame, scratch: str, k: int = 10, rank: int = 16, see
     Intermediate tables go to the folder ``scratch``.
 
     A user who reviewed many businesses may find all of them at the top.  So users are
-    served in groups by the number of their reviews, which doubles from group to group,
+    served in groups by the number of their reviews, which quadruples from group to group,
     and each group is given as many more suggestions as its members may lose.
     """
     spark = ratings.sparkSession
@@ -51,11 +51,11 @@ def recommend(ratings: DataFrame, scratch: str, k: int = 10, rank: int = 16, see
     als = ALS(userCol="user", itemCol="business", ratingCol="liking", implicitPrefs=True, rank=rank, alpha=10.0, regParam=0.1, maxIter=8, seed=seed)
     model = als.fit(numbers)
 
-    size = F.ceil(F.log2(F.count("*"))).cast("int").alias("size")
+    size = F.ceil(F.log2(F.count("*")) / 2).cast("int").alias("size")
     sized = stored(numbers.groupBy("user").agg(size), "sizes")
     found = None
     for (step,) in sized.select("size").distinct().orderBy("size").collect():
-        some = model.recommendForUserSubset(sized.where(F.col("size") == step), k + 2**step)
+        some = model.recommendForUserSubset(sized.where(F.col("size") == step), k + 4**step)
         found = some if found is None else found.unionByName(some)
     suggested = found.select("user", F.explode("recommendations").alias("r")).select("user", "r.business", F.col("r.rating").alias("score"))
     new = suggested.join(numbers, ["user", "business"], "left_anti").join(businesses, "business")

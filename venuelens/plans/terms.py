@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from venuelens.sources import load
+from venuelens.sources import load, write_table
+from venuelens.sources.sinks import work_dir
 
 _WORD = r"[\p{L}']*\p{L}[\p{L}']*"
 
 
-def key_terms(reviews: DataFrame, k: int = 10) -> DataFrame:
+def key_terms(reviews: DataFrame, scratch: str, k: int = 10) -> DataFrame:
     """The ``k`` words of each business that its reviews mention often and those of few others do.
 
     ``mentions`` counts the business's reviews that hold the word; ``score``
@@ -20,11 +21,16 @@ def key_terms(reviews: DataFrame, k: int = 10) -> DataFrame:
     0 and are left out.  Copies of a review count once.
 
     Mentions are counted by business and word, so the reviews of a busy business
-    are spread over tasks.
+    are spread over tasks.  They are stored in the folder ``scratch``: texts are read
+    and cut into words once.
     """
     texts = reviews.where(F.col("text").isNotNull()).select("review_id", "business_id", "text").distinct()
+    # explode alone would add a check for words, which cuts the text a second time.
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(_WORD), F.lit(0)))
-    mentions = texts.select("business_id", F.explode(words).alias("term")).groupBy("business_id", "term").agg(F.count("*").alias("mentions"))
+    held = texts.select("business_id", F.explode_outer(words).alias("term")).where("term is not null")
+    mentions = held.groupBy("business_id", "term").agg(F.count("*").alias("mentions"))
+    write_table(mentions, scratch)
+    mentions = reviews.sparkSession.read.schema(mentions.schema).parquet(scratch)
     spread = mentions.groupBy("term").agg(F.count("*").alias("spread"))
     businesses = mentions.select("business_id").distinct().agg(F.count("*").alias("n"))
     # A single row.
@@ -36,7 +42,7 @@ def key_terms(reviews: DataFrame, k: int = 10) -> DataFrame:
 
 def business_key_terms(spark: SparkSession, root: str) -> DataFrame:
     """The ten key terms of each reviewed business."""
-    return key_terms(load(spark, root, "reviews"))
+    return key_terms(load(spark, root, "reviews"), work_dir(spark, "mentions"))
 
 
 BUSINESS_KEY_TERMS_SQL = r"""
