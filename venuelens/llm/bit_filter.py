@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,15 +32,3 @@ def bit_filter(values: DataFrame, column: str) -> BitFilter:
     table = np.zeros(1 << (BITS - 6), np.int64)
     table[found["word"].to_numpy(np.int64)] = found["bits"].to_numpy(np.int64)
     return BitFilter(table.view(np.uint64))
-
-
-def without(rows: DataFrame, gone: DataFrame, column: str) -> DataFrame:
-    """``rows`` whose hash in ``column`` isn't in ``gone``; only those that the filter can't clear are shuffled."""
-    shared = rows.sparkSession.sparkContext.broadcast(bit_filter(gone, column))
-
-    def may_be_gone(values: pa.Array) -> pa.Array:
-        return pa.array(shared.value.has(values.to_numpy()))
-
-    told = rows.withColumn("_maybe", F.arrow_udf(may_be_gone, "boolean")(F.col(column)))
-    rest = told.where("_maybe").drop("_maybe").join(gone, column, "left_anti")
-    return told.where("not _maybe").drop("_maybe").unionByName(rest)
