@@ -12,8 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from venuelens.llm.bit_filter import without
 from venuelens.llm.decontamination import find_benchmark_passages
+from venuelens.llm.lookup import number_lookup
 from venuelens.llm.mixing import mix_documents
 from venuelens.llm.near_duplicates import near_duplicates
 from venuelens.llm.quality import THRESHOLD, learn_quality, statistics_of
@@ -27,6 +27,12 @@ def _keyed(docs: DataFrame) -> DataFrame:
     return docs.select(F.struct("*").alias("row"), F.xxhash64("doc_id", "text").alias("row_hash"))
 
 
+def _without(docs: DataFrame, gone: DataFrame, label: str) -> DataFrame:
+    """Keyed rows whose hash isn't in ``gone``."""
+    times = number_lookup(gone.select("row_hash", F.lit(1)).distinct(), label)
+    return _keyed(docs).where(times("row_hash") == 0)
+
+
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that a classifier learned from ``labels`` scores below the threshold."""
     _, model = learn_quality(docs, read(spark, sf_dir, "labels"))
@@ -36,7 +42,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near-duplicates, that with the smallest id, and one of repeated rows."""
     groups = written(near_duplicates(docs).select("row_hash", "chosen"), "near-duplicates")
-    kept = without(_keyed(docs), groups.where("not chosen").select("row_hash").distinct(), "row_hash")
+    kept = _without(docs, groups.where("not chosen"), "near-copies")
     repeated = written(groups.where("chosen").groupBy("row_hash").count().where("count > 1").select("row_hash"), "repeated-rows")
     if not repeated.isEmpty():
         again = kept.join(repeated, "row_hash", "left_semi").dropDuplicates(["row_hash"])
@@ -46,15 +52,15 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a passage of a ``benchmark`` item."""
-    found = find_benchmark_passages(docs, read(spark, sf_dir, "benchmark")).where("contaminated").select("row_hash").distinct()
-    return without(_keyed(docs), written(found, "contaminated"), "row_hash").select("row.*")
+    found = find_benchmark_passages(docs, read(spark, sf_dir, "benchmark")).where("contaminated")
+    return _without(docs, found, "contaminated").select("row.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take each document as often as its source's target asks for."""
     copies = mix_documents(docs).groupBy("row_hash").agg(F.max("copies").cast("int").alias("copies")).where("copies > 0")
-    taken = _keyed(docs).join(written(copies, "copies"), "row_hash")
-    return taken.select("row", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select("row.*")
+    times = number_lookup(copies, "copies")
+    return _keyed(docs).select("row", F.explode(F.array_repeat(F.lit(0), times("row_hash")))).select("row.*")
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
