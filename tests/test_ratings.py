@@ -7,6 +7,7 @@ from venuelens.plans import business, combined, files, ratings, users
 CASES = [
     (ratings.review_prior_ratings, ratings.REVIEW_PRIOR_RATINGS_SQL),
     (ratings.reviewer_retention, ratings.REVIEWER_RETENTION_SQL),
+    (ratings.rating_shifts, ratings.RATING_SHIFTS_SQL),
     (business.category_city_leaders, business.CATEGORY_CITY_LEADERS_SQL),
     (business.attribute_ratings, business.ATTRIBUTE_RATINGS_SQL),
     (combined.closed_hour_visits, combined.CLOSED_HOUR_VISITS_SQL),

@@ -18,6 +18,7 @@ CASES = [
     (fr.friend_degree_histogram, fr.FRIEND_DEGREE_HISTOGRAM_SQL),
     (fr.friend_reciprocity, fr.FRIEND_RECIPROCITY_SQL),
     (fr.friend_components, fr.FRIEND_COMPONENTS_SQL),
+    (fr.friend_suggestions, fr.FRIEND_SUGGESTIONS_SQL),
 ]
 
 
@@ -121,3 +122,9 @@ def test_edges_of_a_hub_are_split_over_tasks(spark):
     finally:
         for k, v in before.items():
             spark.conf.set(k, v)
+
+
+def test_suggestions_of_crowded_friends(spark, sf001, monkeypatch):
+    """Lists dealt over several tasks give the same counts."""
+    monkeypatch.setattr(fr, "CROWD", 3)
+    assert_same(fr.friend_suggestions(spark, sf001), duck(sf001), fr.FRIEND_SUGGESTIONS_SQL)

@@ -8,7 +8,7 @@ skew handling of the joins rather than held in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from venuelens.functions import split_list
@@ -17,6 +17,8 @@ from venuelens.sources import load
 
 # Entries of a friends list that name nobody.
 NO_FRIEND = ["None", ""]
+# Users listing a friend, and users whom that friend lists, that meet in one task.
+CROWD = 2000
 
 
 def listed_friends(users: DataFrame, sep: str = ", ") -> DataFrame:
@@ -86,6 +88,35 @@ def influence(users: DataFrame, damping: float = 0.85, tol: float = 1e-5) -> Dat
     return ranks.select(F.col("id").alias("user_id"), F.col("rank").alias("influence"))
 
 
+def suggest_friends(users: DataFrame, k: int = 10, least: int = 2) -> DataFrame:
+    """The ``k`` users most often listed by each user's friends and not by the user.
+
+    ``common_friends`` is how many of the user's listed friends list them, at least
+    ``least``; equal counts are ordered by id.
+
+    A friend with long lists on both sides joins every user of one to every user of
+    the other.  Such lists are dealt into rows and columns, and each pair of these is a
+    task's work; the pairs are counted before they are shuffled.
+    """
+    pairs = checkpointed(listed_friends(users))
+    listing = pairs.select("user_id", F.col("friend_id").alias("via"))
+    listed = known_friends(users, pairs).select(F.col("user_id").alias("via"), F.col("friend_id").alias("suggested_id"))
+    parts = lambda name: F.ceil(F.count("*") / CROWD).alias(name)
+    crowded = listing.groupBy("via").agg(parts("_rows")).join(listed.groupBy("via").agg(parts("_columns")), "via")
+    crowded = checkpointed(crowded.where("_rows > 1 or _columns > 1"))
+    one = lambda name: F.coalesce(name, F.lit(1).cast("long"))
+    own = lambda column, of: F.pmod(F.xxhash64(column), one(of))
+    every = lambda of: F.explode(F.sequence(F.lit(0).cast("long"), one(of) - 1))
+    left = listing.join(crowded, "via", "left").select("user_id", "via", own("user_id", "_rows").alias("_row"), every("_columns").alias("_column"))
+    right = listed.join(crowded, "via", "left").select("via", "suggested_id", own("suggested_id", "_columns").alias("_column"), every("_rows").alias("_row"))
+    met = left.join(right, ["via", "_row", "_column"]).where("user_id <> suggested_id")
+    counted = met.groupBy("user_id", "suggested_id").agg(F.count("*").alias("common_friends")).where(F.col("common_friends") >= least)
+    new = counted.join(pairs.withColumnRenamed("friend_id", "suggested_id"), ["user_id", "suggested_id"], "left_anti")
+    rank = F.row_number().over(Window.partitionBy("user_id").orderBy(F.desc("common_friends"), "suggested_id"))
+    return new.withColumn("suggestion_rank", rank).where(F.col("suggestion_rank") <= k).select(
+        "user_id", "suggested_id", "suggestion_rank", "common_friends")
+
+
 # Queries over a folder of input tables ------------------------------------
 
 
@@ -109,6 +140,11 @@ def user_influence_rank(spark: SparkSession, root: str) -> DataFrame:
     return influence(load(spark, root, "users"))
 
 
+def friend_suggestions(spark: SparkSession, root: str) -> DataFrame:
+    """Ten people each user may know."""
+    return suggest_friends(load(spark, root, "users"))
+
+
 # Expected-result SQL (DuckDB) -----------------------------------------------
 
 _PAIRS_SQL = """
@@ -147,3 +183,14 @@ SELECT user_id, component_id,
        CAST(count(*) OVER (PARTITION BY component_id) AS BIGINT) AS component_size
 FROM lab
 """
+
+FRIEND_SUGGESTIONS_SQL = f"""
+WITH p AS ({_PAIRS_SQL}),
+c AS (SELECT a.user_id, b.friend_id AS suggested_id, count(*) AS common_friends
+      FROM p a JOIN p b ON a.friend_id = b.user_id
+      WHERE a.user_id <> b.friend_id AND b.friend_id IN (SELECT user_id FROM users) GROUP BY ALL)
+SELECT user_id, suggested_id,
+       row_number() OVER (PARTITION BY user_id ORDER BY common_friends DESC, suggested_id)::INT AS suggestion_rank, common_friends
+FROM c ANTI JOIN p ON p.user_id = c.user_id AND p.friend_id = c.suggested_id
+WHERE common_friends >= 2 QUALIFY suggestion_rank <= 10
+"""

@@ -87,6 +87,31 @@ def fair_ratings(reviews: DataFrame, penalty: float = 5.0, tol: float = 1e-5, ma
     return figures.join(businesses, "business_id").select("business_id", "reviews", "avg_stars", (F.lit(mean) + F.col("offset")).alias("fair_stars"))
 
 
+def shifts(reviews: DataFrame, min_reviews: int = 10) -> DataFrame:
+    """The moment when each business's rating changed most.
+
+    ``shift_date`` parts the reviews dated before it from all others, at least
+    ``min_reviews`` on each side, so that the squared errors around the two means
+    are least.  Equally good moments (to nine digits) give the earliest.
+    Businesses that can't be parted so are left out.
+    """
+    rated = reviews.select("review_id", "business_id", "stars", "date").distinct()
+    totals = rated.groupBy("business_id").agg(F.count("*").alias("_n"), F.sum("stars").alias("_s"))
+    parted = _earlier(rated, "business_id", "business").join(totals, "business_id")
+    b, s = F.col("business_prior_reviews"), F.col("_business_sum")
+    parted = parted.select(
+        "business_id", F.col("date").alias("shift_date"), b.alias("reviews_before"), (s / b).alias("stars_before"),
+        (F.col("_n") - b).alias("reviews_after"), ((F.col("_s") - s) / F.nullif(F.col("_n") - b, F.lit(0))).alias("stars_after"),
+    ).where((F.col("reviews_before") >= min_reviews) & (F.col("reviews_after") >= min_reviews))
+    gap = F.col("stars_after") - F.col("stars_before")
+    share = F.col("reviews_before") * F.col("reviews_after") / (F.col("reviews_before") + F.col("reviews_after"))
+    parted = checkpointed(parted.withColumn("_strength", share * gap * gap))
+    best = parted.groupBy("business_id").agg(F.max("_strength").alias("_best"))
+    strongest = parted.join(best, "business_id").where(F.col("_strength") >= F.col("_best") * (1 - 1e-9))
+    kept = [c for c in parted.columns if c not in ("business_id", "_strength")]
+    return strongest.groupBy("business_id").agg(F.min(F.struct(*kept)).alias("_first")).select("business_id", "_first.*")
+
+
 # Queries over a folder of input tables ------------------------------------
 
 
@@ -105,6 +130,11 @@ def business_fair_ratings(spark: SparkSession, root: str) -> DataFrame:
     return fair_ratings(load(spark, root, "reviews"))
 
 
+def rating_shifts(spark: SparkSession, root: str) -> DataFrame:
+    """When each business got better or worse."""
+    return shifts(load(spark, root, "reviews"))
+
+
 # Expected-result SQL (DuckDB) -----------------------------------------------
 
 REVIEW_PRIOR_RATINGS_SQL = """
@@ -127,3 +157,18 @@ SELECT CAST(c.c AS INTEGER) AS cohort_year, CAST(c.y - c.c AS INTEGER) AS years_
        count(*) AS active, count(*) / any_value(n.n) AS retention
 FROM c JOIN n ON n.c = c.c GROUP BY 1, 2
 """
+
+RATING_SHIFTS_SQL = """
+WITH r AS (SELECT DISTINCT review_id, business_id, stars, date FROM reviews),
+d AS (SELECT DISTINCT business_id, date FROM r),
+p AS (SELECT d.business_id, d.date AS shift_date,
+             count(*) FILTER (r.date < d.date) AS reviews_before, avg(stars) FILTER (r.date < d.date) AS stars_before,
+             count(*) FILTER (r.date >= d.date) AS reviews_after, avg(stars) FILTER (r.date >= d.date) AS stars_after
+      FROM d JOIN r ON r.business_id = d.business_id GROUP BY ALL),
+q AS (SELECT *, reviews_before * reviews_after / (reviews_before + reviews_after) * pow(stars_after - stars_before, 2) AS strength
+      FROM p WHERE reviews_before >= 10 AND reviews_after >= 10),
+m AS (SELECT *, max(strength) OVER (PARTITION BY business_id) AS best FROM q)
+SELECT business_id, shift_date, reviews_before, stars_before, reviews_after, stars_after
+FROM m WHERE strength >= best * (1 - 1e-9)
+QUALIFY row_number() OVER (PARTITION BY business_id ORDER BY shift_date) = 1
+"""

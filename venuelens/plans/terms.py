@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from venuelens.sources import load, write_table
 from venuelens.sources.sinks import work_dir
 
-_WORD = r"[\p{L}']*\p{L}[\p{L}']*"
+#: A run of letters and apostrophes that holds a letter.
+WORD = r"[\p{L}']*\p{L}[\p{L}']*"
 
 
 def key_terms(reviews: DataFrame, scratch: str, k: int = 10) -> DataFrame:
@@ -26,7 +27,7 @@ def key_terms(reviews: DataFrame, scratch: str, k: int = 10) -> DataFrame:
     """
     texts = reviews.where(F.col("text").isNotNull()).select("review_id", "business_id", "text").distinct()
     # explode alone would add a check for words, which cuts the text a second time.
-    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(_WORD), F.lit(0)))
+    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0)))
     held = texts.select("business_id", F.explode_outer(words).alias("term")).where("term is not null")
     mentions = held.groupBy("business_id", "term").agg(F.count("*").alias("mentions"))
     write_table(mentions, scratch)

@@ -15,6 +15,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -58,9 +60,21 @@ def work_dir(spark: SparkSession, label: str) -> str:
     return f"{base.rstrip('/')}/venuelens/{label}-{uuid.uuid4().hex[:12]}"
 
 
+@contextmanager
+def temporary_table(df: DataFrame, label: str) -> Iterator[DataFrame]:
+    """The rows of ``df`` stored under the shared checkpoint folder, for as long as the block runs."""
+    spark, folder = df.sparkSession, work_dir(df.sparkSession, label)
+    try:
+        df.write.parquet(folder)
+        yield spark.read.schema(df.schema).parquet(folder)
+    finally:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so a local folder can be used with ``os``."""
     return path[5:] if path.startswith("file:") else path
 
 
-__all__ = ["MODES", "checkpoint_dir", "local_path", "work_dir", "write_table", "write_text"]
+__all__ = ["MODES", "checkpoint_dir", "local_path", "temporary_table", "work_dir", "write_table", "write_text"]
