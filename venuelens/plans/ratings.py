@@ -96,7 +96,8 @@ def shifts(reviews: DataFrame, min_reviews: int = 10) -> DataFrame:
     Businesses that can't be parted so are left out.
     """
     rated = reviews.select("review_id", "business_id", "stars", "date").distinct()
-    totals = rated.groupBy("business_id").agg(F.count("*").alias("_n"), F.sum("stars").alias("_s"))
+    # Both sums are stored before they are joined: Spark splits a busy business over tasks only if no side is an aggregate.
+    totals = checkpointed(rated.groupBy("business_id").agg(F.count("*").alias("_n"), F.sum("stars").alias("_s")))
     parted = _earlier(rated, "business_id", "business").join(totals, "business_id")
     b, s = F.col("business_prior_reviews"), F.col("_business_sum")
     parted = parted.select(
@@ -106,7 +107,7 @@ def shifts(reviews: DataFrame, min_reviews: int = 10) -> DataFrame:
     gap = F.col("stars_after") - F.col("stars_before")
     share = F.col("reviews_before") * F.col("reviews_after") / (F.col("reviews_before") + F.col("reviews_after"))
     parted = checkpointed(parted.withColumn("_strength", share * gap * gap))
-    best = parted.groupBy("business_id").agg(F.max("_strength").alias("_best"))
+    best = checkpointed(parted.groupBy("business_id").agg(F.max("_strength").alias("_best")))
     strongest = parted.join(best, "business_id").where(F.col("_strength") >= F.col("_best") * (1 - 1e-9))
     kept = [c for c in parted.columns if c not in ("business_id", "_strength")]
     return strongest.groupBy("business_id").agg(F.min(F.struct(*kept)).alias("_first")).select("business_id", "_first.*")
