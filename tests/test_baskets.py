@@ -17,6 +17,14 @@ def test_sets_match_brute_force(spark, scratch):
     assert len(found) == len(want) > 50 and set(map(tuple, found)) == want
 
 
+def test_reviewers_of_thousands(spark, scratch):
+    """Made-up reviewers: ten share two businesses, and two of them reviewed thousands that others know too."""
+    known = [(f"u{i}", b) for i in range(10) for b in ("p", "q")]
+    rows = known + [(f"u{i}", f"b{j}") for i in (0, 1) for j in range(4000)] + [(f"v{j}-{n}", f"b{j}") for j in range(4000) for n in range(8)]
+    found = baskets.common_reviewers(spark.createDataFrame(rows, "user_id string, business_id string"), scratch)
+    assert {tuple(x) for x in found.collect()} == {("p", "q", 10, 1.0), ("q", "p", 10, 1.0)}
+
+
 def test_sets_of_tables(spark, sf001, odd, scratch):
     for root in (sf001, odd):
         pairs = """WITH p AS (SELECT DISTINCT user_id, business_id AS b FROM reviews WHERE user_id IS NOT NULL),

@@ -6,21 +6,13 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from venuelens.operators.frame import numbered
 from venuelens.sources import read_table, write_table
 from venuelens.sources.schemas import BUSINESSES, REVIEWS, USERS
 from venuelens.sources.sinks import work_dir
 
 # Ratings below this speak against a business.
 NEUTRAL_STARS = 2.5
-_BUCKETS = 1024
-
-
-def _numbered(df: DataFrame, column: str, number: str) -> DataFrame:
-    """Distinct values of ``column`` with small unique numbers, given out in many groups at once."""
-    bucket = F.pmod(F.xxhash64(column), F.lit(_BUCKETS))
-    values = df.select(column).distinct().withColumn("_bucket", bucket)
-    place = F.row_number().over(Window.partitionBy("_bucket").orderBy(column)) - 1
-    return values.select(column, (place * _BUCKETS + F.col("_bucket")).cast("int").alias(number))
 
 
 def recommend(ratings: DataFrame, scratch: str, k: int = 10, rank: int = 16, seed: int = 7) -> DataFrame:
@@ -44,7 +36,7 @@ def recommend(ratings: DataFrame, scratch: str, k: int = 10, rank: int = 16, see
     known = ratings.where("user_id is not null and business_id is not null")
     liking = F.coalesce(F.avg("stars"), F.lit(NEUTRAL_STARS + 1)) - NEUTRAL_STARS
     rated = known.groupBy("user_id", "business_id").agg(liking.cast("float").alias("liking"))
-    users, businesses = stored(_numbered(known, "user_id", "user"), "users"), stored(_numbered(known, "business_id", "business"), "businesses")
+    users, businesses = stored(numbered(known, "user_id", "user"), "users"), stored(numbered(known, "business_id", "business"), "businesses")
     numbers = stored(rated.join(users, "user_id").join(businesses, "business_id").select("user", "business", "liking"), "ratings")
     if numbers.isEmpty():
         return spark.createDataFrame([], "user_id string, business_id string, rank int, score float")
