@@ -128,3 +128,12 @@ def test_suggestions_of_crowded_friends(spark, sf001, monkeypatch):
     """Lists dealt over several tasks give the same counts."""
     monkeypatch.setattr(fr, "CROWD", 3)
     assert_same(fr.friend_suggestions(spark, sf001), duck(sf001), fr.FRIEND_SUGGESTIONS_SQL)
+
+
+def test_suggestions_counted_in_parts(spark, sf001, monkeypatch):
+    """Users who are sent many lists count them in several parts; only numbers are shuffled for that, no ids."""
+    monkeypatch.setattr(fr, "CROWD", 3)
+    monkeypatch.setattr(fr, "SENT", 20)
+    found = fr.friend_suggestions(spark, sf001)
+    assert_same(found, duck(sf001), fr.FRIEND_SUGGESTIONS_SQL)
+    assert "hashpartitioning(user_id" not in found._jdf.queryExecution().executedPlan().toString()

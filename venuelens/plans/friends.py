@@ -8,10 +8,15 @@ skew handling of the joins rather than held in one task.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from venuelens.functions import split_list
+from venuelens.operators.frame import numbered
 from venuelens.operators.graph import checkpointed, connected_components, pagerank
 from venuelens.sources import load
 
@@ -19,6 +24,8 @@ from venuelens.sources import load
 NO_FRIEND = ["None", ""]
 # Users listing a friend, and users whom that friend lists, that meet in one task.
 CROWD = 2000
+# Friends of friends that a user counts at once.
+SENT = 1_000_000
 
 
 def listed_friends(users: DataFrame, sep: str = ", ") -> DataFrame:
@@ -79,6 +86,19 @@ def components(users: DataFrame) -> DataFrame:
     )
 
 
+def numbered_friends(users: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Small numbers for all users (``user_id``, ``user``), and the distinct pairs
+    (``user``, ``friend``) of those listed in the profiles who are users themselves.
+
+    Both are stored.  Numbers take a fraction of the room of ids wherever pairs are shuffled.
+    """
+    numbers = checkpointed(numbered(users, "user_id", "user"))
+    lists = users.where("friends is not null").select("user_id", "friends").join(numbers, "user_id")
+    listed = lists.select("user", F.explode(split_list("friends", ", ")).alias("user_id")).where(~F.col("user_id").isin(*NO_FRIEND))
+    known = listed.join(numbers.withColumnRenamed("user", "friend"), "user_id").select("user", "friend").distinct()
+    return numbers, checkpointed(known)
+
+
 def influence(users: DataFrame, damping: float = 0.85, tol: float = 1e-5) -> DataFrame:
     """PageRank of each user over listed friendships to existing users."""
     edges = known_friends(users, listed_friends(users)).select(
@@ -88,33 +108,59 @@ def influence(users: DataFrame, damping: float = 0.85, tol: float = 1e-5) -> Dat
     return ranks.select(F.col("id").alias("user_id"), F.col("rank").alias("influence"))
 
 
+def _repeated(least: int) -> Callable[[pa.Array], pa.Array]:
+    """A function that finds, in each list of numbers, those that occur ``least`` times or more, and how often."""
+
+    def count(lists: pa.Array) -> pa.Array:
+        row = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy(zero_copy_only=False))
+        found, times = np.unique(row << 32 | lists.flatten().to_numpy(), return_counts=True)
+        found, times = found[times >= least], times[times >= least]
+        cuts = np.searchsorted(found >> 32, np.arange(len(lists) + 1)).astype(np.int32)
+        values = pa.StructArray.from_arrays([pa.array((found & 0xFFFFFFFF).astype(np.int32)), pa.array(times)], ["suggested", "common_friends"])
+        return pa.ListArray.from_arrays(pa.array(cuts), values)
+
+    return count
+
+
 def suggest_friends(users: DataFrame, k: int = 10, least: int = 2) -> DataFrame:
     """The ``k`` users most often listed by each user's friends and not by the user.
 
     ``common_friends`` is how many of the user's listed friends list them, at least
     ``least``; equal counts are ordered by id.
 
-    A friend with long lists on both sides joins every user of one to every user of
-    the other.  Such lists are dealt into rows and columns, and each pair of these is a
-    task's work; the pairs are counted before they are shuffled.
+    Each user is sent the lists of all friends, as numbers, and counts them.  A friend
+    with long lists on both sides sends every user of one to every user of the other.
+    Such lists are dealt into rows and columns, and each pair of these is a task's work.
+    Users who are sent very much count it in several parts.
     """
-    pairs = checkpointed(listed_friends(users))
-    listing = pairs.select("user_id", F.col("friend_id").alias("via"))
-    listed = known_friends(users, pairs).select(F.col("user_id").alias("via"), F.col("friend_id").alias("suggested_id"))
+    numbers, pairs = numbered_friends(users)
+    listing = pairs.withColumnRenamed("friend", "via")
+    listed = pairs.select(F.col("user").alias("via"), F.col("friend").alias("suggested"))
     parts = lambda name: F.ceil(F.count("*") / CROWD).alias(name)
-    crowded = listing.groupBy("via").agg(parts("_rows")).join(listed.groupBy("via").agg(parts("_columns")), "via")
-    crowded = checkpointed(crowded.where("_rows > 1 or _columns > 1"))
+    lengths = listed.groupBy("via").agg(parts("_columns"), F.count("*").alias("_sent"))
+    crowded = listing.groupBy("via").agg(parts("_rows")).join(lengths, "via")
+    crowded = checkpointed(crowded.where("_rows > 1 or _columns > 1").drop("_sent"))
+    busy = listing.join(lengths, "via").groupBy("user").agg(F.ceil(F.sum("_sent") / SENT).alias("_parts"))
+    busy = checkpointed(busy.where("_parts > 1"))
     one = lambda name: F.coalesce(name, F.lit(1).cast("long"))
     own = lambda column, of: F.pmod(F.xxhash64(column), one(of))
     every = lambda of: F.explode(F.sequence(F.lit(0).cast("long"), one(of) - 1))
-    left = listing.join(crowded, "via", "left").select("user_id", "via", own("user_id", "_rows").alias("_row"), every("_columns").alias("_column"))
-    right = listed.join(crowded, "via", "left").select("via", "suggested_id", own("suggested_id", "_columns").alias("_column"), every("_rows").alias("_row"))
-    met = left.join(right, ["via", "_row", "_column"]).where("user_id <> suggested_id")
-    counted = met.groupBy("user_id", "suggested_id").agg(F.count("*").alias("common_friends")).where(F.col("common_friends") >= least)
-    new = counted.join(pairs.withColumnRenamed("friend_id", "suggested_id"), ["user_id", "suggested_id"], "left_anti")
-    rank = F.row_number().over(Window.partitionBy("user_id").orderBy(F.desc("common_friends"), "suggested_id"))
-    return new.withColumn("suggestion_rank", rank).where(F.col("suggestion_rank") <= k).select(
-        "user_id", "suggested_id", "suggestion_rank", "common_friends")
+    left = listing.join(crowded, "via", "left").select("user", "via", own("user", "_rows").alias("_row"), every("_columns").alias("_column"))
+    left = left.join(busy, "user", "left").select("via", "_row", "_column", "user", one("_parts").alias("_parts"))
+    right = listed.join(crowded, "via", "left").groupBy("via", own("suggested", "_columns").alias("_column"), "_rows").agg(F.collect_list("suggested").alias("_list"))
+    right = right.select("via", "_column", "_list", every("_rows").alias("_row"))
+    sent = left.join(right, ["via", "_row", "_column"]).select("user", "_parts", "_list", every("_parts").alias("_part"))
+    mine = F.filter("_list", lambda x: F.pmod(x, F.col("_parts")) == F.col("_part"))
+    sent = sent.select("user", "_part", F.when(F.col("_parts") == 1, F.col("_list")).otherwise(mine).alias("_list"))
+    # Dealt out before they are gathered: gathering them twice would sort them twice.
+    gathered = sent.repartition("user", "_part").groupBy("user", "_part").agg(F.flatten(F.collect_list("_list")).alias("_lists"))
+    often = F.arrow_udf(_repeated(least), "array<struct<suggested int, common_friends long>>")("_lists")
+    counted = gathered.select("user", F.inline(often)).where("user <> suggested")
+    new = counted.join(pairs.withColumnRenamed("friend", "suggested"), ["user", "suggested"], "left_anti")
+    named = new.join(numbers.select(F.col("user").alias("suggested"), F.col("user_id").alias("suggested_id")), "suggested")
+    rank = F.row_number().over(Window.partitionBy("user").orderBy(F.desc("common_friends"), "suggested_id"))
+    best = named.withColumn("suggestion_rank", rank).where(F.col("suggestion_rank") <= k)
+    return best.join(numbers, "user").select("user_id", "suggested_id", "suggestion_rank", "common_friends")
 
 
 # Queries over a folder of input tables ------------------------------------
