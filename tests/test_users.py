@@ -137,3 +137,15 @@ def test_suggestions_counted_in_parts(spark, sf001, monkeypatch):
     found = fr.friend_suggestions(spark, sf001)
     assert_same(found, duck(sf001), fr.FRIEND_SUGGESTIONS_SQL)
     assert "hashpartitioning(user_id" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_ranks_of_numbered_users(spark, monkeypatch):
+    """Every round shuffles the edges, so these hold numbers; long lists of edges in parts give the same ranks."""
+    users = spark.createDataFrame([("a", "b, c, d, x"), ("b", "a, c"), ("c", "None"), ("d", None)], "user_id string, friends string")
+    want = dict(map(tuple, fr.influence(users).collect()))
+    seen = []
+    monkeypatch.setattr(fr, "pagerank", lambda vertices, edges, *more: seen.append(edges.dtypes) or pagerank(vertices, edges, *more))
+    monkeypatch.setattr(graph, "_LIST", 1)
+    found = dict(map(tuple, fr.influence(users).collect()))
+    assert seen == [[("src", "int"), ("dst", "int")]]
+    assert found.keys() == want.keys() == set("abcd") and all(abs(found[u] - want[u]) < 1e-9 for u in want)

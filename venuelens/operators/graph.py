@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 
 from venuelens.sources.sinks import work_dir
 
+# Edges of one vertex that are stored as one list.
+_LIST = 10_000
+
 
 def checkpointed(df: DataFrame) -> DataFrame:
     """Write ``df`` as Parquet under the shared checkpoint folder and read it
@@ -124,7 +127,11 @@ def pagerank(
     n = ids.count()
     if n == 0:
         return ids.withColumn("rank", F.lit(None).cast("double"))
-    degree = links.groupBy(F.col("src").alias("id")).agg(F.count("*").alias("_deg"))
+    degree = checkpointed(links.groupBy(F.col("src").alias("id")).agg(F.count("*").alias("_deg")))
+    # Every round shuffles the edges: a row for each vertex, or for some thousands of its edges, is smaller than one for each edge.
+    part = F.pmod(F.xxhash64("dst"), F.ceil(F.col("_deg") / _LIST))
+    lists = links.join(degree.withColumnRenamed("id", "src"), "src").groupBy("src", part.alias("_part")).agg(F.collect_list("dst").alias("_to"))
+    lists = checkpointed(lists.select("src", "_to"))
     rounds = _Rounds()
     state = rounds.write(
         ids.join(degree, "id", "left").select(
@@ -138,9 +145,8 @@ def pagerank(
         share = state.where(F.col("_deg") > 0).select(
             F.col("id").alias("src"), (F.col("rank") / F.col("_deg")).alias("_w")
         )
-        inflow = links.join(share, "src").groupBy(F.col("dst").alias("id")).agg(
-            F.sum("_w").alias("_in")
-        )
+        sent = lists.join(share, "src").select(F.explode("_to").alias("id"), "_w")
+        inflow = sent.groupBy("id").agg(F.sum("_w").alias("_in"))
         new_rank = F.lit(base) + F.lit(damping) * (
             F.coalesce(F.col("_in"), F.lit(0.0)) + F.lit(dangling / n)
         )

@@ -101,11 +101,10 @@ def numbered_friends(users: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def influence(users: DataFrame, damping: float = 0.85, tol: float = 1e-5) -> DataFrame:
     """PageRank of each user over listed friendships to existing users."""
-    edges = known_friends(users, listed_friends(users)).select(
-        F.col("user_id").alias("src"), F.col("friend_id").alias("dst")
-    )
-    ranks = pagerank(users.select(F.col("user_id").alias("id")), edges, damping, tol)
-    return ranks.select(F.col("id").alias("user_id"), F.col("rank").alias("influence"))
+    numbers, known = numbered_friends(users)
+    edges = known.select(F.col("user").alias("src"), F.col("friend").alias("dst"))
+    ranks = pagerank(numbers.select(F.col("user").alias("id")), edges, damping, tol)
+    return ranks.withColumnRenamed("id", "user").join(numbers, "user").select("user_id", F.col("rank").alias("influence"))
 
 
 def _repeated(least: int) -> Callable[[pa.Array], pa.Array]:
