@@ -14,6 +14,8 @@ def test_stored_index_answers_more_phrases(spark, scratch):
     for _ in range(2):
         search.write_word_index(reviews, scratch)
     assert tuple(spark.read.parquet(f"{scratch}/totals").first()) == (3, 7 / 3)
+    # A posting names its review by a small number, since there is one for each word of each review.
+    assert spark.read.parquet(f"{scratch}/postings").dtypes == [("review", "int"), ("term", "string"), ("times", "int")]
     found = search.search(spark, scratch, ["TEA tea", "cake", "coffee", ""])
     assert [x[:3] for x in sorted(map(tuple, found.collect()))] == [("TEA tea", 1, "r2"), ("TEA tea", 2, "r1"), ("cake", 1, "r5"), ("cake", 2, "r1")]
     search.write_word_index(reviews.limit(0), f"{scratch}/empty")

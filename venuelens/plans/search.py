@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from venuelens.operators.frame import numbered
 from venuelens.plans.terms import WORD
 from venuelens.sources import read_table, write_table
 from venuelens.sources.schemas import REVIEWS
@@ -20,26 +23,35 @@ def words_of(text: str) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(WORD), F.lit(0))
 
 
+def _count_words(lists: pa.Array) -> pa.Array:
+    """The distinct words of each list, and how often it holds them."""
+    row = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy(zero_copy_only=False))
+    words = lists.flatten().dictionary_encode()
+    found, times = np.unique(row << 32 | words.indices.to_numpy(), return_counts=True)
+    terms = words.dictionary.take(pa.array(found & 0xFFFFFFFF))
+    cuts = np.searchsorted(found >> 32, np.arange(len(lists) + 1)).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(cuts), pa.StructArray.from_arrays([terms, pa.array(times.astype(np.int32))], ["term", "times"]))
+
+
 def write_word_index(reviews: DataFrame, folder: str) -> None:
     """Store which words each distinct review holds, and how often.
 
     ``postings`` has a row per word and review, ordered by word, so that a search reads
     only the parts of files that hold its words; a frequent word spans several files.
-    ``reviews`` names the business of each review.  ``totals``, one row, is written last.
-    A rerun replaces all three.
+    ``reviews`` names the id and business of each review's number.  ``totals``, one row,
+    is written last.  A rerun replaces all three.
     """
     spark = reviews.sparkSession
-    distinct = reviews.where("text is not null").select("review_id", "business_id", "text").dropDuplicates(["review_id"])
-    # explode alone would add a check for words, which cuts the text a second time.
-    terms = distinct.select("review_id", F.explode_outer(words_of("text")).alias("term")).where("term is not null")
-    counted = terms.groupBy("review_id", "term").agg(F.count("*").cast("int").alias("times"))
-    ordered = counted.repartitionByRange("term", "review_id").sortWithinPartitions("term", "review_id")
-    write_table(ordered, f"{folder}/postings")
-    postings = spark.read.schema(counted.schema).parquet(f"{folder}/postings")
-    lengths = postings.groupBy("review_id").agg(F.sum("times").alias("words"))
-    named = reviews.select("review_id", "business_id").distinct().join(lengths, "review_id")
+    texts = reviews.where("text is not null")
+    lengths = texts.select("review_id", "business_id", F.size(words_of("text")).cast("long").alias("words")).where("words > 0")
+    named = lengths.dropDuplicates(["review_id"]).join(numbered(texts, "review_id", "review"), "review_id")
     write_table(named, f"{folder}/reviews")
     stored = spark.read.schema(named.schema).parquet(f"{folder}/reviews")
+    once = texts.select("review_id", "text").repartition("review_id").dropDuplicates(["review_id"])
+    # Counted beside each text: only numbers and words are shuffled.
+    counted = F.arrow_udf(_count_words, "array<struct<term string, times int>>")(words_of("text"))
+    terms = once.join(stored.select("review_id", "review"), "review_id").select("review", F.inline(counted))
+    write_table(terms.repartitionByRange("term", "review").sortWithinPartitions("term", "review"), f"{folder}/postings")
     write_table(stored.agg(F.count("*").alias("reviews"), F.avg("words").alias("mean_words")), f"{folder}/totals")
 
 
@@ -61,7 +73,7 @@ def search(spark: SparkSession, folder: str, phrases: list[str], k: int = 10) ->
     reviews = spark.read.parquet(f"{folder}/reviews")
     held_back = SATURATION * (1 - LENGTH_SHARE + LENGTH_SHARE * F.col("words") / F.lit(totals.mean_words))
     part = F.col("weight") * (SATURATION + 1) * F.col("times") / (F.col("times") + held_back)
-    scored = found.join(reviews, "review_id").join(weights, "term").groupBy("phrase", "review_id", "business_id").agg(F.round(F.sum(part), 6).alias("score"))
+    scored = found.join(reviews, "review").join(weights, "term").groupBy("phrase", "review_id", "business_id").agg(F.round(F.sum(part), 6).alias("score"))
     rank = F.row_number().over(Window.partitionBy("phrase").orderBy(F.desc("score"), "review_id"))
     best = scored.where("score > 0").withColumn("match_rank", rank).where(F.col("match_rank") <= k)
     return best.select("phrase", "match_rank", "review_id", "business_id", "score")
