@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from venuelens.operators.frame import numbered
 from venuelens.sources import load, write_table
 from venuelens.sources.sinks import work_dir
 
@@ -23,22 +24,30 @@ def key_terms(reviews: DataFrame, scratch: str, k: int = 10) -> DataFrame:
 
     Mentions are counted by business and word, so the reviews of a busy business
     are spread over tasks.  They are stored in the folder ``scratch``: texts are read
-    and cut into words once.
+    and cut into words once.  Businesses are numbers until the end, since mentions are
+    shuffled twice.
     """
-    texts = reviews.where(F.col("text").isNotNull()).select("review_id", "business_id", "text").distinct()
+    spark = reviews.sparkSession
+
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        write_table(df, f"{scratch}/{name}")
+        return spark.read.schema(df.schema).parquet(f"{scratch}/{name}")
+
+    numbers = stored(numbered(reviews, "business_id", "business"), "businesses")
+    reviewed = reviews.select("review_id", "business_id").distinct().join(numbers, "business_id").select("review_id", "business")
+    texts = reviews.where(F.col("text").isNotNull()).select("review_id", "text").repartition("review_id").distinct()
     # explode alone would add a check for words, which cuts the text a second time.
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0)))
-    held = texts.select("business_id", F.explode_outer(words).alias("term")).where("term is not null")
-    mentions = held.groupBy("business_id", "term").agg(F.count("*").alias("mentions"))
-    write_table(mentions, scratch)
-    mentions = reviews.sparkSession.read.schema(mentions.schema).parquet(scratch)
+    held = texts.join(reviewed, "review_id").select("business", F.explode_outer(words).alias("term")).where("term is not null")
+    mentions = stored(held.groupBy("business", "term").agg(F.count("*").alias("mentions")), "mentions")
     spread = mentions.groupBy("term").agg(F.count("*").alias("spread"))
-    businesses = mentions.select("business_id").distinct().agg(F.count("*").alias("n"))
+    businesses = mentions.select("business").distinct().agg(F.count("*").alias("n"))
     # A single row.
     rated = spread.crossJoin(F.broadcast(businesses)).where("spread < n").select("term", F.ln(F.col("n") / F.col("spread")).alias("weight"))
     scored = mentions.join(rated, "term").withColumn("score", F.col("mentions") * F.col("weight"))
-    rank = F.row_number().over(Window.partitionBy("business_id").orderBy(F.desc("score"), "term"))
-    return scored.withColumn("term_rank", rank).where(F.col("term_rank") <= k).select("business_id", "term", "term_rank", "mentions", "score")
+    rank = F.row_number().over(Window.partitionBy("business").orderBy(F.desc("score"), "term"))
+    best = scored.withColumn("term_rank", rank).where(F.col("term_rank") <= k).join(numbers, "business")
+    return best.select("business_id", "term", "term_rank", "mentions", "score")
 
 
 def business_key_terms(spark: SparkSession, root: str) -> DataFrame:
