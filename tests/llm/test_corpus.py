@@ -18,6 +18,7 @@ from venuelens.llm import (
     decontamination, language, language_model, line_dedup, mixing, near_duplicates, quality, token_counts, token_files,
     vector_search,
 )
+from venuelens.sources.sinks import work_dir
 
 LOWER = {i: i + 32 for i in range(65, 91)}
 KIND = "doc_id long, text string, lang string, source string, score string"
@@ -131,6 +132,17 @@ def test_repeated_lines_match_brute_force(spark, docs, empty):
     assert line_dedup.remove_lines("a\nb\nc", [1]) == "a\nc"
 
 
+def test_line_comparison_writes_less_than_the_texts(spark):
+    r = random.Random(9)
+    pool = ["".join(r.choice("abcdefgh") for _ in range(6)) for _ in range(40000)]
+    made_up = [(i, "\n".join(" ".join(r.choices(pool, k=40)) for _ in range(10))) for i in range(600)]
+    folder = os.path.dirname(work_dir(spark, "x").removeprefix("file:"))
+    size = lambda: sum(os.path.getsize(os.path.join(at, name)) for at, _, names in os.walk(folder) for name in names)
+    before = size()
+    assert line_dedup.repeated_lines(spark.createDataFrame(made_up, "doc_id long, text string")).count() == 0
+    assert 0 < size() - before < sum(len(text) for _, text in made_up)
+
+
 def test_language_model_is_a_distribution(spark, docs, empty):
     model = language_model.train(docs)
     scorer = language_model.TripleScorer(model)

@@ -2,9 +2,10 @@
 
 An exact set-similarity join finds them.  A line is the set of its words, in
 order of rarity.  Words that no other line has cannot match, so lines with too
-many of these are unique and leave early.  Others are compared with the first line
-that shares one of their rarest words, and then, unless that settles it, with
-all earlier lines that do.
+many of these are unique and leave early.  Similar lines share one of their rarest
+words, so each line is listed under these with its size and a sketch, which rule out
+nearly all others.  Only lines that are left are compared word by word: first with
+the earliest one in each list and then, unless that settles it, with all earlier ones.
 """
 
 from __future__ import annotations
@@ -16,24 +17,152 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from venuelens.llm.bit_filter import bit_filter
 from venuelens.llm.hash_counts import PACKED, CountReader, pack_counts, save_counts, shard_bits
-from venuelens.llm.set_join import SIMILARITY, as_lists, meeting, prefix_keys, similar, slices, with_members
+from venuelens.llm.set_join import SIMILARITY, as_lists, similar, slices, with_members
 from venuelens.llm.tables import read, written
-from venuelens.llm.words import NOT_SPACE, Words, blocks, mix
+from venuelens.llm.words import NOT_SPACE, Words, blocks, mix, spread
 from venuelens.sources.sinks import work_dir
 
+#: A line under one of its rare words; ``rest`` counts the shared words from this one on.
+_ENTRY = np.dtype([
+    ("word", "<u4"), ("line", "<i4"), ("doc_id", "<i8"), ("size", "<i4"), ("rest", "<i4"), ("sketch", "<u8", 2), ("open", "?"),
+])
 
-def _line_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct words of all lines in a row and each one's line; per line its text, number there and words in all."""
-    words = Words(texts, NOT_SPACE)
-    breaks = np.concatenate([[0], np.cumsum(words.raw == 10)])
-    number = breaks[words.start] - breaks[words.offsets[:-1]][words.row]
-    new = np.ones(len(number), bool)
-    new[1:] = (number[1:] != number[:-1]) | (words.row[1:] != words.row[:-1])
-    line = np.cumsum(new) - 1
-    one = np.unique(words.hash ^ mix(line.astype(np.uint64)), return_index=True)[1]
-    one = one[np.argsort(line[one], kind="stable")]
-    return words.hash[one], line[one], words.row[new], number[new], np.bincount(line, minlength=int(new.sum()))
+
+class _Lines:
+    """The lines with words in a block of texts.
+
+    Per line: ``row`` of its text, ``number`` there, ``words`` in all, ``size`` (distinct words)
+    and ``set_id``.  ``first[i]:first[i + 1]`` are the distinct words of line ``i`` in
+    ``hash``, rare ones first if a reader tells how often words occur (``times``).
+    """
+
+    def __init__(self, texts: pa.Array, reader: CountReader | None = None):
+        words = Words(texts, NOT_SPACE)
+        breaks = np.concatenate([[0], np.cumsum(words.raw == 10)])
+        number = breaks[words.start] - breaks[words.offsets[:-1]][words.row]
+        new = np.ones(len(number), bool)
+        new[1:] = (number[1:] != number[:-1]) | (words.row[1:] != words.row[:-1])
+        line = np.cumsum(new) - 1
+        distinct, which = np.unique(words.hash, return_inverse=True)
+        times = reader.find(distinct)[1] if reader else np.zeros(len(distinct), np.int64)
+        order = np.argsort(times, kind="stable")
+        place = np.empty_like(order)
+        place[order] = np.arange(len(order))
+        both = np.sort(line << 32 | place[which])
+        both = both[np.flatnonzero(np.diff(both, prepend=-1))]
+        at = order[both & 0xFFFFFFFF]
+        self.hash, self.times = distinct[at], times[at]
+        self.row, self.number, self.words = words.row[new], number[new], np.bincount(line, minlength=int(new.sum()))
+        self.first = np.searchsorted(both >> 32, np.arange(len(self.row) + 1))
+        self.size = np.diff(self.first)
+        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(self.hash))])
+        self.set_id = mix(sums[self.first[1:]] - sums[self.first[:-1]] + self.size.astype(np.uint64)).view(np.int64)
+
+    def sketches(self) -> list[np.ndarray]:
+        """Two times 64 bits per line; two lines' bits differ in no more places than their words do."""
+        place = mix(self.hash) >> np.uint64(57)
+        bits = np.uint64(1) << (place & np.uint64(63))
+        halves = [np.where(place >> np.uint64(6) == half, bits, np.uint64(0)) for half in (0, 1)]
+        return [np.bitwise_xor.reduceat(x, self.first[:-1]) if len(self.row) else x for x in halves]
+
+
+def _least_common(sizes: np.ndarray) -> np.ndarray:
+    """How many words similar lines have in common at least, given the sum of their sizes."""
+    return -(-sizes * SIMILARITY // (100 + SIMILARITY))
+
+
+def _may_match(x: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Whether entries of one word can be of similar lines, by their sizes, the words left and the sketches."""
+    sizes = x["size"][a].astype(np.int64) + x["size"][b]
+    common = _least_common(sizes)
+    fits = np.flatnonzero(np.minimum(x["rest"][a], x["rest"][b]) >= common)
+    apart = np.bitwise_count(x["sketch"][a[fits]] ^ x["sketch"][b[fits]]).sum(1)
+    found = np.zeros(len(a), bool)
+    found[fits] = apart <= (sizes - 2 * common)[fits]
+    return found
+
+
+def _earlier_matches(x: np.ndarray, every: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Sort entries and pair each with the earliest one of the same word that may match or, if ``every``, open ones with all.
+
+    Entries at the same place, in documents with the same id, have no order here and are all paired.
+    """
+    x[:] = x[np.lexsort((x["line"], x["doc_id"]))]
+    place = np.cumsum((np.diff(x["doc_id"], prepend=0) != 0) | (np.diff(x["line"], prepend=0) != 0))
+    word = x["word"].astype(np.int64) << 32
+    order = np.argsort(word | x["size"], kind="stable")
+    x[:], place, word = x[order], place[order], word[order]
+    at, size = np.arange(len(x)), x["size"].astype(np.int64)
+    starts = np.flatnonzero(np.diff(word, prepend=-1))
+    first = np.repeat(np.minimum.reduceat(place << 32 | at, starts) & 0xFFFFFFFF, np.diff(np.append(starts, len(x))))
+    hit = (place[first] < place) & _may_match(x, at, first)
+    found = [] if every else [(at[hit], first[hit])]
+    live = np.flatnonzero(x["open"] if every else ~hit)
+    # The smaller of two similar lines has so many words left wherever they first meet.
+    early = np.flatnonzero(x["rest"] >= _least_common(2 * size))
+    key = word | size
+    smaller = np.searchsorted(key[early], word | -(-size * SIMILARITY // 100)), np.searchsorted(key[early], key, "right")
+    larger = np.searchsorted(key, key, "right"), np.searchsorted(key, word | size * 100 // SIMILARITY, "right")
+    for (low, high), mine, among in ((smaller, live, early), (larger, live[np.isin(live, early)], at)):
+        n = (high - low)[mine]
+        for part in np.split(at[: len(mine)], np.flatnonzero(np.diff(np.cumsum(n) >> 20)) + 1):
+            a, b = np.repeat(mine[part], n[part]), among[spread(low[mine[part]], n[part])]
+            some = np.flatnonzero((place[b] <= place[a]) & (a != b))
+            some = some[_may_match(x, a[some], b[some])]
+            found.append((a[some], b[some]))
+    a, b = (np.concatenate([pair[i] for pair in found]) for i in (0, 1))
+    if not every:
+        order = np.lexsort((place[b], a))
+        a, b = a[order], b[order]
+        kept = (place[a] == place[b]) | (np.diff(a, prepend=-1) != 0)
+        a, b = a[kept], b[kept]
+    return a, b
+
+
+def _candidates(sets: DataFrame, bits: int, again: DataFrame | None = None) -> DataFrame:
+    """Pairs of lines that may be similar, by document and line number.
+
+    Each line is paired with the earliest such line under each of its rare words
+    or, if its set is among those to look at ``again``, with all earlier ones.
+    """
+    broadcast = sets.sparkSession.sparkContext.broadcast
+    wanted = None
+    if again is not None:
+        rare = again.select(F.explode(F.col("rare").cast("array<long>")).alias("word"))
+        wanted = broadcast((bit_filter(again, "set_id"), bit_filter(rare, "word")))
+
+    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            column = lambda name: batch[name].to_numpy()
+            offsets = batch["rare"].offsets.to_numpy()
+            n = np.diff(offsets)
+            entries = np.zeros(int(n.sum()), _ENTRY)
+            word = batch["rare"].values.to_numpy()[offsets[0] : offsets[-1]]
+            entries["word"] = word.view(np.uint32)
+            for name in ("line", "doc_id", "size"):
+                entries[name] = np.repeat(column(name), n)
+            entries["sketch"] = np.repeat(np.stack([column("sketch"), column("sketch2")], 1).view(np.uint64), n, 0)
+            entries["rest"] = np.repeat(column("shared"), n) - spread(np.zeros(len(n), np.int64), n)
+            if wanted:
+                entries["open"] = np.repeat(wanted.value[0].has(column("set_id")), n)
+                entries = entries[wanted.value[1].has(word.astype(np.int64))]
+            entries = entries[np.argsort(entries["word"])]
+            found, cuts = np.unique(entries["word"] >> np.uint32(32 - bits), return_index=True)
+            # Bytes of equal weight stand together, which compresses well.
+            parts = [x.view(np.uint8).reshape(-1, _ENTRY.itemsize).T.tobytes() for x in np.split(entries, cuts[1:])]
+            yield pa.RecordBatch.from_arrays([pa.array(found.astype(np.int64)), pa.array(parts[: len(found)], pa.binary())], ["shard", "entries"])
+
+    def meet(rows: pa.Table) -> pa.Table:
+        parts = [np.frombuffer(x.as_buffer(), np.uint8).reshape(_ENTRY.itemsize, -1).T for x in rows["entries"]]
+        x = np.ascontiguousarray(np.concatenate(parts)).view(_ENTRY).ravel()
+        a, b = _earlier_matches(x, wanted is not None)
+        return pa.table({f"{side}_{name}": pa.array(x[name][i].astype(np.int64)) for side, i in (("a", a), ("b", b)) for name in ("doc_id", "line")})
+
+    flat = sets.select("set_id", "first.doc_id", F.col("first.line").cast("int").alias("line"), "size", "shared", "sketch", "sketch2", "rare")
+    packed = flat.mapInArrow(pack, "shard long, entries binary")
+    return packed.groupBy("shard").applyInArrow(meet, "a_doc_id long, a_line long, b_doc_id long, b_line long").distinct()
 
 
 def repeated_lines(documents: DataFrame, least_words: int = 1) -> DataFrame:
@@ -51,55 +180,73 @@ def repeated_lines(documents: DataFrame, least_words: int = 1) -> DataFrame:
     bits = shard_bits(documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0)
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from pack_counts((_line_words(x["text"])[0] for x in blocks(batches, "text")), bits)
+        yield from pack_counts((Words(x["text"], NOT_SPACE).hash for x in blocks(batches, "text")), bits)
 
     files = save_counts(keyed.select("text").mapInArrow(count, PACKED), bits, work_dir(spark, "line-words"), "words")
 
     def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader = CountReader(files)
         for block in blocks(batches, "text"):
-            hashes, line, row, number, words = _line_words(block["text"])
-            distinct, which = np.unique(hashes, return_inverse=True)
-            times = reader.find(distinct)[1][which]
-            size = np.bincount(line, minlength=len(row))
-            shared = np.bincount(line[times > 1], minlength=len(row))
-            live = (words >= least_words) & (100 * shared >= SIMILARITY * size)
-            sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(hashes))])
-            ends = np.cumsum(size)
-            set_id = mix(sums[ends] - sums[ends - size] + size.astype(np.uint64))
-            mine = np.flatnonzero(live[line] & (times > 1))
-            mine = mine[np.lexsort((hashes[mine], times[mine], line[mine]))]
-            live = np.flatnonzero(live)
-            at = pa.array(row[live])
+            x = _Lines(block["text"], reader)
+            shared = np.add.reduceat(x.times > 1, x.first[:-1], dtype=np.int64) if len(x.row) else x.size
+            # Similar lines have so many words in common that they meet among these.
+            rare = shared - -(-x.size * SIMILARITY // 100) + 1
+            live = np.flatnonzero((x.words >= least_words) & (rare > 0))
+            rare = rare[live]
+            words = x.hash[spread((x.first[1:] - shared)[live], rare)].astype(np.uint32).view(np.int32)
+            at = pa.array(x.row[live])
             yield pa.RecordBatch.from_arrays([
-                block["row_hash"].take(at), block["doc_id"].take(at), pa.array(number[live]), pa.array(words[live]),
-                pa.array(set_id[live].view(np.int64)), pa.array(size[live]),
-                as_lists(hashes[mine], np.append(np.searchsorted(line[mine], live), len(mine))),
-            ], ["row_hash", "doc_id", "line", "words", "set_id", "size", "members"])
+                block["row_hash"].take(at), block["doc_id"].take(at),
+                *(pa.array(v[live]) for v in (x.number, x.words, x.set_id)),
+                *(pa.array(v[live].astype(np.int32)) for v in (x.size, shared)), *(pa.array(v[live].view(np.int64)) for v in x.sketches()),
+                pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(rare)).astype(np.int32)), pa.array(words)),
+            ], ["row_hash", "doc_id", "line", "words", "set_id", "size", "shared", "sketch", "sketch2", "rare"])
 
-    kind = "row_hash long, doc_id long, line long, words long, set_id long, size long, members array<long>"
+    kind = "row_hash long, doc_id long, line long, words long, set_id long, size int, shared int, sketch long, sketch2 long, rare array<int>"
     lines = written(keyed.mapInArrow(describe, kind), "lines")
     place = F.struct("doc_id", "line", "row_hash")
-    sets = written(lines.groupBy("set_id").agg(F.min(place).alias("first"), F.first("size").alias("size"), F.first("members").alias("members")), "line-sets")
+    same = [F.first(c).alias(c) for c in ("size", "shared", "sketch", "sketch2", "rare")]
+    sets = written(lines.groupBy("set_id").agg(F.min(place).alias("first"), *same), "line-sets")
+    # One or two words are similar only to the same words, which are one set already.
+    listed = sets.where("size > 2")
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
             yield part.select(["src"]).filter(pa.array(similar(part)))
 
-    def matched(pairs: DataFrame) -> DataFrame:
-        pairs = pairs.select(F.col("a.set_id").alias("src"), F.col("b.set_id").alias("dst")).distinct()
-        return with_members(pairs, sets).mapInArrow(compare, "src long").distinct()
+    def matched(found: DataFrame, label: str, every: bool) -> tuple[DataFrame, DataFrame]:
+        """Pairs of a set and the earliest one or ``every`` one among its candidates, and the sets that are similar to theirs."""
+        side = lambda x: listed.select(F.col("first.doc_id").alias(f"{x}_doc_id"), F.col("first.line").alias(f"{x}_line"), F.struct("first", "set_id").alias(x))
+        both = found.join(side("a"), ["a_doc_id", "a_line"]).join(side("b"), ["b_doc_id", "b_line"]).where("a.set_id != b.set_id")
+        later, earlier = F.greatest("a", "b"), F.least("a", "b")
+        both = both.select(later.alias("later"), earlier.alias("earlier"))
+        pairs = written(both.distinct() if every else both.groupBy("later").agg(F.min("earlier").alias("earlier")), f"{label}-pairs")
+        ends = pairs.select(F.explode(F.array("later", "earlier")).alias("x")).select("x.first.row_hash", F.col("x.set_id").bitwiseXOR(F.col("x.first.row_hash")).alias("set_there"))
+        wanted = spark.sparkContext.broadcast((bit_filter(ends, "row_hash"), bit_filter(ends, "set_there")))
 
-    # One or two words are similar only to the same words, which are one set already.
-    keys = prefix_keys(sets.where("size > 2"), "first")
-    earliest = keys.groupBy("member", "class", "other").agg(F.min(F.struct("first", "set_id", "size", "rest")).alias("_one"))
-    earliest = written(earliest.select("member", "class", "other", "_one.*"), "earliest-lines")
-    earlier = F.col("b.first") < F.col("a.first")
-    settled = written(matched(keys.alias("a").join(earliest.alias("b"), meeting("a", "b") & earlier)), "settled-lines")
-    open_keys = keys.join(settled.withColumnRenamed("src", "set_id"), "set_id", "left_anti")
-    rest = written(matched(open_keys.alias("a").join(keys.alias("b"), meeting("a", "b") & earlier)), "later-lines")
-    later = settled.unionByName(rest).select(F.col("src").alias("set_id"), F.lit(True).alias("_later"))
-    told = lines.drop("members", "size").join(sets.select("set_id", "first"), "set_id").join(later, "set_id", "left")
+        def members(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            rows, there = wanted.value
+            for batch in batches:
+                for block in blocks([batch.filter(pa.array(rows.has(batch["row_hash"].to_numpy())))], "text"):
+                    x = _Lines(block["text"])
+                    some = np.flatnonzero(there.has(x.set_id ^ block["row_hash"].to_numpy()[x.row]))
+                    cuts = np.append(0, np.cumsum(x.size[some]))
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(x.set_id[some]), pa.array(x.size[some]), as_lists(x.hash[spread(x.first[some], x.size[some])], cuts)],
+                        ["set_id", "size", "members"],
+                    )
+
+        full = keyed.select("row_hash", "text").mapInArrow(members, "set_id long, size long, members array<long>")
+        full = written(full.dropDuplicates(["set_id"]), f"{label}-members")
+        pairs = pairs.select(F.col("later.set_id").alias("src"), F.col("earlier.set_id").alias("dst"))
+        return pairs, written(with_members(pairs, full).mapInArrow(compare, "src long").distinct(), label)
+
+    pairs, settled = matched(_candidates(listed, bits), "settled-lines", False)
+    unsettled = pairs.select(F.col("src").alias("set_id")).distinct().join(settled.withColumnRenamed("src", "set_id"), "set_id", "left_anti")
+    unsettled = written(unsettled, "unsettled-lines")
+    _, rest = matched(_candidates(listed, bits, listed.join(unsettled, "set_id", "left_semi")), "later-lines", True)
+    later = settled.union(rest).distinct().select(F.col("src").alias("set_id"), F.lit(True).alias("_later"))
+    told = lines.select("row_hash", "doc_id", "line", "words", "set_id").join(sets.select("set_id", "first"), "set_id").join(later, "set_id", "left")
     return told.where(F.col("_later") | (place != F.col("first"))).select("row_hash", "line", "words").distinct()
 
 
@@ -116,7 +263,7 @@ def document_lines(spark: SparkSession, root: str) -> DataFrame:
     found = repeated_lines(documents).groupBy("row_hash").agg(
         F.array_sort(F.collect_list("line")).alias("removed"), F.sum("words").alias("words_removed")
     )
-    n_lines = F.coalesce(F.length("text") - F.length(F.translate("text", "\n", "")) + 1, F.lit(0)).cast("long")
+    n_lines = F.coalesce(F.octet_length("text") - F.octet_length(F.replace("text", F.lit("\n"), F.lit(""))) + 1, F.lit(0)).cast("long")
     keyed = documents.select("doc_id", F.xxhash64("doc_id", "text").alias("row_hash"), n_lines.alias("n_lines"))
     removed = F.coalesce("removed", F.array().cast("array<long>"))
     return keyed.join(found, "row_hash", "left").select(
