@@ -13,32 +13,51 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from venuelens.llm.hash_counts import (
-    PACKED, CountFiles, CountReader, map_file, pack_counts, save_arrays, save_counts, shard_bits, unpack_counts,
+    PACKED, CountFiles, CountReader, Shard, as_codes, from_planes, map_file, pack_counts, save_arrays, save_counts, shard_bits,
+    to_planes,
 )
 from venuelens.llm.quality import held_out
 from venuelens.llm.tables import read
 from venuelens.llm.words import NOT_SPACE, Words, blocks, mix
-from venuelens.sources.sinks import work_dir
+from venuelens.sources.sinks import released_shuffles, work_dir
 
 END = np.uint64(1)
 _RANGE_BITS = 18
-_LOW = np.uint64(0xFFFFFFFF)
+#: Each block of texts visits most files, so larger blocks spend less time on each file.
+_BLOCK_BYTES = 4 << 20
 #: Per word or pair: how often another word follows, how many distinct words follow once, twice, more often, and precede it.
 _FIGURES = np.dtype([("total", "<i8"), ("ones", "<i4"), ("twos", "<i4"), ("more", "<i4"), ("before", "<i4")])
-_INVERSE = [pow(int(x), -1, 1 << 64) for x in (0xBF58476D1CE4E5B9, 0x94D049BB133111EB)]
+_FACTORS = (0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
 
 
-def _unmix(x: np.ndarray) -> np.ndarray:
-    """Undo :func:`~venuelens.llm.words.mix`."""
-    x = x ^ (x >> np.uint64(31)) ^ (x >> np.uint64(62))
-    x = x * np.uint64(_INVERSE[1])
-    x = x ^ (x >> np.uint64(27)) ^ (x >> np.uint64(54))
-    x = x * np.uint64(_INVERSE[0])
-    return x ^ (x >> np.uint64(30)) ^ (x >> np.uint64(60))
+def _id_bits(n: int) -> int:
+    """Bits for ids below ``n``, with one more value for unknown ones."""
+    return max(1, n.bit_length())
+
+
+def _join(before: np.ndarray, ids: np.ndarray, bits: int) -> np.ndarray:
+    """Keys that join two ids of so many bits each, scrambled one to one within their first ``2 * bits`` bits."""
+    mask, half, unused = np.uint64((1 << 2 * bits) - 1), np.uint64(bits), np.uint64(64 - 2 * bits)
+    one = np.uint64((1 << bits) - 1)
+    x = (before.astype(np.uint64) & one) << half | ids.astype(np.uint64) & one
+    for factor in _FACTORS:
+        x = (x ^ x >> half) * np.uint64(factor) & mask
+    return (x ^ x >> half) << unused
+
+
+def _parts(keys: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Undo :func:`_join`."""
+    mask, half = np.uint64((1 << 2 * bits) - 1), np.uint64(bits)
+    x = keys >> np.uint64(64 - 2 * bits)
+    for factor in reversed(_FACTORS):
+        x = (x ^ x >> half) * np.uint64(pow(factor, -1, 1 << 64)) & mask
+    x = x ^ x >> half
+    return x >> half, x & np.uint64((1 << bits) - 1)
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -47,23 +66,28 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(words.hash, words.first[1:], END), words.first[1:] + np.arange(len(texts))
 
 
-def _look_up(reader: CountReader, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _look_up(reader: CountReader, keys: np.ndarray, figures: FigureReader | None = None) -> tuple[np.ndarray, ...]:
+    """Ids of the keys, their counts and, if asked for, their figures."""
     distinct, which = np.unique(keys, return_inverse=True)
-    rank, count = reader.find(distinct)
-    return rank[which], count[which]
+    found = reader.find(distinct)
+    if figures:
+        found = *found, figures.find(found[0])
+    return tuple(x[which] for x in found)
 
 
-def _link(reader: CountReader, keys: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Ids of words or pairs, the id before each, their counts, and keys that join each id to the one before.
+def _before(values: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The value before each one; the last value stands before the first of each text."""
+    before = np.roll(values, 1)
+    before[[*(ends[:-1] + 1), -1]] = values[-1]
+    return before
 
-    The last key, before and after, is that of the start of a text.  An id is -1
-    if the key is unknown; no known key is made of that.
+
+def _link(reader: CountReader, ids: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Keys that join each id of a word or pair to the one before; the last id and key are those of the start of a text.
+
+    An id is -1 if its key is unknown; no known key is made of that.
     """
-    ids, counts = _look_up(reader, keys)
-    before = np.roll(ids, 1)
-    before[[*(ends[:-1] + 1), -1]] = ids[-1]
-    joined = mix(before.astype(np.uint64) << np.uint64(32) | ids.astype(np.uint64) & _LOW)
-    return ids[:-1], before[:-1], counts[:-1], joined
+    return _join(_before(ids, ends), ids, _id_bits(len(reader.files)))
 
 
 def discounts(of: np.ndarray) -> np.ndarray:
@@ -92,17 +116,22 @@ class FigureReader:
         self.files, self.open = figures.ranges, {}
 
     def find(self, ids: np.ndarray) -> np.ndarray:
-        """Figures of each id, zeros for unknown ones."""
-        distinct, which = np.unique(ids, return_inverse=True)
-        out = np.zeros(len(distinct), _FIGURES)
-        number = distinct >> _RANGE_BITS
+        """Figures of ascending ids, zeros for unknown ones (-1), which may stand anywhere."""
+        out = np.zeros(len(ids), _FIGURES)
+        known = np.flatnonzero(ids >= 0)
+        ids = ids[known]
+        number = ids >> _RANGE_BITS
         cuts = np.flatnonzero(np.append(True, number[1:] != number[:-1])).tolist() if len(ids) else []
-        for a, b in zip(cuts, [*cuts[1:], len(distinct)]):
+        for a, b in zip(cuts, [*cuts[1:], len(ids)]):
             if (n := int(number[a])) in self.files:
                 if n not in self.open:
-                    self.open[n] = map_file(self.files[n]).view(_FIGURES)
-                out[a:b] = self.open[n][distinct[a:b] & ((1 << _RANGE_BITS) - 1)]
-        return out[which]
+                    data = map_file(self.files[n])
+                    end = 8 + _FIGURES.itemsize * int(data[:8].view(np.int64)[0])
+                    table = data[8:end].view(_FIGURES)
+                    self.open[n] = table, data[end:].view(np.min_scalar_type(len(table) - 1))
+                table, codes = self.open[n]
+                out[known[a:b]] = table[codes[ids[a:b] & ((1 << _RANGE_BITS) - 1)]]
+        return out
 
 
 @dataclass
@@ -136,17 +165,18 @@ def train(texts: DataFrame) -> TripleModel:
             readers = [CountReader(x) for x in known]
 
             def keys() -> Iterator[np.ndarray]:
-                for block in blocks(batches, "text"):
+                for block in blocks(batches, "text", _BLOCK_BYTES):
                     tokens, ends = _tokens(block["text"])
                     found = np.append(tokens, END)
                     for reader in readers:
-                        found = _link(reader, found, ends)[-1]
+                        found = _link(reader, _look_up(reader, found)[0], ends)
                     # Texts start with a pair of marks, which needs an id; the counts of pairs are not used.
                     yield found if len(known) == 1 else found[:-1]
 
             yield from pack_counts(keys(), bits)
 
-        files = save_counts(texts.mapInArrow(pack, PACKED), bits, folder, name)
+        key_bits = 2 * _id_bits(len(known[-1])) if known else 64
+        files = save_counts(texts.mapInArrow(pack, PACKED), bits, folder, name, key_bits)
         if len(known) < 2 and len(files) >= 1 << 32:
             raise ValueError(f"more than 2**32 distinct {name} can't be joined in 64 bits")
         return files
@@ -171,13 +201,15 @@ def _save_figures(spark: SparkSession, joined: CountFiles, times: Figures | None
     A key counts as often as its file says or, given ``times``, as it has distinct ids before it.
     """
 
+    bits, key_bits = joined.bits, joined.key_bits
+
     def split(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader = FigureReader(times) if times else None
-        for file, n, first in (x.values() for batch in batches for x in batch.to_pylist()):
-            data = map_file(file)
-            counts = reader.find(np.arange(first, first + n))["before"] if reader else data[8 * n :].view(np.uint32)
-            both, counts = _unmix(data[: 8 * n].view(np.uint64)[counts > 0]), counts[counts > 0]
-            for second, ids in ((False, both >> np.uint64(32)), (True, both & _LOW)):
+        for shard, file, n, first in (x.values() for batch in batches for x in batch.to_pylist()):
+            data = Shard(file, shard, n, bits, key_bits)
+            counts = reader.find(np.arange(first, first + n))["before"] if reader else data.counts()
+            both, counts = _parts(data.keys()[counts > 0], key_bits // 2), counts[counts > 0]
+            for second, ids in enumerate(both):
                 order = np.argsort(ids)
                 ids, mine = ids[order].astype(np.uint32), counts[order].astype(np.uint32)
                 cuts = np.flatnonzero(np.append(True, ids[1:] >> _RANGE_BITS != ids[:-1] >> _RANGE_BITS)).tolist() if len(ids) else []
@@ -185,42 +217,46 @@ def _save_figures(spark: SparkSession, joined: CountFiles, times: Figures | None
                 for i in range(0, len(spans), 64):
                     part = spans[i : i + 64]
                     yield pa.RecordBatch.from_arrays([
-                        pa.array([int(ids[a] >> _RANGE_BITS) for a, _ in part], pa.int64()), pa.array([second] * len(part)),
-                        pa.array([ids[a:b].tobytes() for a, b in part], pa.binary()),
-                        pa.array([b"" if second else mine[a:b].tobytes() for a, b in part], pa.binary()),
+                        pa.array([int(ids[a] >> _RANGE_BITS) for a, _ in part], pa.int64()), pa.array([bool(second)] * len(part)),
+                        pa.array([to_planes(ids[a:b]) for a, b in part], pa.binary()),
+                        pa.array([b"" if second else to_planes(mine[a:b]) for a, b in part], pa.binary()),
                     ], ["range", "second", "ids", "counts"])
 
     def save(rows: pa.Table) -> pa.Table:
         number, size = rows["range"][0].as_py(), 1 << _RANGE_BITS
         figures = np.zeros(size, _FIGURES)
-        for second, ids, counts in zip(rows["second"].to_pylist(), rows["ids"], rows["counts"]):
-            at = np.frombuffer(ids.as_buffer(), np.uint32) & np.uint32(size - 1)
-            if second:
-                figures["before"] += np.bincount(at, minlength=size).astype(np.int32)
-                continue
-            n = np.frombuffer(counts.as_buffer(), np.uint32)
-            figures["total"] += np.bincount(at, n, size).astype(np.int64)
-            for k, part in (("ones", n == 1), ("twos", n == 2), ("more", n > 2)):
-                figures[k] += np.bincount(at[part], minlength=size).astype(np.int32)
+        join = lambda column, some: np.concatenate([np.zeros(0, np.uint32), *(from_planes(x, np.uint32) for x in rows.filter(some)[column])])
+        second = rows["second"]
+        figures["before"] = np.bincount(join("ids", second) & np.uint32(size - 1), minlength=size)
+        at, n = join("ids", pc.invert(second)) & np.uint32(size - 1), join("counts", pc.invert(second))
+        figures["total"] = np.bincount(at, n, size)
+        for k, part in (("ones", n == 1), ("twos", n == 2), ("more", n > 2)):
+            figures[k] = np.bincount(at[part], minlength=size)
         of = np.bincount(np.minimum(figures["before"], 5), minlength=6)
+        # Most ids have the same few figures, so each of these is listed once.
+        a, b, c = figures.view(np.uint64).reshape(-1, 3).T
+        _, row, which = np.unique(mix(mix(mix(a) + b) + c), return_index=True, return_inverse=True)
+        file = save_arrays(folder, f"{name}-{number}", np.array([len(row)]), figures[row], as_codes(which, len(row)))
         return pa.table({
-            "range": pa.array([number], pa.int64()), "file": [save_arrays(folder, f"{name}-{number}", figures)],
+            "range": pa.array([number], pa.int64()), "file": [file],
             "of": pa.array([of[1:5].tolist()], pa.list_(pa.int64())), "more": pa.array([of[3:].sum()], pa.int64()),
         })
 
     first = np.cumsum([0, *(n for _, _, n in joined.shards)]).tolist()
-    files = spark.createDataFrame([(file, n, at) for (_, file, n), at in zip(joined.shards, first)], "file string, n long, first long")
+    files = spark.createDataFrame([(*shard, at) for shard, at in zip(joined.shards, first)], "shard long, file string, n long, first long")
     ids = files.mapInArrow(split, "range long, second boolean, ids binary, counts binary")
-    saved = ids.groupBy("range").applyInArrow(save, "range long, file string, of array<long>, more long").collect()
+    with released_shuffles(spark):
+        saved = ids.groupBy("range").applyInArrow(save, "range long, file string, of array<long>, more long").collect()
     return Figures({r.range: r.file for r in saved}, np.sum([r.of for r in saved] or [[0] * 4], axis=0), sum(r.more for r in saved))
 
 
 def _totals(spark: SparkSession, files: CountFiles) -> np.ndarray:
     """The sum of all counts, and how many are 1, 2, 3 and 4."""
+    bits, key_bits = files.bits, files.key_bits
 
     def add(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for file, n in (x.values() for batch in batches for x in batch.select(["file", "n"]).to_pylist()):
-            counts = map_file(file)[8 * n :].view(np.uint32)
+        for shard, file, n in (x.values() for batch in batches for x in batch.to_pylist()):
+            counts = Shard(file, shard, n, bits, key_bits).counts()
             found = [int(counts.sum(dtype=np.int64)), *(int((counts == k).sum()) for k in (1, 2, 3, 4))]
             yield pa.RecordBatch.from_arrays([pa.array([x], pa.int64()) for x in found], list("abcde"))
 
@@ -248,12 +284,13 @@ class TripleScorer:
         """Tokens, known tokens, base score and log10 probability of each text."""
         model = self.model
         tokens, ends = _tokens(texts)
-        word, word_before, known, keys = _link(self.words, np.append(tokens, END), ends)
-        pair, pair_before, _, keys = _link(self.pairs, keys, ends)
-        before = self.of_words.find(word)["before"]
+        word, known, of_word = _look_up(self.words, np.append(tokens, END), self.of_words)
+        pair, _, of_pair = _look_up(self.pairs, _link(self.words, word, ends), self.of_pairs)
+        times = _look_up(self.triples, _link(self.pairs, pair, ends)[:-1])[1]
+        before, known = of_word["before"][:-1], known[:-1]
         chance = (before - model.word_discounts[np.minimum(before, 3)]) / max(1, model.n_pairs) + model.unseen
-        chance = _discounted(self.of_pairs.find(pair)["before"], self.of_words.find(word_before), model.pair_discounts, chance)
-        chance = _discounted(_look_up(self.triples, keys[:-1])[1], self.of_pairs.find(pair_before), model.triple_discounts, chance)
+        chance = _discounted(of_pair["before"][:-1], _before(of_word, ends)[:-1], model.pair_discounts, chance)
+        chance = _discounted(times, _before(of_pair, ends)[:-1], model.triple_discounts, chance)
         base = np.log10((known + 1) / ((model.n_tokens + len(model.words) + 1)))
         starts = np.append(0, ends[:-1] + 1)
         add = lambda x: np.add.reduceat(x, starts) if len(starts) else x
@@ -268,7 +305,7 @@ def score_texts(documents: DataFrame, model: TripleModel) -> DataFrame:
     def score(texts: pa.Array) -> pa.Array:
         if not held:
             held.append(TripleScorer(shared.value))
-        parts = [held[0].score(x["text"]) for x in blocks([pa.RecordBatch.from_arrays([texts], ["text"])], "text")]
+        parts = [held[0].score(x["text"]) for x in blocks([pa.RecordBatch.from_arrays([texts], ["text"])], "text", _BLOCK_BYTES)]
         columns = [np.concatenate(x) for x in zip(*parts)] if parts else [np.zeros(0, t) for t in (int, int, float, float)]
         return pa.StructArray.from_arrays(list(map(pa.array, columns)), ["n_tokens", "n_known", "base_score", "score"])
 

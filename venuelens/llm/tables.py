@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from venuelens.sources.sinks import work_dir
+from venuelens.sources.sinks import released_shuffles, work_dir
 
 
 def read(spark: SparkSession, root: str, table: str) -> DataFrame:
@@ -18,5 +18,6 @@ def written(df: DataFrame, label: str) -> DataFrame:
     the loss of an executor, and Spark knows the table's size when it picks joins.
     """
     path = work_dir(df.sparkSession, label)
-    df.write.parquet(path)
+    with released_shuffles(df.sparkSession):
+        df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
