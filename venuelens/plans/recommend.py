@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from venuelens.operators.frame import numbered
+from venuelens.operators.matches import best_products, pack_products
 from venuelens.sources import read_table, write_table
 from venuelens.sources.schemas import BUSINESSES, REVIEWS, USERS
 from venuelens.sources.sinks import work_dir
@@ -22,10 +23,6 @@ def recommend(ratings: DataFrame, scratch: str, k: int = 10, rank: int = 16, see
     business by one user count as their mean, and one without stars as neutral praise.
     Returns ``user_id``, ``business_id``, ``rank`` and ``score``, the expected preference.
     Intermediate tables go to the folder ``scratch``.
-
-    A user who reviewed many businesses may find all of them at the top.  So users are
-    served in groups by the number of their reviews, which quadruples from group to group,
-    and each group is given as many more suggestions as its members may lose.
     """
     spark = ratings.sparkSession
 
@@ -43,14 +40,10 @@ def recommend(ratings: DataFrame, scratch: str, k: int = 10, rank: int = 16, see
     als = ALS(userCol="user", itemCol="business", ratingCol="liking", implicitPrefs=True, rank=rank, alpha=10.0, regParam=0.1, maxIter=8, seed=seed)
     model = als.fit(numbers)
 
-    size = F.ceil(F.log2(F.count("*")) / 2).cast("int").alias("size")
-    sized = stored(numbers.groupBy("user").agg(size), "sizes")
-    found = None
-    for (step,) in sized.select("size").distinct().orderBy("size").collect():
-        some = model.recommendForUserSubset(sized.where(F.col("size") == step), k + 4**step)
-        found = some if found is None else found.unionByName(some)
-    suggested = found.select("user", F.explode("recommendations").alias("r")).select("user", "r.business", F.col("r.rating").alias("score"))
-    new = suggested.join(numbers, ["user", "business"], "left_anti").join(businesses, "business")
+    packed = stored(pack_products(model.itemFactors.withColumnRenamed("features", "vector")), "vectors")
+    seen = numbers.groupBy(F.col("user").alias("id")).agg(F.collect_list("business").alias("seen"))
+    asking = stored(model.userFactors.withColumnRenamed("features", "vector").join(seen, "id"), "asking")
+    new = best_products(asking, packed, k).withColumnRenamed("product", "business").join(businesses, "business")
     order = F.row_number().over(Window.partitionBy("user").orderBy(F.desc("score"), "business_id"))
     best = new.withColumn("rank", order).where(F.col("rank") <= k)
     return best.join(users, "user").select("user_id", "business_id", "rank", "score")
