@@ -15,7 +15,7 @@ import pyarrow as pa
 import pytest
 
 from venuelens.llm import (
-    decontamination, language, language_model, line_dedup, mixing, near_duplicates, quality, token_counts, token_files,
+    decontamination, language, language_model, line_dedup, mixing, near_duplicates, quality, tables, token_counts, token_files,
     vector_search,
 )
 from venuelens.sources.sinks import work_dir
@@ -132,6 +132,17 @@ def test_repeated_lines_match_brute_force(spark, docs, empty):
     assert line_dedup.remove_lines("a\nb\nc", [1]) == "a\nc"
 
 
+def test_lines_of_large_tables_are_compared_in_rounds(spark, docs, monkeypatch):
+    """As many parts as for 200 MB of text: each round holds some of them, and together they find the same lines."""
+    once = {tuple(x) for x in line_dedup.repeated_lines(docs).collect()}
+    stored = []
+    monkeypatch.setattr(line_dedup, "shard_bits", lambda n_bytes: 5)
+    monkeypatch.setattr(line_dedup, "written", lambda df, label: stored.append((label, found := tables.written(df, label))) or found)
+    assert {tuple(x) for x in line_dedup.repeated_lines(docs).collect()} == once and once
+    pairs = [found.count() for label, found in stored if label == "line-pairs"]
+    assert len(pairs) == 8 and max(pairs) < sum(pairs[:4])
+
+
 def test_line_comparison_writes_less_than_the_texts(spark):
     r = random.Random(9)
     pool = ["".join(r.choice("abcdefgh") for _ in range(6)) for _ in range(40000)]

@@ -26,8 +26,10 @@ from venuelens.sources.sinks import work_dir
 
 #: A line under one of its rare words; ``rest`` counts the shared words from this one on.
 _ENTRY = np.dtype([
-    ("word", "<u4"), ("line", "<i4"), ("doc_id", "<i8"), ("size", "<i4"), ("rest", "<i4"), ("sketch", "<u8", 2), ("open", "?"),
+    ("word", "<u4"), ("line", "<i4"), ("doc_id", "<i8"), ("set_id", "<i8"), ("size", "<i4"), ("rest", "<i4"), ("sketch", "<u8", 2), ("open", "?"),
 ])
+#: Entries of large tables are compared in so many rounds, each with its own words, so that few are on disk at once.
+_ROUNDS = 4
 
 
 class _Lines:
@@ -121,8 +123,26 @@ def _earlier_matches(x: np.ndarray, every: bool) -> tuple[np.ndarray, np.ndarray
     return a, b
 
 
+def _packed_words(words: np.ndarray, cuts: np.ndarray) -> pa.Array:
+    """Lists of 32-bit words as binary values, which Spark passes on whole."""
+    return pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, pa.py_buffer((4 * cuts).astype(np.int32)), pa.py_buffer(words.astype(np.uint32))])
+
+
+def _unpacked_words(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """All words of a column of :func:`_packed_words`, and how many each row has."""
+    column = column.cast(pa.large_binary())
+    offsets = np.frombuffer(column.buffers()[1], np.int64)[column.offset : column.offset + len(column) + 1]
+    return np.frombuffer(column.buffers()[2], np.uint8)[offsets[0] : offsets[-1]].view(np.uint32), np.diff(offsets) // 4
+
+
+def _rare_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        if batch.num_rows:
+            yield pa.RecordBatch.from_arrays([pa.array(np.unique(_unpacked_words(batch["rare"])[0]).astype(np.int64))], ["word"])
+
+
 def _candidates(sets: DataFrame, bits: int, again: DataFrame | None = None) -> DataFrame:
-    """Pairs of lines that may be similar, by document and line number.
+    """Pairs ``a`` and ``b`` of lines that may be similar, each by document, line number and set.
 
     Each line is paired with the earliest such line under each of its rare words
     or, if its set is among those to look at ``again``, with all earlier ones.
@@ -130,25 +150,28 @@ def _candidates(sets: DataFrame, bits: int, again: DataFrame | None = None) -> D
     broadcast = sets.sparkSession.sparkContext.broadcast
     wanted = None
     if again is not None:
-        rare = again.select(F.explode(F.col("rare").cast("array<long>")).alias("word"))
+        rare = sets.join(again, "set_id", "left_semi").select("rare").mapInArrow(_rare_words, "word long")
         wanted = broadcast((bit_filter(again, "set_id"), bit_filter(rare, "word")))
+    rounds = _ROUNDS if bits > 3 else 1
 
-    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            column = lambda name: batch[name].to_numpy()
-            offsets = batch["rare"].offsets.to_numpy()
-            n = np.diff(offsets)
-            entries = np.zeros(int(n.sum()), _ENTRY)
-            word = batch["rare"].values.to_numpy()[offsets[0] : offsets[-1]]
-            entries["word"] = word.view(np.uint32)
-            for name in ("line", "doc_id", "size"):
-                entries[name] = np.repeat(column(name), n)
-            entries["sketch"] = np.repeat(np.stack([column("sketch"), column("sketch2")], 1).view(np.uint64), n, 0)
-            entries["rest"] = np.repeat(column("shared"), n) - spread(np.zeros(len(n), np.int64), n)
+    def pack(batches: Iterable[pa.RecordBatch], turn: int) -> Iterator[pa.RecordBatch]:
+        for batch in (x for x in batches if x.num_rows):
+            word, n = _unpacked_words(batch["rare"])
+            mine = (word >> np.uint32(32 - bits)) % rounds == turn
             if wanted:
-                entries["open"] = np.repeat(wanted.value[0].has(column("set_id")), n)
-                entries = entries[wanted.value[1].has(word.astype(np.int64))]
-            entries = entries[np.argsort(entries["word"])]
+                mine &= wanted.value[1].has(word.astype(np.int64))
+            mine = np.flatnonzero(mine)
+            mine = mine[np.argsort(word[mine])]
+            row = np.repeat(np.arange(len(n)), n)[mine]
+            entries = np.zeros(len(mine), _ENTRY)
+            entries["word"] = word[mine]
+            for name in ("line", "doc_id", "set_id", "size"):
+                entries[name] = batch[name].to_numpy()[row]
+            for i, name in enumerate(("sketch", "sketch2")):
+                entries["sketch"][:, i] = batch[name].to_numpy().view(np.uint64)[row]
+            entries["rest"] = batch["shared"].to_numpy()[row] - (mine - (np.cumsum(n) - n)[row])
+            if wanted:
+                entries["open"] = wanted.value[0].has(batch["set_id"].to_numpy())[row]
             found, cuts = np.unique(entries["word"] >> np.uint32(32 - bits), return_index=True)
             # Bytes of equal weight stand together, which compresses well.
             parts = [x.view(np.uint8).reshape(-1, _ENTRY.itemsize).T.tobytes() for x in np.split(entries, cuts[1:])]
@@ -158,11 +181,20 @@ def _candidates(sets: DataFrame, bits: int, again: DataFrame | None = None) -> D
         parts = [np.frombuffer(x.as_buffer(), np.uint8).reshape(_ENTRY.itemsize, -1).T for x in rows["entries"]]
         x = np.ascontiguousarray(np.concatenate(parts)).view(_ENTRY).ravel()
         a, b = _earlier_matches(x, wanted is not None)
-        return pa.table({f"{side}_{name}": pa.array(x[name][i].astype(np.int64)) for side, i in (("a", a), ("b", b)) for name in ("doc_id", "line")})
+        different = x["set_id"][a] != x["set_id"][b]
+        sides = (("a", a[different]), ("b", b[different]))
+        return pa.table({f"{side}_{name}": pa.array(x[name][i].astype(np.int64)) for side, i in sides for name in ("doc_id", "line", "set_id")})
 
     flat = sets.select("set_id", "first.doc_id", F.col("first.line").cast("int").alias("line"), "size", "shared", "sketch", "sketch2", "rare")
-    packed = flat.mapInArrow(pack, "shard long, entries binary")
-    return packed.groupBy("shard").applyInArrow(meet, "a_doc_id long, a_line long, b_doc_id long, b_line long").distinct()
+    place = lambda side: F.struct(*(F.col(f"{side}_{name}").alias(name) for name in ("doc_id", "line", "set_id"))).alias(side)
+    found = None
+    for turn in range(rounds):
+        packed = flat.mapInArrow(lambda batches, turn=turn: pack(batches, turn), "shard long, entries binary")
+        met = packed.groupBy("shard").applyInArrow(meet, ", ".join(f"{side}_{name} long" for side in "ab" for name in ("doc_id", "line", "set_id")))
+        met = met.select(place("a"), place("b"))
+        met = written(met, "line-pairs") if rounds > 1 else met
+        found = met if found is None else found.union(met)
+    return found
 
 
 def repeated_lines(documents: DataFrame, least_words: int = 1) -> DataFrame:
@@ -193,16 +225,16 @@ def repeated_lines(documents: DataFrame, least_words: int = 1) -> DataFrame:
             rare = shared - -(-x.size * SIMILARITY // 100) + 1
             live = np.flatnonzero((x.words >= least_words) & (rare > 0))
             rare = rare[live]
-            words = x.hash[spread((x.first[1:] - shared)[live], rare)].astype(np.uint32).view(np.int32)
+            words = x.hash[spread((x.first[1:] - shared)[live], rare)]
             at = pa.array(x.row[live])
             yield pa.RecordBatch.from_arrays([
                 block["row_hash"].take(at), block["doc_id"].take(at),
                 *(pa.array(v[live]) for v in (x.number, x.words, x.set_id)),
                 *(pa.array(v[live].astype(np.int32)) for v in (x.size, shared)), *(pa.array(v[live].view(np.int64)) for v in x.sketches()),
-                pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(rare)).astype(np.int32)), pa.array(words)),
+                _packed_words(words, np.append(0, np.cumsum(rare))),
             ], ["row_hash", "doc_id", "line", "words", "set_id", "size", "shared", "sketch", "sketch2", "rare"])
 
-    kind = "row_hash long, doc_id long, line long, words long, set_id long, size int, shared int, sketch long, sketch2 long, rare array<int>"
+    kind = "row_hash long, doc_id long, line long, words long, set_id long, size int, shared int, sketch long, sketch2 long, rare binary"
     lines = written(keyed.mapInArrow(describe, kind), "lines")
     place = F.struct("doc_id", "line", "row_hash")
     same = [F.first(c).alias(c) for c in ("size", "shared", "sketch", "sketch2", "rare")]
@@ -216,27 +248,25 @@ def repeated_lines(documents: DataFrame, least_words: int = 1) -> DataFrame:
 
     def matched(found: DataFrame, label: str, every: bool) -> tuple[DataFrame, DataFrame]:
         """Pairs of a set and the earliest one or ``every`` one among its candidates, and the sets that are similar to theirs."""
-        side = lambda x: listed.select(F.col("first.doc_id").alias(f"{x}_doc_id"), F.col("first.line").alias(f"{x}_line"), F.struct("first", "set_id").alias(x))
-        both = found.join(side("a"), ["a_doc_id", "a_line"]).join(side("b"), ["b_doc_id", "b_line"]).where("a.set_id != b.set_id")
-        later, earlier = F.greatest("a", "b"), F.least("a", "b")
-        both = both.select(later.alias("later"), earlier.alias("earlier"))
+        both = found.select(F.greatest("a", "b").alias("later"), F.least("a", "b").alias("earlier"))
         pairs = written(both.distinct() if every else both.groupBy("later").agg(F.min("earlier").alias("earlier")), f"{label}-pairs")
-        ends = pairs.select(F.explode(F.array("later", "earlier")).alias("x")).select("x.first.row_hash", F.col("x.set_id").bitwiseXOR(F.col("x.first.row_hash")).alias("set_there"))
-        wanted = spark.sparkContext.broadcast((bit_filter(ends, "row_hash"), bit_filter(ends, "set_there")))
+        ends = pairs.select(F.explode(F.array("later", "earlier")).alias("x")).select(F.xxhash64("x.doc_id").alias("doc"), "x.set_id")
+        ends = ends.select("doc", F.col("set_id").bitwiseXOR(F.col("doc")).alias("set_there"))
+        wanted = spark.sparkContext.broadcast((bit_filter(ends, "doc"), bit_filter(ends, "set_there")))
 
         def members(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            rows, there = wanted.value
+            docs, there = wanted.value
             for batch in batches:
-                for block in blocks([batch.filter(pa.array(rows.has(batch["row_hash"].to_numpy())))], "text"):
+                for block in blocks([batch.filter(pa.array(docs.has(batch["doc"].to_numpy())))], "text"):
                     x = _Lines(block["text"])
-                    some = np.flatnonzero(there.has(x.set_id ^ block["row_hash"].to_numpy()[x.row]))
+                    some = np.flatnonzero(there.has(x.set_id ^ block["doc"].to_numpy()[x.row]))
                     cuts = np.append(0, np.cumsum(x.size[some]))
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(x.set_id[some]), pa.array(x.size[some]), as_lists(x.hash[spread(x.first[some], x.size[some])], cuts)],
                         ["set_id", "size", "members"],
                     )
 
-        full = keyed.select("row_hash", "text").mapInArrow(members, "set_id long, size long, members array<long>")
+        full = keyed.select(F.xxhash64("doc_id").alias("doc"), "text").mapInArrow(members, "set_id long, size long, members array<long>")
         full = written(full.dropDuplicates(["set_id"]), f"{label}-members")
         pairs = pairs.select(F.col("later.set_id").alias("src"), F.col("earlier.set_id").alias("dst"))
         return pairs, written(with_members(pairs, full).mapInArrow(compare, "src long").distinct(), label)
@@ -244,7 +274,7 @@ def repeated_lines(documents: DataFrame, least_words: int = 1) -> DataFrame:
     pairs, settled = matched(_candidates(listed, bits), "settled-lines", False)
     unsettled = pairs.select(F.col("src").alias("set_id")).distinct().join(settled.withColumnRenamed("src", "set_id"), "set_id", "left_anti")
     unsettled = written(unsettled, "unsettled-lines")
-    _, rest = matched(_candidates(listed, bits, listed.join(unsettled, "set_id", "left_semi")), "later-lines", True)
+    _, rest = matched(_candidates(listed, bits, unsettled), "later-lines", True)
     later = settled.union(rest).distinct().select(F.col("src").alias("set_id"), F.lit(True).alias("_later"))
     told = lines.select("row_hash", "doc_id", "line", "words", "set_id").join(sets.select("set_id", "first"), "set_id").join(later, "set_id", "left")
     return told.where(F.col("_later") | (place != F.col("first"))).select("row_hash", "line", "words").distinct()

@@ -18,6 +18,9 @@ BLOCK_BYTES = 1 << 20
 _LONG_WORD = 256
 _A, _B, _C = (np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB))
 
+#: Masks of the first 0 to 8 bytes of a 64-bit value.
+_FIRST_BYTES = np.array([(1 << 8 * i) - 1 for i in range(9)], np.uint64)
+
 _bytes = np.arange(256)
 LOWER = np.where((_bytes >= 65) & (_bytes <= 90), _bytes + 32, _bytes).astype(np.uint8)
 #: Bytes of words that white space separates.
@@ -106,16 +109,15 @@ def hash_slices(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndar
     padded = np.zeros(len(data) + 8, np.uint8)
     padded[: len(data)] = data
     eights = np.ndarray((len(data) + 1,), "<u8", padded, strides=(1,))
-    left, at = end - start, start.copy()
+    left = end - start
     long = np.flatnonzero(left > _LONG_WORD)
-    live = np.flatnonzero(left <= _LONG_WORD)
-    at, left = at[live], left[live]
+    # Most words end within their first eight bytes, so all are hashed so far without choosing any.
+    out = mix(out ^ (eights[start] & _FIRST_BYTES[np.minimum(left, 8)])) * _A
+    live = np.flatnonzero((left > 8) & (left <= _LONG_WORD))
+    at, left = start[live] + 8, left[live] - 8
     while len(live):
-        part = eights[at]
-        short = np.flatnonzero(left < 8)
-        part[short] &= (np.uint64(1) << (left[short] * 8).astype(np.uint64)) - np.uint64(1)
-        out[live] = mix(out[live] ^ part) * _A
-        more = left > 8
+        out[live] = mix(out[live] ^ (eights[at] & _FIRST_BYTES[np.minimum(left, 8)])) * _A
+        more = np.flatnonzero(left > 8)
         live, at, left = live[more], at[more] + 8, left[more] - 8
     for i in long:
         out[i] = xxhash.xxh64_intdigest(data[start[i] : end[i]].tobytes())
